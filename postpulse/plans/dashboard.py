@@ -125,3 +125,54 @@ def to_documents(spark: SparkSession, root: str) -> DataFrame:
     from postpulse.plans.feed_counts import top_hashtags_by_location
 
     return db.to_documents(top_hashtags_by_location(spark, root))
+
+
+METRICS = ["Trending", "Bubble", "HotWords", "Topcontent", "Sentiment", "Category"]
+
+
+def publish_snapshots(spark: SparkSession, root: str, store_root: str) -> None:
+    """Fill a snapshot folder the way the running jobs do: hashtags, words and top content."""
+    from postpulse.plans.feed_counts import top_hashtags_by_location, top_words_by_location
+    from postpulse.plans.topics import topic_top_content
+    from postpulse.sources.store import TAG_SNAPSHOT, WORD_SNAPSHOT, SnapshotStore
+
+    SnapshotStore(spark, store_root, "hashtags", TAG_SNAPSHOT).write(top_hashtags_by_location(spark, root))
+    SnapshotStore(spark, store_root, "words", WORD_SNAPSHOT).write(top_words_by_location(spark, root))
+    topic_top_content(spark, root, store_root=store_root)
+
+
+def dashboard_metric(spark: SparkSession, root: str, metric: str = "Trending", location: str = "Newyork",
+                     store_root: str | None = None) -> DataFrame:
+    """metric, location, document: one chart document answered from stored snapshots.
+
+    Without ``store_root`` a fresh snapshot folder is published first.  Snapshots
+    are read with their declared schemas; a missing one reads as empty.
+    """
+    from postpulse.session import run_folder
+    from postpulse.sources.store import CONTENT_SNAPSHOT, TAG_SNAPSHOT, WORD_SNAPSHOT, SnapshotStore
+
+    if store_root is None:
+        store_root = run_folder(spark, "dashboard")
+        publish_snapshots(spark, root, store_root)
+    answered = metric if metric in METRICS else "Trending"
+    stop = serving_stop(spark, root)
+    if answered in ("Trending", "Bubble"):
+        snap = SnapshotStore(spark, store_root, "hashtags", TAG_SNAPSHOT).read_location(location)
+        rows = db.displayable_tags(snap, stop).withColumnRenamed("tag", "name")
+        if answered == "Trending":
+            doc = db.axis_document(rows, location, db.TRENDING_TITLE, "Topics")
+        else:
+            doc = db.point_document(rows, location, db.BUBBLE_TITLE, "rank", "double")
+    elif answered == "HotWords":
+        snap = SnapshotStore(spark, store_root, "words", WORD_SNAPSHOT).read_location(location)
+        rows = db.displayable_words(snap, stop).withColumnRenamed("word", "name")
+        doc = db.axis_document(rows, location, db.HOT_WORDS_TITLE, "HotWords")
+    elif answered == "Topcontent":
+        snap = SnapshotStore(spark, store_root, "top_content", CONTENT_SNAPSHOT).read_location(location)
+        rows = db.displayable_words(snap, stop, "content", "content_count").withColumnRenamed("content", "name")
+        doc = db.axis_document(rows, location, db.TOP_CONTENT_TITLE, "HotWords")
+    elif answered == "Sentiment":
+        doc = db.point_document(sentiment_counts(spark, root), location, db.SENTIMENT_TITLE, "position", "long")
+    else:
+        doc = db.point_document(category_counts(spark, root), location, db.CATEGORY_TITLE, "position", "long")
+    return doc.select(F.lit(answered).alias("metric"), F.lit(location).alias("location"), "document")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKER = "_committed_"
+APPLIED = "_applied_"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,71 +48,88 @@ def _delete(spark: SparkSession, path: str) -> None:
 
 
 class SnapshotStore:
-    """Versioned per-location snapshots of one kind (e.g. hashtags, words, top content)."""
+    """Versioned snapshots partitioned by one key column (a location by default).
 
-    def __init__(self, spark: SparkSession, root: str, kind: str, schema: T.StructType, keep: int = 2):
+    ``write(rows, tag)`` records ``tag`` in the commit marker, so callers can
+    tell which inputs a committed version already reflects (``committed_tags``).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kind: str, schema: T.StructType, keep: int = 2,
+                 key: str = "location"):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{kind}"
-        self.schema = schema  # row columns, without location
+        self.schema = schema  # row columns, without the key
         self.keep = keep
+        self.key = key
+
+    def _markers(self) -> list[tuple[int, str]]:
+        out = []
+        for n in _list(self.spark, self.path):
+            if n.startswith(MARKER):
+                version, _, tag = n[len(MARKER):].partition("_")
+                out.append((int(version), tag))
+        return sorted(out)
 
     def committed_versions(self) -> list[int]:
-        return sorted(int(n[len(MARKER):]) for n in _list(self.spark, self.path) if n.startswith(MARKER))
+        return [v for v, _ in self._markers()]
 
-    def _locations_of(self, version: int) -> list[str]:
+    def committed_tags(self) -> set[str]:
+        """Tags of every committed write, including writes whose versions were pruned."""
+        kept = {t for _, t in self._markers() if t}
+        pruned = {n[len(APPLIED):] for n in _list(self.spark, self.path) if n.startswith(APPLIED)}
+        return kept | pruned
+
+    def _keys_of(self, version: int) -> list[str]:
         names = _list(self.spark, f"{self.path}/v={version}")
-        return [n.split("=", 1)[1] for n in names if n.startswith("location=")]
+        prefix = f"{self.key}="
+        return [n[len(prefix):] for n in names if n.startswith(prefix)]
 
-    def write(self, rows: DataFrame) -> int | None:
-        """Replace the snapshots of the locations present in ``rows``; returns the new version.
+    def write(self, rows: DataFrame, tag: str = "") -> int | None:
+        """Replace the snapshots of the keys present in ``rows``; returns the new version.
 
         The rows are written once (no driver round trip); an empty write leaves
-        only an uncommitted, empty version folder that readers ignore.
+        nothing behind and changes nothing.
         """
-        versions = self.committed_versions()
         existing = [int(n[2:]) for n in _list(self.spark, self.path) if n.startswith("v=")]
-        version = max(versions + existing + [0]) + 1
-        out = rows.select(*[f.name for f in self.schema.fields], "location")
-        out.write.mode("overwrite").partitionBy("location").parquet(f"{self.path}/v={version}")
-        if not self._locations_of(version):
+        version = max(self.committed_versions() + existing + [0]) + 1
+        out = rows.select(*[f.name for f in self.schema.fields], self.key)
+        out.write.mode("overwrite").partitionBy(self.key).parquet(f"{self.path}/v={version}")
+        if not self._keys_of(version):
             _delete(self.spark, f"{self.path}/v={version}")
             return None
-        _touch(self.spark, f"{self.path}/{MARKER}{version}")
+        _touch(self.spark, f"{self.path}/{MARKER}{version}_{tag}")
         self._prune()
         return version
 
+    def _latest(self) -> dict[str, list[int]]:
+        per_key: dict[str, list[int]] = {}
+        for v in self.committed_versions():
+            for k in self._keys_of(v):
+                per_key.setdefault(k, []).append(v)
+        return per_key
+
     def _prune(self) -> None:
-        versions = self.committed_versions()
-        newest_per_location: dict[str, list[int]] = {}
-        for v in versions:
-            for loc in self._locations_of(v):
-                newest_per_location.setdefault(loc, []).append(v)
-        needed = {v for vs in newest_per_location.values() for v in vs[-self.keep:]}
-        for v in versions:
+        needed = {v for vs in self._latest().values() for v in vs[-self.keep:]}
+        for v, tag in self._markers():
             if v not in needed:
-                _delete(self.spark, f"{self.path}/{MARKER}{v}")
+                if tag:
+                    _touch(self.spark, f"{self.path}/{APPLIED}{tag}")
+                _delete(self.spark, f"{self.path}/{MARKER}{v}_{tag}")
                 _delete(self.spark, f"{self.path}/v={v}")
 
-    def read(self) -> DataFrame:
-        """Current rows of every location; a missing snapshot reads as empty."""
-        full = T.StructType(self.schema.fields + [T.StructField("location", T.StringType())])
-        versions = self.committed_versions()
-        latest: dict[str, int] = {}
-        for v in versions:
-            for loc in self._locations_of(v):
-                latest[loc] = v
+    def read(self, keys: list[str] | None = None) -> DataFrame:
+        """Current rows of every key (or of ``keys``); a missing snapshot reads as empty."""
+        full = T.StructType(self.schema.fields + [T.StructField(self.key, T.StringType())])
+        latest = {k: vs[-1] for k, vs in self._latest().items() if keys is None or k in keys}
         if not latest:
             return self.spark.createDataFrame([], full)
-        paths = [f"{self.path}/v={v}/location={loc}" for loc, v in sorted(latest.items())]
-        frames = [self.spark.read.schema(self.schema).parquet(p).withColumn("location", F.lit(loc))
-                  for p, loc in zip(paths, sorted(latest))]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        paths = [f"{self.path}/v={v}/{self.key}={k}" for k, v in sorted(latest.items())]
+        with_version = T.StructType(full.fields + [T.StructField("v", T.IntegerType())])
+        return (self.spark.read.schema(with_version).option("basePath", self.path).parquet(*paths)
+                .select(*[f.name for f in full.fields]))
 
     def read_location(self, location: str) -> DataFrame:
-        return self.read().filter(F.col("location") == location)
+        return self.read([location])
 
 
 TAG_SNAPSHOT = T.StructType([
