@@ -76,12 +76,10 @@ def daily_top_running_totals(feed: DataFrame, start_day: str = "2026-02-01", k:
         F.sum("tag_count").over(by_tag.rowsBetween(Window.unboundedPreceding, 0)).alias("count"),
         F.lead("day").over(by_tag).alias("next_day"))
     candidates = rank_top(running, k, [F.desc("count"), F.asc("tag")], by=("location", "day"))
+    # The last day with a post, as a scalar subquery.
     last_day = feed.select(F.max(tm.utc_day("ts"))).scalar()
-    if last_day is None:
-        return counts.sparkSession.createDataFrame(
-            [], "day string, time timestamp, location string, tag string, count long")
     first = F.greatest(F.col("day"), F.to_date(F.lit(start_day)))
-    until = F.least(F.coalesce(F.date_sub("next_day", 1), F.lit(last_day)), F.lit(last_day))
+    until = F.least(F.coalesce(F.date_sub("next_day", 1), last_day), last_day)
     spread = candidates.filter(first <= until).select(
         "location", "tag", "count", F.explode(F.sequence(first, until)).alias("d"))
     ranked = rank_top(spread, k, [F.desc("count"), F.asc("tag")], by=("location", "d"))
