@@ -32,7 +32,9 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = parsed.withColumn("reason", reason)
     quarantine = checked.filter(F.col("reason").isNotNull()).select("line_id", "reason")
     valid = checked.filter(F.col("reason").isNull()).select(
-        "line_id", F.col("f.word").alias("word"), F.col("f.freq").cast("long").alias("freq"))
+        # An empty first field is the empty word (the CSV reader yields null for it).
+        "line_id", F.coalesce(F.col("f.word"), F.lit("")).alias("word"),
+        F.col("f.freq").cast("long").alias("freq"))
     return valid, quarantine
 
 
