@@ -158,6 +158,17 @@ def matches_any_term(text, terms: list[str]) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
+def matches_any_term_or_null(text, terms: list[str]) -> Column:
+    """Like ``matches_any_term`` but null for null text (for pre-filters that keep unknowns)."""
+    conds = [matches_term(text, term) for term in terms]
+    if not conds:
+        return F.lit(False)
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out
+
+
 def matches_term_column(text, term) -> Column:
     """``matches_term`` where the term is a column (one term per row, e.g. a tracked-term table)."""
     t = _col(text)

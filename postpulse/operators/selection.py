@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
 from postpulse.operators.common import bounded_broadcast, rank_top, running_offsets
-from postpulse.operators.posts import unique_posts
+from postpulse.operators.posts import unique_posts, unknown_passes
 
 # The New York feed's bounding box (west, south, east, north).
 NEWYORK_BOX = (-74.1687, 40.5722, -73.8062, 40.9467)
@@ -30,19 +30,30 @@ def in_box(west: float, south: float, east: float, north: float,
     return F.coalesce(cond, F.lit(False))
 
 
+def lang_or_unknown(codes: list[str]) -> Column:
+    return F.col("lang").isin(codes) | F.col("lang").isNull()
+
+
+def box_or_unknown(west: float, south: float, east: float, north: float) -> Column:
+    lon, lat = F.col("lon"), F.col("lat")
+    return (((lon >= west) & (lon <= east)) | lon.isNull()) & (((lat >= south) & (lat <= north)) | lat.isNull())
+
+
 def filter_language(feed: DataFrame, codes: list[str] = ("en",)) -> DataFrame:
-    kept = feed.filter(in_languages(list(codes)))
-    return unique_posts(kept, "location", "ts", "lang", "text")
+    codes = list(codes)
+    kept = feed.filter(lang_or_unknown(codes))
+    return unique_posts(kept, "location", "ts", "lang", "text").filter(in_languages(codes))
 
 
 def filter_box(feed: DataFrame, box: tuple = NEWYORK_BOX) -> DataFrame:
-    kept = feed.filter(in_box(*box))
-    return unique_posts(kept, "location", "ts", "lang", "text", "lon", "lat")
+    kept = feed.filter(box_or_unknown(*box))
+    return unique_posts(kept, "location", "ts", "lang", "text", "lon", "lat").filter(in_box(*box))
 
 
 def filter_terms(feed: DataFrame, terms: list[str] = ("#COVID19",)) -> DataFrame:
-    kept = feed.filter(tx.matches_any_term("text", list(terms)))
-    return unique_posts(kept, "location", "ts", "lang", "text")
+    match = tx.matches_any_term("text", list(terms))
+    kept = feed.filter(unknown_passes(tx.matches_any_term_or_null("text", list(terms))))
+    return unique_posts(kept, "location", "ts", "lang", "text").filter(match)
 
 
 def filter_feed(feed: DataFrame, places: DataFrame) -> DataFrame:
@@ -52,7 +63,7 @@ def filter_feed(feed: DataFrame, places: DataFrame) -> DataFrame:
     test is a regular expression built per row from the ``track`` list.
     """
     subs = bounded_broadcast(places.select("location", "west", "south", "east", "north", "langs", "track"))
-    posts = feed.select("post_id", "location", "lang", "lon", "lat", "text")
+    posts = unique_posts(feed, "location", "lang", "lon", "lat", "text")
     joined = posts.join(subs, "location")
     box = in_box(F.col("west"), F.col("south"), F.col("east"), F.col("north"))
     term_hit = F.exists("track", lambda t: F.coalesce(tx.matches_term_column(F.col("text"), t), F.lit(False)))
@@ -61,7 +72,7 @@ def filter_feed(feed: DataFrame, places: DataFrame) -> DataFrame:
         F.coalesce(F.array_contains("langs", F.col("lang")), F.lit(False)).alias("lang_ok"),
         box.alias("in_box"), F.coalesce(term_hit, F.lit(False)).alias("has_term"))
     passed = flagged.filter(F.col("lang_ok") & (F.col("in_box") | F.col("has_term")))
-    return passed.select("post_id", "location", "in_box", "has_term").dropDuplicates(["post_id"])
+    return passed.select("post_id", "location", "in_box", "has_term")
 
 
 def since_start(day) -> Column:
@@ -87,10 +98,12 @@ def search_posts(feed: DataFrame, term: str = "#COVID19", lang: str | None = "en
     the surviving rows.  With a limit, Spark keeps ``limit`` rows per map task
     before the final merge (TakeOrderedAndProject).
     """
-    cond = tx.matches_term("text", term) & (F.col("ts") >= since_start(since))
+    cond = F.coalesce(tx.matches_term("text", term), F.lit(False)) & (F.col("ts") >= since_start(since))
+    loose = unknown_passes(tx.matches_term("text", term)) & (F.col("ts") >= since_start(since))
     if lang is not None:
         cond = cond & (F.col("lang") == lang)
-    posts = unique_posts(feed.filter(cond), "location", "ts", "lang", "text")
+        loose = loose & lang_or_unknown([lang])
+    posts = unique_posts(feed.filter(loose), "location", "ts", "lang", "text").filter(cond)
     if limit is None:
         return number_in_order(posts, newest_first())
     return rank_top(posts, limit, newest_first()).select(
@@ -105,7 +118,8 @@ def number_in_order(df: DataFrame, order: list[Column]) -> DataFrame:
 
 def recent_posts(feed: DataFrame, box: tuple = SAMPLE_BOX, lang: str = "en", k: int = 10) -> DataFrame:
     """rank, post_id, ts, user_handle, text: the ``k`` newest posts in ``lang`` inside ``box``."""
-    kept = feed.filter((F.col("lang") == lang) & in_box(*box))
-    posts = unique_posts(kept, "ts", "user_handle", "text")
+    kept = feed.filter(lang_or_unknown([lang]) & box_or_unknown(*box))
+    posts = (unique_posts(kept, "ts", "user_handle", "lang", "lon", "lat", "text")
+             .filter((F.col("lang") == lang) & in_box(*box)))
     return rank_top(posts, k, newest_first()).select(
         F.col("rank").cast("int"), "post_id", "ts", "user_handle", "text")

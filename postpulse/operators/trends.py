@@ -49,7 +49,7 @@ def hashtag_cooccurrence(feed: DataFrame, topic: str = "#COVID19") -> DataFrame:
 def late_arrival_report(feed: DataFrame) -> DataFrame:
     """location, day, posts, late_posts, max_delay_s, redelivered_posts per UTC day of ``ts``."""
     per_post = feed.groupBy("post_id").agg(
-        F.any_value("location").alias("location"), F.any_value("ts").alias("ts"),
+        F.any_value("location", True).alias("location"), F.any_value("ts", True).alias("ts"),
         F.min("received_at").alias("received_at"), F.count("*").alias("deliveries"))
     delayed = per_post.select("location", tm.utc_day("ts").alias("day"), "deliveries",
                               tm.seconds_between("received_at", "ts").alias("delay"))

@@ -97,19 +97,19 @@ def merge_batch(store: SnapshotStore, batch: DataFrame, batch_id: str) -> bool:
     if batch_id in store.committed_tags():
         return False
     agg = batch.groupBy("post_id").agg(
-        F.any_value("user_id").alias("user_id"), F.any_value("ts").alias("ts"),
-        F.any_value("location").alias("location"), F.any_value("lang").alias("lang"),
-        F.any_value("text").alias("text"), F.min("received_at").alias("first_received_at"),
+        F.any_value("user_id", True).alias("user_id"), F.any_value("ts", True).alias("ts"),
+        F.any_value("location", True).alias("location"), F.any_value("lang", True).alias("lang"),
+        F.any_value("text", True).alias("text"), F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"), F.count("*").alias("deliveries"),
     ).withColumn("day", F.date_format(tm.utc_day("ts"), "yyyy-MM-dd")).cache()
     days = [r[0] for r in agg.select("day").distinct().collect()]
     old = store.read(days).select(*UPSERT_COLUMNS, "day")
     merged = old.unionByName(agg.select(*UPSERT_COLUMNS, "day")).groupBy("post_id").agg(
-        F.any_value("user_id").alias("user_id"), F.any_value("ts").alias("ts"),
-        F.any_value("location").alias("location"), F.any_value("lang").alias("lang"),
-        F.any_value("text").alias("text"), F.min("first_received_at").alias("first_received_at"),
+        F.any_value("user_id", True).alias("user_id"), F.any_value("ts", True).alias("ts"),
+        F.any_value("location", True).alias("location"), F.any_value("lang", True).alias("lang"),
+        F.any_value("text", True).alias("text"), F.min("first_received_at").alias("first_received_at"),
         F.max("last_received_at").alias("last_received_at"),
-        F.sum("deliveries").cast("long").alias("deliveries"), F.any_value("day").alias("day"))
+        F.sum("deliveries").cast("long").alias("deliveries"), F.any_value("day", True).alias("day"))
     store.write(merged, tag=batch_id)
     agg.unpersist()
     return True

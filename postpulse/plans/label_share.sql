@@ -1,8 +1,8 @@
 -- Each label value's share of its labelled total.
 WITH latest AS (
-  SELECT post_id, arg_max(sentiment, (labelled_at, label_id)) AS sentiment,
-         arg_max(category, (labelled_at, label_id)) AS category
-  FROM post_labels GROUP BY post_id
+  SELECT post_id, sentiment, category FROM (
+    SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY labelled_at DESC, label_id DESC) AS r FROM post_labels
+  ) WHERE r = 1
 ), counts AS (
   SELECT 'sentiment' AS kind, d.name, count(l.post_id) AS value FROM (VALUES ('postive', 1), ('negative', 2), ('neutral', 3)) AS d(name, position) LEFT JOIN latest l ON l.sentiment = d.name GROUP BY d.name
   UNION ALL

@@ -1,8 +1,8 @@
 -- Current sentiment labels of feed posts per place, zeros kept.
 WITH latest AS (
-  SELECT post_id, arg_max(sentiment, (labelled_at, label_id)) AS sentiment,
-         arg_max(category, (labelled_at, label_id)) AS category
-  FROM post_labels GROUP BY post_id
+  SELECT post_id, sentiment, category FROM (
+    SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY labelled_at DESC, label_id DESC) AS r FROM post_labels
+  ) WHERE r = 1
 ), posts AS (SELECT post_id, any_value(location) AS location FROM feed_posts GROUP BY post_id),
 counted AS (
   SELECT p.location, l.sentiment, count(*) AS n FROM latest l JOIN posts p USING (post_id)

@@ -24,6 +24,6 @@ def first_deliveries(stream: DataFrame, carry: dict[str, Column]) -> DataFrame:
     per_post = marked.groupBy("post_id").agg(
         F.min("received_at").alias("first_received_at"),
         F.min("_bt").alias("_first_batch"), F.max("_bt").alias("_last_batch"),
-        *[F.any_value(n).alias(n) for n in carry])
+        *[F.any_value(n, True).alias(n) for n in carry])
     return per_post.select("post_id", "first_received_at",
                            (F.col("_first_batch") == F.col("_last_batch")).alias("is_new"), *carry)

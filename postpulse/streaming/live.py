@@ -44,7 +44,9 @@ def term_pairs(posts: DataFrame, kinds: tuple[str, ...], stop_words: list[str])
 
 
 def running_totals(stream: DataFrame, kinds: tuple[str, ...], stop_words: list[str]) -> DataFrame:
-    posts = stream.select("post_id", "location", "text").dropDuplicates(["post_id"])
+    # A delivery without text adds no terms; de-duplicating among deliveries that
+    # carry text counts each post's text exactly once even when a copy lacks it.
+    posts = stream.filter(F.col("text").isNotNull()).select("post_id", "location", "text").dropDuplicates(["post_id"])
     pairs = term_pairs(posts, kinds, stop_words)
     return pairs.groupBy("location", "kind", "term").agg(F.count("*").alias("term_count"))
 
