@@ -14,6 +14,7 @@ from postpulse.functions import text as tx
 from postpulse.functions import time as tm
 from postpulse.operators import labels as lb
 from postpulse.operators.posts import first_deliveries
+from postpulse.plans.inputs import feed
 from postpulse.session import run_folder
 from postpulse.sources import search_pages as sp
 from postpulse.sources.store import SnapshotStore
@@ -37,13 +38,16 @@ def feed_row_problem() -> F.Column:
 def feed_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One clean row per post, partitioned by location and UTC day; bad rows quarantined."""
     out = out or run_folder(spark, "feed_ingest")
-    raw = read_table(spark, root, "feed_posts").withColumn("problem", feed_row_problem())
+    raw = feed(spark, root).withColumn("problem", feed_row_problem())
     (raw.filter(F.col("problem").isNotNull())
      .select("post_id", F.col("problem").alias("reason"))
      .write.mode("overwrite").parquet(f"{out}/quarantine"))
     good = first_deliveries(raw.filter(F.col("problem").isNull()))
     clean = good.withColumn("day", tm.utc_day("ts")).select(*CLEAN_POST_COLUMNS)
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalance on the partition columns: few files per (location, day) folder,
+    # while adaptive execution splits a hot location-day across several tasks.
+    (clean.hint("rebalance", "location", "day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("location", "day").parquet(f"{out}/posts"))
     schema = T.StructType([f for f in FEED_POSTS.fields if f.name != "location"]
                           + [T.StructField("location", T.StringType()), T.StructField("day", T.DateType())])
@@ -123,7 +127,7 @@ def posts_upsert(spark: SparkSession, root: str, out: str | None = None, batch_d
     that a replay is a no-op.
     """
     store = SnapshotStore(spark, out or run_folder(spark, "posts_upsert"), "posts", UPSERT_ROW, key="day")
-    rows = read_table(spark, root, "feed_posts")
+    rows = feed(spark, root)
     day_no = F.unix_date(tm.utc_day("received_at"))
     bucket = F.floor(day_no / batch_days) * batch_days
     rows = rows.withColumn("batch", F.date_format(F.date_from_unix_date(bucket.cast("int")), "yyyy-MM-dd"))

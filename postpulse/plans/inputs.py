@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators.common import bounded_values
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import read_table, spread
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feed_posts")
+    """The feed table, spread over the available cores when its files are few and large."""
+    return spread(read_table(spark, root, "feed_posts"))
 
 
 def stop_list(spark: SparkSession, root: str, list_name: str) -> list[str]:

@@ -51,27 +51,38 @@ def running_totals(stream: DataFrame, kinds: tuple[str, ...], stop_words: list[s
     return pairs.groupBy("location", "kind", "term").agg(F.count("*").alias("term_count"))
 
 
-def merge_top(previous: DataFrame, changed: DataFrame, k: int) -> DataFrame:
-    """New top-k per location from the previous snapshot and the changed totals."""
-    kept = previous.join(changed.select("location", "term"), ["location", "term"], "left_anti")
-    pool = kept.select("location", "term", "term_count").unionByName(changed.select("location", "term", "term_count"))
+def merge_top(previous: DataFrame, changed_top: DataFrame, k: int) -> DataFrame:
+    """New top-k per location from the previous snapshot and the top-k of the changed totals.
+
+    A changed term outside the top k of the changed totals is beaten by k
+    changed terms, so it cannot enter the new top k, not even with the stale
+    count its previous snapshot row may still carry.  Only the top-k changed
+    rows therefore replace previous rows, and the pool is at most 2k rows per
+    location.
+    """
+    kept = previous.join(changed_top.select("location", "term"), ["location", "term"], "left_anti")
+    pool = kept.select("location", "term", "term_count").unionByName(
+        changed_top.select("location", "term", "term_count"))
     return rank_top(pool, k, [F.desc("term_count"), F.asc("term")], by=("location",)).select(
         "location", "rank", "term", "term_count")
 
 
 def publisher(spark: SparkSession, store_root: str, kinds: tuple[str, ...], k: int = 50):
     stores = {kind: SnapshotStore(spark, store_root, KIND_STORE[kind], TERM_SNAPSHOT) for kind in kinds}
+    order = [F.desc("term_count"), F.asc("term")]
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
+        # At most k rows per (kind, location) survive; the per-task cut happens before the shuffle.
+        top = rank_top(changed, k, order, by=("kind", "location")).drop("rank").persist()
+        present = top.select("kind", "location").distinct().collect()
         for kind, store in stores.items():
-            mine = changed.filter(F.col("kind") == kind)
-            locations = [r[0] for r in mine.select("location").distinct().collect()]
+            locations = sorted({r["location"] for r in present if r["kind"] == kind})
             if not locations:
                 continue
-            previous = store.read(locations)
-            store.write(merge_top(previous, mine, k))
-        changed.unpersist()
+            mine = top.filter(F.col("kind") == kind)
+            merged = merge_top(store.read(locations), mine, k)
+            store.write(merged.repartition("location"))
+        top.unpersist()
 
     return publish
 
