@@ -18,8 +18,10 @@ WS = r"\t-\r\x1c-\x1f\x85\p{Z}"
 # A line ends at every maximal run of carriage returns and line feeds.
 LINE_BREAKS = r"[\r\n]+"
 
-# A hashtag is a space/line delimited token that contains '#' anywhere.
-HASHTAG_TOKEN = r"[^ \r\n]*#[^ \r\n]*"
+# A hashtag is a space/line delimited token that contains '#' anywhere.  The
+# match may only start where a token starts, and the part before the first '#'
+# cannot contain '#', so each token is scanned once (no backtracking).
+HASHTAG_TOKEN = r"(?<![^ \r\n])[^ \r\n#]*#[^ \r\n]*"
 
 # Relay prefixes: on each line, everything up to and including the last '%#%'
 # separator, found left to right without overlaps (as a split would).

@@ -81,7 +81,7 @@ def publisher(spark: SparkSession, store_root: str, kinds: tuple[str, ...], k: i
                 continue
             mine = top.filter(F.col("kind") == kind)
             merged = merge_top(store.read(locations), mine, k)
-            store.write(merged.repartition("location"))
+            store.write(merged)
         top.unpersist()
 
     return publish
