@@ -13,22 +13,34 @@ from postpulse.operators.posts import unique_posts
 LATE_AFTER_SECONDS = 600
 
 
-def daily_tag_counts(feed: DataFrame) -> DataFrame:
-    """location, day, tag, tag_count: hashtag occurrences per UTC day of ``ts``."""
+def daily_tag_counts(feed: DataFrame, keep_days_without_tags: bool = False) -> DataFrame:
+    """location, day, tag, tag_count: hashtag occurrences per UTC day of ``ts``.
+
+    With ``keep_days_without_tags`` every (location, day) with posts also gets
+    a row with a null tag, so later steps can see days that have posts but no
+    hashtags without scanning the feed again.
+    """
     posts = unique_posts(feed, "location", tm.utc_day("ts").alias("day"), tx.hashtags("text").alias("tags"))
-    occ = posts.select("location", "day", F.explode("tags").alias("tag"))
-    return occ.groupBy("location", "day", "tag").agg(F.count("*").alias("tag_count"))
+    explode = F.explode_outer if keep_days_without_tags else F.explode
+    occ = posts.select("location", "day", explode("tags").alias("tag"))
+    return occ.groupBy("location", "day", "tag").agg(F.count("tag").alias("tag_count"))
 
 
 def emerging_hashtags(feed: DataFrame, k: int = 10) -> DataFrame:
-    """Per location and day (after its first day with posts): the ``k`` tags whose use grew most."""
-    counts = daily_tag_counts(feed)
-    prev = counts.select("location", F.date_add("day", 1).alias("day"), "tag",
-                         F.col("tag_count").alias("prev_count"))
+    """Per location and day (after its first day with posts): the ``k`` tags whose use grew most.
+
+    The previous day's count comes from a ``lag`` over each (location, tag)'s
+    days, so the daily counts are computed once and never self-joined.
+    """
+    daily = daily_tag_counts(feed)
+    # First day with posts per location: a scan of two narrow columns with a
+    # partial min, one row per location.
     first_day = (feed.select("location", tm.utc_day("ts").alias("day"))
                  .groupBy("location").agg(F.min("day").alias("first_day")))
-    grown = (counts.join(prev, ["location", "day", "tag"], "left")
-             .withColumn("prev_count", F.coalesce("prev_count", F.lit(0)).cast("long"))
+    by_tag = Window.partitionBy("location", "tag").orderBy("day")
+    prev = F.when(F.lag("day").over(by_tag) == F.date_sub("day", 1), F.lag("tag_count").over(by_tag))
+    grown = (daily.filter(F.col("tag").isNotNull())
+             .withColumn("prev_count", F.coalesce(prev, F.lit(0)).cast("long"))
              .join(bounded_broadcast(first_day), "location")
              .filter((F.col("day") > F.col("first_day")) & (F.col("tag_count") > F.col("prev_count"))))
     ranked = rank_top(grown.withColumn("growth", F.col("tag_count") - F.col("prev_count")), k,
@@ -37,13 +49,17 @@ def emerging_hashtags(feed: DataFrame, k: int = 10) -> DataFrame:
 
 
 def hashtag_cooccurrence(feed: DataFrame, topic: str = "#COVID19") -> DataFrame:
-    """tag, posts, share: other hashtags in posts that carry ``topic`` (exact match)."""
+    """tag, posts, share: other hashtags in posts that carry ``topic`` (exact match).
+
+    One aggregation counts topic posts per distinct tag; the topic's own row is
+    the number of topic posts, read back as a scalar subquery of that result.
+    """
     posts = unique_posts(feed, tx.hashtags("text").alias("tags"))
     topical = posts.filter(F.array_contains("tags", topic))
-    total = topical.select(F.count("*")).scalar()
-    others = topical.select(F.explode(F.array_distinct("tags")).alias("tag")).filter(F.col("tag") != topic)
-    counted = others.groupBy("tag").agg(F.count("*").alias("posts"))
-    return counted.select("tag", "posts", (F.col("posts") / total).alias("share"))
+    counted = (topical.select(F.explode(F.array_distinct("tags")).alias("tag"))
+               .groupBy("tag").agg(F.count("*").alias("posts")))
+    total = counted.filter(F.col("tag") == topic).select("posts").scalar()
+    return counted.filter(F.col("tag") != topic).select("tag", "posts", (F.col("posts") / total).alias("share"))
 
 
 def late_arrival_report(feed: DataFrame) -> DataFrame:
