@@ -37,9 +37,12 @@ def start_dedup(spark: SparkSession, stream: DataFrame, out: str, checkpoint: st
 
 
 def read_posts(spark: SparkSession, out: str) -> DataFrame:
+    from pyspark.sql import types as T
+
     from postpulse.sources.tables import FEED_POSTS
 
-    schema = FEED_POSTS.add("batch_id", "long")
+    # A new schema: StructType.add would modify the shared feed schema in place.
+    schema = T.StructType(FEED_POSTS.fields + [T.StructField("batch_id", T.LongType())])
     return spark.read.schema(schema).parquet(out).select(*POST_COLUMNS)
 
 
