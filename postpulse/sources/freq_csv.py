@@ -41,3 +41,26 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_frequencies(valid: DataFrame) -> DataFrame:
     """word, freq: the value on each word's last valid line (a partial max_by per word)."""
     return valid.groupBy("word").agg(F.max_by("freq", "line_id").alias("freq"))
+
+
+def read_lines(spark, path: str) -> DataFrame:
+    """Raw lines of headerless CSV exports as (line_id, file_name, line_no, line).
+
+    ``line_id`` follows reading order: files in name order, lines in file
+    order, so the last valid line of a word is the one read last.
+    """
+    from pyspark.sql import Window
+
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.col("value").alias("line"))
+    in_file = Window.partitionBy("file_name").orderBy("block", "pos")
+    numbered = raw.withColumn("line_no", F.row_number().over(in_file))
+    offsets = (numbered.groupBy("file_name").agg(F.count("*").alias("n"))
+               .withColumn("before", F.coalesce(F.sum("n").over(
+                   Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    return (numbered.join(F.broadcast(offsets.select("file_name", "before")), "file_name")
+            .select((F.col("before") + F.col("line_no")).alias("line_id"), "file_name",
+                    F.col("line_no").cast("int"), "line"))

@@ -39,3 +39,47 @@ def run(writer, checkpoint: str, once: bool, trigger: str = DEFAULT_TRIGGER, nam
         query.awaitTermination()
         return query
     return writer.trigger(processingTime=trigger).start()
+
+
+def read_post_stream(spark: SparkSession, fmt: str, path: str | None = None, location: str = "Newyork",
+                     **options) -> DataFrame:
+    """Open a post stream of any file or socket format.
+
+    Parquet and JSON sources carry the feed schema.  Plain-text sources (files
+    or a ``socket`` with ``host``/``port`` options) carry one post per line; they
+    get ``location`` as a constant and the micro-batch time as ``ts`` and
+    ``received_at``, and no post id (``post_id`` is null), so they suit the
+    running-totals jobs only when each line is a distinct post.
+    """
+    from postpulse.sources.tables import FEED_POSTS
+
+    reader = spark.readStream.format(fmt).options(**options)
+    if fmt in ("parquet", "json"):
+        return reader.schema(FEED_POSTS).load(path)
+    lines = reader.load(path) if path else reader.load()
+    now = batch_time()
+    return lines.select(F.lit(None).cast("long").alias("post_id"), F.lit(None).cast("long").alias("user_id"),
+                        F.lit(None).cast("string").alias("user_handle"), now.alias("ts"), now.alias("received_at"),
+                        F.lit(location).alias("location"), F.lit(None).cast("string").alias("lang"),
+                        F.lit(None).cast("double").alias("lon"), F.lit(None).cast("double").alias("lat"),
+                        F.col("value").alias("text"))
+
+
+def preview(df: DataFrame, rows: int = 20, checkpoint: str | None = None, once: bool = True):
+    """Print the first rows of a frame, or of every micro-batch of a stream, to the console."""
+    if not df.isStreaming:
+        df.show(rows, truncate=False)
+        return None
+    writer = df.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+    mode = "complete" if df.isStreaming and _has_aggregation(df) else "append"
+    writer = writer.outputMode(mode)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    query = writer.trigger(availableNow=True).start() if once else writer.start()
+    if once:
+        query.awaitTermination()
+    return query
+
+
+def _has_aggregation(df: DataFrame) -> bool:
+    return "Aggregate" in df._jdf.queryExecution().logical().toString()
