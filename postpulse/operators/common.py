@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # through a shuffle join instead.
 MAX_LITERAL_ROWS = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
+# Global top-k above this many rows is numbered with a distributed prefix sum
+# rather than gathered by a single take-ordered step.
+LARGE_K = 100_000
 
 
 def bounded_values(df: DataFrame, column: str, limit: int = MAX_LITERAL_ROWS) -> list:
@@ -40,6 +43,11 @@ def rank_top(df: DataFrame, k: int, order: list[Column], by: tuple | list = (),
     if by:
         w = Window.partitionBy(*by).orderBy(*order)
         return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
+    if k > LARGE_K:
+        # A take-ordered buffer is sized by k; number distributedly instead.
+        numbered = running_offsets(df, order, F.lit(1))
+        return (numbered.withColumn(rank_col, (F.col("_before") + 1).cast("int"))
+                .drop("_before").filter(F.col(rank_col) <= k))
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
