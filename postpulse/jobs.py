@@ -46,6 +46,7 @@ def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "category_counts": dashboard.category_counts,
         "label_share": dashboard.label_share,
         "sentiment_by_location": dashboard.sentiment_by_location,
+        "hashtag_sentiment": dashboard.hashtag_sentiment,
         "record_counts": dashboard.record_counts,
         "to_series": dashboard.to_series,
         "from_series": dashboard.from_series,

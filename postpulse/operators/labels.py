@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Fixed label domains in display order ('postive' is the stored spelling).
@@ -63,3 +63,19 @@ def sentiment_by_location(current: DataFrame, post_locations: DataFrame, places:
     return (grid.join(counted, ["location", "sentiment"], "left")
             .select("location", "sentiment", F.col("position").cast("int"),
                     F.coalesce("value", F.lit(0)).cast("long").alias("value")))
+
+
+def tag_sentiment(post_tags: DataFrame, current: DataFrame) -> DataFrame:
+    """location, tag, sentiment, posts, share: current sentiment of the posts using each hashtag.
+
+    ``post_tags`` has one row per post (post_id, location, tags); a post counts
+    once per distinct tag.  share is the fraction of the tag's labelled posts
+    in that location carrying the sentiment.
+    """
+    labelled = current.filter(F.col("sentiment").isin(SENTIMENT_DOMAIN)).select("post_id", "sentiment")
+    occ = (post_tags.join(labelled, "post_id")
+           .select("location", "sentiment", F.explode(F.array_distinct("tags")).alias("tag")))
+    counts = occ.groupBy("location", "tag", "sentiment").agg(F.count("*").alias("posts"))
+    # At most three rows per (location, tag), so the window partitions stay tiny.
+    total = F.sum("posts").over(Window.partitionBy("location", "tag"))
+    return counts.select("location", "tag", "sentiment", "posts", (F.col("posts") / total).alias("share"))

@@ -176,3 +176,9 @@ def dashboard_metric(spark: SparkSession, root: str, metric: str = "Trending", l
     else:
         doc = db.point_document(category_counts(spark, root), location, db.CATEGORY_TITLE, "position", "long")
     return doc.select(F.lit(answered).alias("metric"), F.lit(location).alias("location"), "document")
+
+
+def hashtag_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """How the current sentiment labels of each hashtag's posts split, per location."""
+    post_tags = ht.post_hashtags(feed(spark, root), "location")
+    return lb.tag_sentiment(post_tags, current_labels(spark, root))
