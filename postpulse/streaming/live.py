@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from postpulse.functions import text as tx
 from postpulse.operators.common import rank_top
 from postpulse.session import run_folder
+from pyspark.sql import types as T
+
 from postpulse.sources.store import SnapshotStore
-from postpulse.sources.store import T as _T
 from postpulse.streaming import runner
 
-TERM_SNAPSHOT = _T.StructType([
-    _T.StructField("rank", _T.IntegerType()),
-    _T.StructField("term", _T.StringType()),
-    _T.StructField("term_count", _T.LongType()),
+TERM_SNAPSHOT = T.StructType([
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("term", T.StringType()),
+    T.StructField("term_count", T.LongType()),
 ])
 
 KIND_STORE = {"tag": "hashtags", "word": "words"}
