@@ -29,8 +29,15 @@ def mention_edges(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10,
-             max_iter: int = 300, check_every: int = 5) -> DataFrame:
-    """handle, score: the PageRank fixed point, dangling mass spread evenly, scores summing to 1."""
+             max_iter: int = 300) -> DataFrame:
+    """handle, score: the PageRank fixed point, dangling mass spread evenly, scores summing to 1.
+
+    Each round's ranks are checkpointed to the shared checkpoint folder (every
+    round refers to the previous ranks twice, so unmaterialised lineage would
+    double per round); a two-row aggregate over the checkpointed ranks, split
+    by whether a node has out-links, returns the next round's dangling mass and
+    this round's L1 change together.
+    """
     spark = nodes.sparkSession
     checkpoint_root(spark)
     n = nodes.count()
@@ -44,23 +51,21 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
              .select("handle", F.coalesce("has_out", F.lit(False)).alias("has_out"),
                      F.lit(1.0 / n).alias("score"))
              .checkpoint())
+    dangling = ranks.filter(~F.col("has_out")).select(F.sum("score")).first()[0] or 0.0
     for i in range(1, max_iter + 1):
-        # Mass of nodes without out-links, spread evenly (a scalar subquery, not a driver round trip).
-        dangling = F.coalesce(ranks.filter(~F.col("has_out")).select(F.sum("score")).scalar(), F.lit(0.0))
         contrib = (links.join(ranks.select(F.col("handle").alias("src"), "score"), "src")
                    .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("c")))
-        base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling
+        base = (1.0 - damping) / n + damping * dangling / n
         new = (ranks.join(contrib.withColumnRenamed("dst", "handle"), "handle", "left")
-               .select("handle", "has_out", (base + damping * F.coalesce("c", F.lit(0.0))).alias("score"),
-                       F.col("score").alias("old"))
-               .checkpoint())
-        if i % check_every == 0:
-            delta = new.select(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
-            ranks = new.drop("old")
-            if delta < tol:
-                break
-        else:
-            ranks = new.drop("old")
+               .select("handle", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("score"),
+                       F.col("score").alias("old")))
+        new = new.checkpoint()
+        stats = {r["has_out"]: r for r in new.groupBy("has_out").agg(
+            F.sum("score").alias("mass"), F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta")).collect()}
+        ranks = new.drop("old")
+        dangling = stats[False]["mass"] if False in stats else 0.0
+        if sum(r["delta"] for r in stats.values()) < tol:
+            break
     return ranks.select("handle", "score")
 
 
