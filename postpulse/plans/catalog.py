@@ -37,18 +37,23 @@ def video_lucky(spark: SparkSession, root: str) -> DataFrame:
     return vd.lucky(q, read_table(spark, root, "video_catalog"))
 
 
-def frequency_lines(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return freq_csv.parse_lines(read_table(spark, root, "freq_lines"))
+def frequency_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Valid (line_id, word, freq) rows; malformed lines are written to ``<out>/quarantine``."""
+    from postpulse.session import run_folder
 
+    valid, quarantine = freq_csv.parse_lines(read_table(spark, root, "freq_lines"))
+    quarantine.write.mode("overwrite").parquet(f"{out or run_folder(spark, 'frequencies')}/quarantine")
+    return valid
 
-def latest_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    valid, _ = frequency_lines(spark, root)
-    return freq_csv.latest_frequencies(valid)
 
+def latest_frequencies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return freq_csv.latest_frequencies(frequency_lines(spark, root, out))
 
-def word_cloud_weights(spark: SparkSession, root: str, max_words: int = CLOUD_WORDS) -> DataFrame:
+
+def word_cloud_weights(spark: SparkSession, root: str, max_words: int = CLOUD_WORDS,
+                       out: str | None = None) -> DataFrame:
     """rank, word, freq, weight = freq / largest freq, for the most frequent words."""
-    top = rank_top(latest_frequencies(spark, root), max_words, [F.desc("freq"), F.asc("word")])
+    top = rank_top(latest_frequencies(spark, root, out), max_words, [F.desc("freq"), F.asc("word")])
     largest = F.max("freq").over(Window.partitionBy())
     return top.select(F.col("rank").cast("int"), "word", "freq",
                       F.try_divide(F.col("freq").cast("double"), largest).alias("weight"))
