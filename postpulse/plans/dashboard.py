@@ -83,7 +83,7 @@ def metric_category(spark: SparkSession, root: str, location: str = "Newyork") -
 
 
 def label_share(spark: SparkSession, root: str) -> DataFrame:
-    current = current_labels(spark, root).cache()
+    current = current_labels(spark, root)
     s = lb.domain_counts(current, "sentiment", lb.SENTIMENT_DOMAIN).withColumn("kind", F.lit("sentiment"))
     c = lb.domain_counts(current, "category", lb.CATEGORY_DOMAIN).withColumn("kind", F.lit("category"))
     shared = db.with_share(s.unionByName(c), by=("kind",))

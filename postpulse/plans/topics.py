@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postpulse.functions import text as tx
 from postpulse.operators import selection as sel
@@ -15,6 +16,10 @@ from postpulse.session import run_folder
 from postpulse.sources.store import CONTENT_SNAPSHOT, SnapshotStore
 from postpulse.sources.tables import read_table
 
+# Top-content rows of one tracked term (a new schema; StructType.add would
+# change the shared one in place).
+TERM_CONTENT_SNAPSHOT = T.StructType(CONTENT_SNAPSHOT.fields + [T.StructField("location", T.StringType())])
+
 TOPIC_TERM = "#COVID19"
 TOPIC_LANG = "en"
 TOPIC_SINCE = "2026-02-07"
@@ -116,12 +121,12 @@ def tracked_terms_top_content(spark: SparkSession, root: str, store_root: str |
               .join(limits, "term_id").filter(F.col("rank") <= F.col("max_posts")))
     numbered = tp.numbered_words(ranked, counting_stop(spark, root), by=("term_id", "location"))
     top = tp.top_content(tp.word_tally(numbered, by=("term_id", "location")), k, by=("term_id", "location"))
-    top = top.select(F.col("term_id").cast("int"), "location", "rank", "content", "content_count").cache()
-    folder = store_root or run_folder(spark, "snapshots")
-    for t in terms:
-        store = SnapshotStore(spark, folder, f"top_content_term_{t['term_id']}", CONTENT_SNAPSHOT)
-        store.write(top.filter(F.col("term_id") == t["term_id"]))
-    return top
+    # One write replaces every term's snapshot: the store is keyed by term, and
+    # each term's rows carry the location that files them.
+    store = SnapshotStore(spark, store_root or run_folder(spark, "snapshots"), "top_content_by_term",
+                          TERM_CONTENT_SNAPSHOT, key="term_id")
+    store.write(top.withColumn("term_id", F.col("term_id").cast("string")))
+    return store.read().select(F.col("term_id").cast("int"), "location", "rank", "content", "content_count")
 
 
 def search_top_content(spark: SparkSession, root: str, term: str = TOPIC_TERM, limit: int | None = TOPIC_DEPTH,
