@@ -49,3 +49,12 @@ def test_unknown_metric_answers_trending(spark, sf_small, store):
 def test_missing_snapshot_gives_empty_chart(spark, sf_small):
     _, d = doc(spark, sf_small, tempfile.mkdtemp(prefix="empty-"), "HotWords", "Nowhere")
     assert d["xAxisLabels"] == [] and d["yAxisValues"] == []
+
+
+def test_documents_round_trip_to_snapshot_rows(spark, sf_small):
+    from postpulse.jobs import JOBS
+
+    docs = {(r.location, r.rank): json.loads(r.document) for r in JOBS["to_documents"](spark, sf_small).collect()}
+    rows = {(r.location, r.rank): {"tag": r.tag, "tag_count": r.tag_count}
+            for r in JOBS["top_hashtags_by_location"](spark, sf_small).collect()}
+    assert docs == rows
