@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from postpulse.functions import text as tx
 from postpulse.operators import selection as sel
 from postpulse.operators import topics as tp
-from postpulse.operators.common import bounded_values
 from postpulse.operators.posts import unique_posts
 from postpulse.plans.inputs import counting_stop, feed
 from postpulse.session import run_folder
