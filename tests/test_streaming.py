@@ -100,3 +100,19 @@ def test_dedup_stream_keeps_earliest_delivery_once(spark):
     assert sorted(r.post_id for r in got) == [1, 2]
     first = [r for r in got if r.post_id == 1][0]
     assert (first.received_at - first.ts).total_seconds() == 2
+
+
+def test_windowed_counts_resume_after_restart(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "src")
+    write_part(spark, src, "p1", [post(1, "#a", minutes=5, received_after_s=10), post(2, "#b", minutes=70)])
+    stream = runner.open_feed(spark, src + "/*")
+    windowed.start_windowed_counts(spark, stream, f"{work}/out", f"{work}/ck", once=True)
+    # After the restart: a redelivery of post 1 past its deadline, and a post first delivered late.
+    write_part(spark, src, "p2", [post(1, "#a", minutes=5, received_after_s=5 * 3600),
+                                  post(3, "#a", minutes=6, received_after_s=4 * 3600)])
+    stream = runner.open_feed(spark, src + "/*")
+    windowed.start_windowed_counts(spark, stream, f"{work}/out", f"{work}/ck", once=True)
+    counts = rows_of(windowed.read_window_counts(spark, f"{work}/out"), ["tag", "tag_count"])
+    assert counts == [("#a", 1), ("#b", 1)]
+    assert [r.post_id for r in windowed.read_late_posts(spark, f"{work}/out").collect()] == [3]
