@@ -6,7 +6,10 @@ and goes to a side table of late posts.  The stream keeps one compact record
 per post (first delivery, location, ts, hashtags) to act on each post once;
 window counts are not held in streaming state at all: every micro-batch
 appends its per-window increments, keyed by batch id so a replay overwrites
-its own rows, and the result is their sum.
+its own rows, and the result is their sum.  Closed windows therefore cost no
+state.  The per-post record is kept for the life of the stream (in RocksDB,
+on disk): nothing bounds how late a redelivery may come, and dropping the
+record would let a late copy be counted or reported a second time.
 """
 
 from __future__ import annotations
