@@ -74,6 +74,7 @@ def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "emerging_hashtags": trends.emerging_hashtags,
         "hashtag_cooccurrence": trends.hashtag_cooccurrence,
         "late_arrival_report": trends.late_arrival_report,
+        "mention_counts": trends.mention_counts,
         "history_append": trends.history_append,
         "snapshot_replace": trends.snapshot_replace,
         "dashboard_metric": dashboard.dashboard_metric,

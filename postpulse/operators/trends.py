@@ -96,3 +96,19 @@ def daily_top_running_totals(feed: DataFrame, start_day: str = "2026-02-01", k:
     return ranked.select(F.date_format("d", "yyyy-MM-dd").alias("day"),
                          tm.utc_midnight(F.date_add("d", 1)).alias("time"),
                          "location", "tag", F.col("count").cast("long"))
+
+
+def mention_counts(feed: DataFrame, k: int = 10) -> DataFrame:
+    """location, day, rank, handle, mentions, posts: the ``k`` most mentioned handles per UTC day.
+
+    mentions counts every '@handle' occurrence (handles lower-cased); posts
+    counts the distinct posts mentioning the handle.  Ties go to the handle in
+    code-point order.
+    """
+    posts = unique_posts(feed, "location", tm.utc_day("ts").alias("day"), tx.mentions("text").alias("m"))
+    occ = posts.select("post_id", "location", "day", F.explode("m").alias("handle"))
+    per_post = occ.groupBy("location", "day", "handle", "post_id").agg(F.count("*").alias("n"))
+    counts = per_post.groupBy("location", "day", "handle").agg(
+        F.sum("n").cast("long").alias("mentions"), F.count("*").alias("posts"))
+    ranked = rank_top(counts, k, [F.desc("mentions"), F.asc("handle")], by=("location", "day"))
+    return ranked.select("location", "day", F.col("rank").cast("int"), "handle", "mentions", "posts")

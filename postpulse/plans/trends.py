@@ -50,3 +50,8 @@ def snapshot_replace(spark: SparkSession, root: str, store_root: str | None = No
     store.write(top(posts.filter(F.col("location").isin("Newyork", "LA24"))))
     store.write(top(posts.filter(F.lit(False))))
     return store.read().select("location", "rank", "tag", "tag_count")
+
+
+def mention_counts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The most mentioned handles per location and UTC day."""
+    return tr.mention_counts(feed(spark, root), k)
