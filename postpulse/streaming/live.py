@@ -44,10 +44,23 @@ def term_pairs(posts: DataFrame, kinds: tuple[str, ...], stop_words: list[str])
     return posts.select("location", F.explode(pairs).alias("p")).select("location", "p.kind", "p.term")
 
 
-def running_totals(stream: DataFrame, kinds: tuple[str, ...], stop_words: list[str]) -> DataFrame:
+def running_totals(stream: DataFrame, kinds: tuple[str, ...], stop_words: list[str],
+                   redelivery_horizon: str | None = None) -> DataFrame:
+    """location, kind, term, term_count: exact all-time totals, each post counted once.
+
+    By default every post id seen is remembered for the life of the stream.
+    With ``redelivery_horizon`` (e.g. ``"6 hours"``) an id is forgotten once
+    arrivals have moved that far past its first delivery, which bounds the
+    state; totals stay exact as long as redeliveries come within the horizon.
+    """
     # A delivery without text adds no terms; de-duplicating among deliveries that
     # carry text counts each post's text exactly once even when a copy lacks it.
-    posts = stream.filter(F.col("text").isNotNull()).select("post_id", "location", "text").dropDuplicates(["post_id"])
+    with_text = stream.filter(F.col("text").isNotNull()).select("post_id", "location", "text", "received_at")
+    if redelivery_horizon:
+        posts = (with_text.withWatermark("received_at", redelivery_horizon)
+                 .dropDuplicatesWithinWatermark(["post_id"]))
+    else:
+        posts = with_text.dropDuplicates(["post_id"])
     pairs = term_pairs(posts, kinds, stop_words)
     return pairs.groupBy("location", "kind", "term").agg(F.count("*").alias("term_count"))
 
@@ -90,10 +103,11 @@ def publisher(spark: SparkSession, store_root: str, kinds: tuple[str, ...], k: i
 
 def start_trends(spark: SparkSession, stream: DataFrame, store_root: str, checkpoint: str,
                  kinds: tuple[str, ...] = ("tag", "word"), stop_words: list[str] | None = None,
-                 once: bool = False, trigger: str = runner.DEFAULT_TRIGGER, k: int = 50):
+                 once: bool = False, trigger: str = runner.DEFAULT_TRIGGER, k: int = 50,
+                 redelivery_horizon: str | None = None):
     """Start (or resume from ``checkpoint``) the running-totals stream publishing to ``store_root``."""
     runner.use_rocksdb(spark)
-    totals = running_totals(stream, kinds, stop_words or [])
+    totals = running_totals(stream, kinds, stop_words or [], redelivery_horizon)
     writer = totals.writeStream.outputMode("update").foreachBatch(publisher(spark, store_root, kinds, k))
     return runner.run(writer, checkpoint, once, trigger)
 

@@ -116,3 +116,22 @@ def test_windowed_counts_resume_after_restart(spark):
     counts = rows_of(windowed.read_window_counts(spark, f"{work}/out"), ["tag", "tag_count"])
     assert counts == [("#a", 1), ("#b", 1)]
     assert [r.post_id for r in windowed.read_late_posts(spark, f"{work}/out").collect()] == [3]
+
+
+def test_bounded_dedup_horizon_keeps_totals(spark, sf_small):
+    from postpulse.plans.inputs import feed
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    posts = feed(spark, sf_small)
+    # Deliveries written in arrival order, in three files, so the watermark advances between batches.
+    bounds = posts.select(F.percentile_approx("received_at", [0.33, 0.66]).alias("q")).first().q
+    cuts = [F.col("received_at") <= bounds[0], (F.col("received_at") > bounds[0]) & (F.col("received_at") <= bounds[1]),
+            F.col("received_at") > bounds[1]]
+    for i, cond in enumerate(cuts):
+        posts.filter(cond).coalesce(1).write.parquet(f"{work}/src/part{i}")
+    stream = runner.open_feed(spark, f"{work}/src/*", max_files_per_trigger=1)
+    live.start_trends(spark, stream, f"{work}/snap", f"{work}/ck", ("tag",), once=True, redelivery_horizon="7 days")
+    got = rows_of(live.read_trends(spark, f"{work}/snap", "tag"), ["location", "rank", "term", "term_count"])
+    want = rows_of(ht.top_hashtags(ht.hashtag_counts(posts, by=("location",)), 50, by=("location",)),
+                   ["location", "rank", "tag", "tag_count"])
+    assert got == want
