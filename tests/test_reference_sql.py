@@ -33,3 +33,14 @@ def test_matches_reference_small(spark, sf_small, name):
 @pytest.mark.parametrize("name", ODD_CHECKED)
 def test_matches_reference_odd(spark, odd_dir, name):
     _check(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize("name", ["history_append", "late_arrival_report", "emerging_hashtags", "search_posts",
+                                  "windowed_hashtag_counts", "search_page_ingest"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf_small, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        _check(spark, sf_small, name)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
