@@ -1,8 +1,8 @@
 """Video catalogue: display cards and phrase search ranked by shared title words.
 
-Search is an inverted-index join: titles and phrases are both exploded to
-distinct words, joined on the word, and the matches counted per
-(query, video) with partial aggregation.  Each query's nine best are then cut
+Search is an inverted-index join: titles and distinct phrase word sets are
+both exploded to words, joined on the word, and the matches counted per
+(word set, video) with partial aggregation.  Each query's nine best are then cut
 with a row_number window that Spark limits per map task before the shuffle.
 No query is compared with videos that share none of its words.
 """
@@ -38,14 +38,23 @@ def duration_table(catalog: DataFrame) -> DataFrame:
 
 
 def search_hits(queries: DataFrame, catalog: DataFrame, k: int = 9) -> DataFrame:
-    """query_id, rank, video_id, score for the ``k`` best-scoring titles of each phrase."""
+    """query_id, rank, video_id, score for the ``k`` best-scoring titles of each phrase.
+
+    Requests with the same set of words get the same hits, so each distinct
+    word set is scored once and its hits are joined back to every request that
+    uses it; popular searches do not multiply the (phrase, video) pairs.
+    """
     titles = (catalog_videos(catalog).filter(F.col("snippet.title").isNotNull())
               .select("video_id", F.explode(vf.words(F.col("snippet.title"))).alias("word")))
-    phrases = queries.select("query_id", F.explode(vf.words(F.col("phrase"))).alias("word"))
+    requests = (queries.select("query_id", F.array_sort(vf.words(F.col("phrase"))).alias("word_set"))
+                .filter(F.size("word_set") > 0))
+    word_sets = requests.select("word_set").distinct()
+    phrases = word_sets.select("word_set", F.explode("word_set").alias("word"))
     scores = (phrases.join(titles, "word")
-              .groupBy("query_id", "video_id").agg(F.count("*").cast("int").alias("score")))
-    ranked = rank_top(scores, k, [F.desc("score"), F.asc("video_id")], by=("query_id",))
-    return ranked.select("query_id", F.col("rank").cast("int"), "video_id", "score")
+              .groupBy("word_set", "video_id").agg(F.count("*").cast("int").alias("score")))
+    ranked = rank_top(scores, k, [F.desc("score"), F.asc("video_id")], by=("word_set",))
+    hits = requests.join(ranked, "word_set")
+    return hits.select("query_id", F.col("rank").cast("int"), "video_id", "score")
 
 
 def search_cards(queries: DataFrame, catalog: DataFrame, k: int = 9) -> DataFrame:
