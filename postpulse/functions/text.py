@@ -171,15 +171,6 @@ def matches_any_term_or_null(text, terms: list[str]) -> Column:
     return out
 
 
-def matches_term_column(text, term) -> Column:
-    """``matches_term`` where the term is a column (one term per row, e.g. a tracked-term table)."""
-    t = _col(text)
-    term = _col(term)
-    escaped = F.regexp_replace(F.lower(term), r"([\\.^$|?*+()\[\]{}#\-/&~ \"'<>=!:,@%`])", r"\\$1")
-    pattern = F.concat(F.lit(r"(^|[^\p{L}\p{N}_])"), escaped, F.lit(r"($|[^\p{L}\p{N}_])"))
-    return F.when(term == "#", t.contains("#")).otherwise(F.regexp_like(F.lower(t), pattern))
-
-
 def mentions(text) -> Column:
     """Lower-cased handles mentioned as '@' plus ASCII letters, digits and '_'."""
     return F.transform(F.regexp_extract_all(_col(text), F.lit(r"@([A-Za-z0-9_]+)"), 1), lambda h: F.lower(h))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
-from postpulse.operators.common import bounded_broadcast, rank_top, running_offsets
+from postpulse.operators.common import bounded_broadcast, bounded_values, rank_top, running_offsets
 from postpulse.operators.posts import unique_posts, unknown_passes
 
 # The New York feed's bounding box (west, south, east, north).
@@ -66,7 +66,14 @@ def filter_feed(feed: DataFrame, places: DataFrame) -> DataFrame:
     posts = unique_posts(feed, "location", "lang", "lon", "lat", "text")
     joined = posts.join(subs, "location")
     box = in_box(F.col("west"), F.col("south"), F.col("east"), F.col("north"))
-    term_hit = F.exists("track", lambda t: F.coalesce(tx.matches_term_column(F.col("text"), t), F.lit(False)))
+    # Every tracked term is matched once per row with a literal (compiled once)
+    # pattern; each post then looks up the terms of its own subscription.
+    terms = sorted(bounded_values(places.select(F.explode("track").alias("t")), "t"))
+    if terms:
+        hits = F.create_map(*[x for t in terms for x in (F.lit(t), F.coalesce(tx.matches_term("text", t), F.lit(False)))])
+        term_hit = F.exists("track", lambda t: F.coalesce(F.element_at(hits, t), F.lit(False)))
+    else:
+        term_hit = F.lit(False)
     flagged = joined.select(
         "post_id", "location",
         F.coalesce(F.array_contains("langs", F.col("lang")), F.lit(False)).alias("lang_ok"),
