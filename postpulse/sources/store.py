@@ -6,8 +6,9 @@ new version holding only the locations it carries and is made visible by a
 for every location, its rows from the newest committed version that has that
 location.  Replacing a location therefore never exposes it empty, a write with
 no rows changes nothing, other locations stay untouched, and replaying a write
-only adds an identical version.  Old versions are removed once two newer
-committed versions cover their locations.
+only adds an identical version.  A store object removes the versions it
+wrote itself once two newer committed versions cover their locations;
+versions written by earlier runs are left in place.
 
 Paths go through the Hadoop FileSystem API, so the same code works on local
 disk, HDFS or object stores.
@@ -61,6 +62,9 @@ class SnapshotStore:
         self.schema = schema  # row columns, without the key
         self.keep = keep
         self.key = key
+        # Versions written through this object; only these are ever pruned, so
+        # a run never removes what an earlier run wrote.
+        self._written: set[int] = set()
 
     def _markers(self) -> list[tuple[int, str]]:
         out = []
@@ -98,6 +102,7 @@ class SnapshotStore:
             _delete(self.spark, f"{self.path}/v={version}")
             return None
         _touch(self.spark, f"{self.path}/{MARKER}{version}_{tag}")
+        self._written.add(version)
         self._prune()
         return version
 
@@ -111,7 +116,7 @@ class SnapshotStore:
     def _prune(self) -> None:
         needed = {v for vs in self._latest().values() for v in vs[-self.keep:]}
         for v, tag in self._markers():
-            if v not in needed:
+            if v not in needed and v in self._written:
                 if tag:
                     _touch(self.spark, f"{self.path}/{APPLIED}{tag}")
                 _delete(self.spark, f"{self.path}/{MARKER}{v}_{tag}")
