@@ -14,7 +14,7 @@ ODD_CHECKED = [
     "category_counts", "label_ingest", "latest_frequencies", "word_cloud_weights", "stream_dedup_posts",
     "windowed_hashtag_counts", "live_hashtag_trends", "posts_upsert", "feed_ingest", "video_search",
     "history_append", "emerging_hashtags", "topic_top_content", "tracked_terms_top_content",
-    "search_page_ingest", "search_top_content", "hashtag_sentiment", "mention_counts", "to_documents",
+    "search_page_ingest", "search_top_content", "hashtag_sentiment", "mention_counts", "to_documents", "dashboard_metric", "hashtag_clusters",
 ]
 
 
