@@ -13,6 +13,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 # Global top-k above this many rows is numbered with a distributed prefix sum
 # rather than gathered by a single take-ordered step.
 LARGE_K = 100_000
+# Hash buckets a group is split over when its top-k is too large to cut per task.
+SPLIT_BUCKETS = 32
 
 
 def bounded_values(df: DataFrame, column: str, limit: int = MAX_LITERAL_ROWS) -> list:
@@ -40,6 +42,16 @@ def rank_top(df: DataFrame, k: int, order: list[Column], by: tuple | list = (),
     Without groups it is ``orderBy(...).limit(k)`` (TakeOrderedAndProject),
     numbered afterwards on at most ``k`` rows.
     """
+    if by and k > LARGE_K:
+        # Too large for Spark's per-task cut: keep the first k of each
+        # (group, hash bucket) so a hot group is split over SPLIT_BUCKETS
+        # tasks, then rank the at most k * SPLIT_BUCKETS survivors per group.
+        bucket = F.pmod(F.xxhash64(*df.columns), F.lit(SPLIT_BUCKETS))
+        first = Window.partitionBy(*by, "_bucket").orderBy(*order)
+        cut = (df.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(first))
+               .filter(F.col("_r") <= k).drop("_bucket", "_r"))
+        w = Window.partitionBy(*by).orderBy(*order)
+        return cut.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
     if by:
         w = Window.partitionBy(*by).orderBy(*order)
         return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)

@@ -113,10 +113,9 @@ def tracked_terms_top_content(spark: SparkSession, root: str, store_root: str |
     hits = posts.select("post_id", "ts", "text",
                         F.explode(F.filter(F.array(*matches), lambda x: x.isNotNull())).alias("term_id"))
     limits = F.broadcast(terms_df.select("term_id", "max_posts", "location"))
-    from pyspark.sql import Window
+    from postpulse.operators.common import rank_top
 
-    w = Window.partitionBy("term_id").orderBy(F.desc("ts"), F.desc("post_id"))
-    ranked = (hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= depth)
+    ranked = (rank_top(hits, depth, [F.desc("ts"), F.desc("post_id")], by=("term_id",))
               .join(limits, "term_id").filter(F.col("rank") <= F.col("max_posts")))
     numbered = tp.numbered_words(ranked, counting_stop(spark, root), by=("term_id", "location"))
     top = tp.top_content(tp.word_tally(numbered, by=("term_id", "location")), k, by=("term_id", "location"))
