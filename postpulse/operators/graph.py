@@ -1,8 +1,8 @@
 """Graph jobs on DataFrames: PageRank over the mention graph and hashtag co-occurrence components.
 
-Both are iterative: every round is one join and one aggregation over edge and
-vertex DataFrames, and the vertex state is checkpointed each round so lineage
-(and recovery after a lost executor) stays one round deep.
+Both are iterative: a round is a few joins and aggregations over edge and vertex
+DataFrames, and the state is checkpointed as it goes so lineage (and recovery
+after a lost executor) stays short.
 """
 
 from __future__ import annotations
@@ -86,24 +86,42 @@ def tag_links(feed: DataFrame, min_posts: int = 3) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("n")).filter(F.col("n") >= min_posts).select("a", "b")
 
 
-def connected_components(links: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """tag, cluster: every linked tag with the smallest tag of its component (min-label propagation)."""
-    spark = links.sparkSession
-    checkpoint_root(spark)
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = both.select(F.col("a").alias("tag")).distinct().withColumn("cluster", F.col("tag")).checkpoint()
-    for _ in range(max_iter):
-        offers = (both.join(labels.select(F.col("tag").alias("b"), F.col("cluster").alias("offer")), "b")
-                  .groupBy(F.col("a").alias("tag")).agg(F.min("offer").alias("offer")))
-        new = (labels.join(offers, "tag", "left")
-               .select("tag", F.least("cluster", F.coalesce("offer", F.col("cluster"))).alias("cluster"),
-                       F.col("cluster").alias("old"))
-               .checkpoint())
-        changed = new.filter(F.col("cluster") != F.col("old")).limit(1).count()
-        labels = new.drop("old")
-        if changed == 0:
+def components(links: DataFrame) -> DataFrame:
+    """node, component: every linked node with the smallest node it can reach.
+
+    ``links`` has two columns of one orderable type; direction, repeats and
+    self-links do not matter. Alternating large-star and small-star steps hang
+    every node ever closer to its smallest reachable node, so the number of
+    rounds grows with the logarithm of the longest chain. The loop ends when a
+    round changes no edge; there is no round limit. Edges are checkpointed to
+    the shared folder each round, which keeps lineage one round deep.
+    """
+    checkpoint_root(links.sparkSession)
+    a, b = links.columns
+    edges = (links.filter(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint())
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels
+        before = state
+        # Large star: every larger neighbour of u moves to u's smallest neighbour (or u itself).
+        around = edges.union(edges.select("v", "u"))
+        least = around.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = (around.filter("v > u").join(least, "u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        # Small star: the smaller neighbours of u, and u, move to the smallest of them.
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        edges = (large.join(least, "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .union(least.select("u", "m")).distinct().checkpoint())
+    return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .union(edges.select("v", "v").distinct()))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """tag, cluster: every linked tag with the smallest tag of its component."""
+    return components(links.select("a", "b")).toDF("tag", "cluster")
 
 
 def with_cluster_size(labels: DataFrame) -> DataFrame:
