@@ -1,0 +1,59 @@
+"""Groups of linked documents from band keys, without comparing all pairs that share a key."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postpulse.operators.graph import components
+from postpulse.session import checkpoint_root
+
+
+def shared_keys(bands: DataFrame) -> DataFrame:
+    """The rows of ``bands`` (key, id) whose key at least two rows have."""
+    often = bands.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    return bands.join(often, "key")
+
+
+def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """node, component: the groups that confirmed links form among ids with a common key.
+
+    ``members`` has (key, id); ``confirm`` takes candidate pairs (a, b), a > b,
+    and returns those that are true links. In every round each key names some
+    of its ids as pivots and compares them with its other ids, but only across
+    groups that are still apart. A pivot then leaves the key, having met all.
+    Keys name one pivot at first and twice as many each round, so every key is
+    finished after a logarithmic number of rounds. No pair that could join two
+    groups is left out, while a key full of copies costs one pair for each copy.
+    """
+    checkpoint_root(members.sparkSession)
+    members = members.select("key", "id", F.col("id").alias("component")).checkpoint()
+    groups = met = None
+    pivots_per_key = 1
+    while True:
+        apart = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .filter("low < high").select("key"))
+        members = (members.join(apart, "key")
+                   .withColumn("part", F.pmod(F.xxhash64("id", F.lit(pivots_per_key)), F.lit(pivots_per_key)))
+                   .checkpoint())
+        if members.isEmpty():
+            break
+        pivots = members.groupBy("key", "part").agg(F.min(F.struct("id", "component")).alias("pivot"))
+        pairs = (members.join(pivots.select("key", "pivot"), "key").filter("component != pivot.component")
+                 .select(F.greatest("id", "pivot.id").alias("a"), F.least("id", "pivot.id").alias("b")).distinct())
+        if met is not None:
+            pairs = pairs.join(met, ["a", "b"], "left_anti")
+        pairs = pairs.checkpoint()
+        links = confirm(pairs)
+        met = pairs if met is None else met.union(pairs)
+        groups = components(links if groups is None else groups.union(links))
+        members = (members.join(pivots.select("key", "part", F.col("pivot.id").alias("pivot")), ["key", "part"])
+                   .filter("id != pivot").select("key", "id")
+                   .join(groups.withColumnRenamed("node", "id"), "id", "left")
+                   .select("key", "id", F.coalesce("component", "id").alias("component")))
+        pivots_per_key *= 2
+    if groups is None:
+        groups = members.select(F.col("id").alias("node"), "component")
+    return groups
