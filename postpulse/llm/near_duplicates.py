@@ -10,47 +10,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm import kernels as kn
-from postpulse.llm.linking import linked_groups, shared_keys
 from postpulse.llm.storage import stored
+from postpulse.operators.graph import components
 
 SHINGLE_WORDS = 5
 PERCENT_ALIKE = 75
-BUCKETS = 128         # registers of a sketch
 MANTISSA_BITS = 10    # bits kept behind the leading one of a register
+EMPTY = 0xFFFF        # the register of a bucket without a hash
+BAND_BUCKETS = 128    # registers that the bands are cut from
 BAND_REGISTERS = 4    # registers of a band: 32 bands miss a pair at the threshold 5 times in a million
-TAIL_BITS = 57        # bits of a hash below the 7 that choose the bucket
-SIGMAS = 5            # an estimate this far below the threshold rules a pair out
+FINE_BUCKETS = 1024   # registers for estimates
+SIGMAS = 5            # an estimate this many standard errors below the threshold rules a pair out
+BLOCK = 512           # sketches with a common band that one call compares with as many others
 
 # The order in which each bucket, if empty, looks for a filled one to copy; itself comes first.
-_orders = np.random.Generator(np.random.PCG64(7)).permuted(np.tile(np.arange(BUCKETS), (BUCKETS, 1)), axis=1)
-_orders[_orders == np.arange(BUCKETS)[:, None]] = _orders[:, 0]
-_orders[:, 0] = np.arange(BUCKETS)
-_EDGES = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(TAIL_BITS)
+_orders = np.random.Generator(np.random.PCG64(7)).permuted(np.tile(np.arange(BAND_BUCKETS), (BAND_BUCKETS, 1)), axis=1)
+_own = np.arange(BAND_BUCKETS)
+_orders[_orders == _own[:, None]] = _orders[:, 0]
+_orders[:, 0] = _own
 
 
-def registers(shingles: np.ndarray) -> np.ndarray:
-    """The sketch of a non-empty sorted set of hashes: for each bucket the leading-zero count and
-    first mantissa bits of its least hash. An empty bucket copies another, found in a shared order."""
-    at = np.searchsorted(shingles, _EDGES)
+def registers(shingles: np.ndarray, buckets: int) -> np.ndarray:
+    """For each bucket the leading-zero count and first mantissa bits of its least hash in a sorted set."""
+    tail = 64 - buckets.bit_length() + 1
+    at = np.searchsorted(shingles, np.arange(buckets, dtype=np.uint64) << np.uint64(tail))
     filled = np.diff(at, append=len(shingles)) > 0
-    least = shingles[np.minimum(at, len(shingles) - 1)] & np.uint64((1 << TAIL_BITS) - 1)
-    fraction, exponent = np.frexp(least.astype(np.float64))
-    mantissa = np.clip((2 * fraction - 1) * (1 << MANTISSA_BITS), 0, (1 << MANTISSA_BITS) - 1)
-    packed = ((TAIL_BITS - np.minimum(exponent, TAIL_BITS)) << MANTISSA_BITS | mantissa.astype(np.int32)).astype(np.uint16)
-    if not filled.all():
-        packed = packed[_orders[np.arange(BUCKETS), filled[_orders].argmax(axis=1)]]
+    fraction, exponent = np.frexp((shingles[at[filled]] & np.uint64((1 << tail) - 1)).astype(np.float64))
+    mantissa = np.clip((2 * fraction - 1) * (1 << MANTISSA_BITS), 0, (1 << MANTISSA_BITS) - 1).astype(np.int32)
+    packed = np.full(buckets, EMPTY, np.uint16)
+    packed[filled] = (tail - np.minimum(exponent, tail)) << MANTISSA_BITS | mantissa
     return packed
 
 
-def chance_matches(sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The share of registers that two unrelated sets of these sizes have equal by chance."""
-    cells = np.arange(TAIL_BITS)[None, :]
+def filled_up(packed: np.ndarray) -> np.ndarray:
+    """Let each empty register copy a filled one, found in an order that all sketches share."""
+    filled = packed != EMPTY
+    return packed if filled.all() else packed[_orders[_own, filled[_orders].argmax(axis=1)]]
 
-    def weights(n: np.ndarray) -> np.ndarray:
-        per_bucket = np.maximum(n / BUCKETS, 1)[:, None]
-        return (1 - 2.0 ** -(cells + 1)) ** per_bucket - (1 - 2.0 ** -cells) ** per_bucket
 
-    return (weights(sizes) * weights(others)).sum(axis=1) / (1 << MANTISSA_BITS)
+def estimates(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Jaccard similarity of sketches, row by row, corrected for registers that are equal by chance.
+
+    Two different least hashes share the leading-zero count about one time in
+    three, and then the mantissa one time in 2 ** MANTISSA_BITS.
+    """
+    by_chance = 1 / (3 << MANTISSA_BITS)
+    either = ((x != EMPTY) | (y != EMPTY)).sum(axis=-1)
+    equal = ((x == y) & (x != EMPTY)).sum(axis=-1)
+    return (equal / np.maximum(either, 1) - by_chance) / (1 - by_chance)
+
+
+def least_estimate(buckets: int = FINE_BUCKETS) -> float:
+    threshold = PERCENT_ALIKE / 100
+    return threshold - SIGMAS * (threshold * (1 - threshold) / buckets) ** 0.5
 
 
 def sketches(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -63,7 +75,7 @@ def sketches(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Dat
                 for s in kn.shingle_sets(part.column("text"), SHINGLE_WORDS):
                     sizes.append(len(s))
                     contents.append(np.array([s.sum(), kn.mix(s).sum()]).tobytes() if len(s) else None)
-                    packed.append(registers(s).tobytes() if len(s) else None)
+                    packed.append(filled_up(registers(s, BAND_BUCKETS)).tobytes() if len(s) else None)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()),
                      pa.array(packed, pa.binary())], ["id", "n_shingles", "content", "sketch"])
@@ -75,30 +87,72 @@ def sketches(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Dat
 def band_keys(sketched: DataFrame) -> DataFrame:
     """key, id: one row for each band of each sketch."""
     width = 2 * BAND_REGISTERS
-    bands = F.transform(F.sequence(F.lit(0), F.lit(2 * BUCKETS // width - 1)),
+    bands = F.transform(F.sequence(F.lit(0), F.lit(2 * BAND_BUCKETS // width - 1)),
                         lambda k: F.xxhash64(k, F.substring(F.col("sketch"), k * width + 1, F.lit(width))))
     return sketched.select(F.explode(bands).alias("key"), "id")
 
 
-def likely_pairs(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
-    """The pairs whose corrected estimate of the similarity doesn't rule them out."""
-    threshold = PERCENT_ALIKE / 100
-    least = threshold - SIGMAS * (threshold * (1 - threshold) / BUCKETS) ** 0.5
+def fine_sketches(texts: DataFrame) -> DataFrame:
+    """id, text, fine: candidates with the larger sketch that estimates need."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in kn.slices(batch):
+                fine = [registers(s, FINE_BUCKETS).tobytes() for s in kn.shingle_sets(part.column("text"), SHINGLE_WORDS)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(fine, pa.binary())], ["id", "text", "fine"])
+
+    return texts.mapInArrow(run, "id long, text string, fine binary")
+
+
+def sketch_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(kn.text_bytes(column)[0], np.uint16).reshape(-1, FINE_BUCKETS)
+
+
+def likely_pairs(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The pairs (a, b) that their estimate doesn't rule out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                x, y = (np.frombuffer(kn.text_bytes(batch.column(c))[0], np.uint16).reshape(-1, BUCKETS) for c in ("sketch_a", "sketch_b"))
-                by_chance = chance_matches(*(batch.column(c).to_numpy().astype(float) for c in ("size_a", "size_b")))
-                alike = ((x == y).mean(axis=1) - by_chance) / (1 - by_chance)
-                yield batch.select(["a", "b"]).filter(pa.array(alike >= least))
+                alike = estimates(sketch_rows(batch.column("fine_a")), sketch_rows(batch.column("fine_b")))
+                yield batch.select(["a", "b"]).filter(pa.array(alike >= least_estimate()))
 
     for side in ("a", "b"):
-        pairs = pairs.join(sketched.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"),
-                                           F.col("n_shingles").alias(f"size_{side}")), side)
-    # Sets of too different a size can't be alike enough.
-    in_size = 100 * F.least("size_a", "size_b") >= PERCENT_ALIKE * F.greatest("size_a", "size_b")
-    return pairs.filter(in_size).select("a", "b", "sketch_a", "sketch_b", "size_a", "size_b").mapInArrow(run, "a long, b long")
+        pairs = pairs.join(candidates.select(F.col("id").alias(side), F.col("fine").alias(f"fine_{side}")), side)
+    return pairs.select("a", "b", "fine_a", "fine_b").mapInArrow(run, "a long, b long")
+
+
+def pairs_between_groups(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """a, b: likely pairs with a common key among members (key, id, component) of different components.
+
+    A key's members are dealt to blocks of about BLOCK, and each pair of blocks
+    is one bounded group, compared on sketches. Only likely pairs leave it.
+    """
+
+    def run(group: pa.Table) -> pa.Table:
+        ids, component, part = (group.column(c).to_numpy() for c in ("id", "component", "part"))
+        fine = sketch_rows(group.column("fine").combine_chunks())
+        low = part.min() if group.column("low")[0].as_py() != group.column("high")[0].as_py() else None
+        rows = np.arange(len(ids)) if low is None else np.flatnonzero(part == low)
+        found = [np.empty((2, 0), np.int64)]
+        for i in rows:
+            others = np.arange(i + 1, len(ids)) if low is None else np.flatnonzero(part != low)
+            others = others[component[others] != component[i]]
+            for n in (FINE_BUCKETS // 4, FINE_BUCKETS):  # a part of the registers rules out most
+                others = others[estimates(fine[others, :n], fine[i, :n]) >= least_estimate(n)]
+            found.append(np.stack([np.maximum(ids[i], ids[others]), np.minimum(ids[i], ids[others])]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    apart = (members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                        F.ceil(F.count("*") / BLOCK).alias("parts"))
+             .filter("least < most").select("key", "parts"))
+    blocks = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
+                         lambda k: F.struct(F.least(k, F.col("part")).alias("low"), F.greatest(k, F.col("part")).alias("high")))
+    return (members.join(apart, "key").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+            .select("key", "id", "component", "part", F.explode(blocks).alias("blocks"))
+            .select("key", "id", "component", "part", "blocks.*").join(candidates.select("id", "fine"), "id")
+            .groupBy("key", "low", "high").applyInArrow(run, "a long, b long").distinct())
 
 
 def alike_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -134,11 +188,20 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     folded = (sketched.filter("sketch is not null").groupBy("content")
               .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
     folded = stored(folded, "distinct-sketches")
-    members = stored(shared_keys(band_keys(folded)), "shared-bands")
+    bands = band_keys(folded)
+    firsts = bands.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    members = stored(bands.join(firsts.select("key", "first"), "key"), "shared-bands")
     wanted = members.select("id").distinct()
-    texts = stored(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi"), "candidate-texts")
-
-    groups = linked_groups(members, lambda pairs: alike_pairs(likely_pairs(pairs, folded), texts))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
+    candidates = stored(fine_sketches(texts), "candidates")
+
+    # Everything with a common band meets the least id there, then what is still apart meets the rest.
+    pairs = members.filter("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    groups = components(alike_pairs(likely_pairs(pairs, candidates), candidates))
+    members = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
+               .select("key", "id", F.coalesce("component", "id").alias("component")))
+    more = alike_pairs(pairs_between_groups(members, candidates), candidates)
+    groups = components(groups.union(more))
     groups = folded.select("content", F.col("id").alias("node")).join(groups, "node", "left").select("content", F.coalesce("component", "node").alias("component"))
     return (sketched.join(groups, "content", "left")
             .select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
