@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -176,15 +177,19 @@ def compared(pieces: DataFrame) -> DataFrame:
         waiting: list[tuple] = []
 
         def settle(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-            keys = np.array([r[0] for r in rows])
-            shared = np.zeros(len(rows), bool)
-            shared[1:] = keys[1:] == keys[:-1]
-            shared[:-1] |= keys[1:] == keys[:-1]
-            rows = [r for r, s in zip(rows, shared, strict=True) if s]
+            # Equal pieces are folded into the first: in all others every window is a repeat.
+            firsts: dict[tuple[int, bytes], tuple] = {}
+            found = []
+            for row in sorted(rows, key=lambda r: r[:3]):
+                if firsts.setdefault((row[0], row[4]), row) is not row:
+                    found.append(np.array(row[1:4]).reshape(3, 1))
+            keys = Counter(key for key, _ in firsts)
+            rows = [r for r in firsts.values() if keys[r[0]] > 1]
             if rows:
                 _, doc_ids, starts, windows, strings = zip(*rows, strict=True)
-                found = repeated_windows(np.array(doc_ids), np.array(starts), np.array(windows), strings)
-                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in found], ["doc_id", "start", "windows"])
+                found.append(np.stack(repeated_windows(np.array(doc_ids), np.array(starts), np.array(windows), strings)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1).astype(np.int64)], ["doc_id", "start", "windows"])
 
         size = 0
         for batch in batches:
