@@ -15,13 +15,14 @@ _UNIT_SECONDS = [(1, 604800), (2, 86400), (3, 3600), (4, 60), (5, 1)]
 
 
 def duration_minutes(iso) -> Column:
-    """Whole minutes of a duration, fractions of seconds dropped; null when invalid."""
+    """Whole minutes of a duration, fractions of seconds dropped; null when invalid or too long for a number."""
     iso = F.col(iso) if isinstance(iso, str) else iso
-    parts = [F.coalesce(F.regexp_extract(iso, DURATION, g).try_cast("bigint"), F.lit(0)) * F.lit(secs)
-             for g, secs in _UNIT_SECONDS]
+    amounts = [F.regexp_extract(iso, DURATION, g) for g, _ in _UNIT_SECONDS]
+    parts = [F.when(n == "", F.lit(0).cast("bigint")).otherwise(F.try_multiply(n.try_cast("bigint"), F.lit(secs)))
+             for n, (_, secs) in zip(amounts, _UNIT_SECONDS, strict=True)]
     total = parts[0]
     for p in parts[1:]:
-        total = total + p
+        total = F.try_add(total, p)
     valid = iso.rlike(DURATION) & iso.rlike(r"\d")
     return F.when(valid, F.floor(total / 60).cast("bigint"))
 

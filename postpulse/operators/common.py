@@ -1,15 +1,10 @@
-"""Small shared helpers: bounded driver lists, bounded broadcasts and ranked top-k."""
+"""Small shared helpers: configuration lists and ranked top-k."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on configuration lists (stop lists, domains, tracked terms) that
-# may be turned into literals or broadcast; anything larger is an error or goes
-# through a shuffle join instead.
-MAX_LITERAL_ROWS = 100_000
-MAX_BROADCAST_ROWS = 1_000_000
 # Global top-k above this many rows is numbered with a distributed prefix sum
 # rather than gathered by a single take-ordered step.
 LARGE_K = 100_000
@@ -17,19 +12,9 @@ LARGE_K = 100_000
 SPLIT_BUCKETS = 32
 
 
-def bounded_values(df: DataFrame, column: str, limit: int = MAX_LITERAL_ROWS) -> list:
-    """Distinct values of a small configuration column, refusing lists above ``limit``."""
-    rows = df.select(column).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{column}: more than {limit} distinct values; use a join instead")
-    return [r[0] for r in rows]
-
-
-def bounded_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count; larger inputs use a shuffle join."""
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+def listed_values(df: DataFrame, column: str) -> list:
+    """Distinct values of a column of a configuration table, such as a stop list."""
+    return [r[0] for r in df.select(column).distinct().collect()]
 
 
 def rank_top(df: DataFrame, k: int, order: list[Column], by: tuple | list = (),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
-from postpulse.operators.common import bounded_broadcast, bounded_values, rank_top, running_offsets
+from postpulse.operators.common import listed_values, rank_top, running_offsets
 from postpulse.operators.posts import unique_posts, unknown_passes
 
 # The New York feed's bounding box (west, south, east, north).
@@ -59,16 +59,16 @@ def filter_terms(feed: DataFrame, terms: list[str] = ("#COVID19",)) -> DataFrame
 def filter_feed(feed: DataFrame, places: DataFrame) -> DataFrame:
     """post_id, location, in_box, has_term: posts passing their own location's subscription.
 
-    The subscription table has one row per feed (a checked broadcast); the term
+    The subscription table has one row per feed (Spark broadcasts it while it is small); the term
     test is a regular expression built per row from the ``track`` list.
     """
-    subs = bounded_broadcast(places.select("location", "west", "south", "east", "north", "langs", "track"))
+    subs = places.select("location", "west", "south", "east", "north", "langs", "track")
     posts = unique_posts(feed, "location", "lang", "lon", "lat", "text")
     joined = posts.join(subs, "location")
     box = in_box(F.col("west"), F.col("south"), F.col("east"), F.col("north"))
     # Every tracked term is matched once per row with a literal (compiled once)
     # pattern; each post then looks up the terms of its own subscription.
-    terms = sorted(bounded_values(places.select(F.explode("track").alias("t")), "t"))
+    terms = sorted(listed_values(places.select(F.explode("track").alias("t")), "t"))
     if terms:
         hits = F.create_map(*[x for t in terms for x in (F.lit(t), F.coalesce(tx.matches_term("text", t), F.lit(False)))])
         term_hit = F.exists("track", lambda t: F.coalesce(F.element_at(hits, t), F.lit(False)))

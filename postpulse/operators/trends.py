@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import time as tm
 from postpulse.functions import text as tx
-from postpulse.operators.common import bounded_broadcast, rank_top
+from postpulse.operators.common import rank_top
 from postpulse.operators.posts import unique_posts
 
 LATE_AFTER_SECONDS = 600
@@ -35,7 +35,7 @@ def emerging_hashtags(feed: DataFrame, k: int = 10) -> DataFrame:
     prev = F.when(F.lag("day").over(by_tag) == F.date_sub("day", 1), F.lag("tag_count").over(by_tag))
     grown = (daily.filter(F.col("tag").isNotNull())
              .withColumn("prev_count", F.coalesce(prev, F.lit(0)).cast("long"))
-             .join(bounded_broadcast(first_day), "location")
+             .join(first_day, "location")
              .filter((F.col("day") > F.col("first_day")) & (F.col("tag_count") > F.col("prev_count"))))
     ranked = rank_top(grown.withColumn("growth", F.col("tag_count") - F.col("prev_count")), k,
                       [F.desc("growth"), F.asc("tag")], by=("location", "day"))

@@ -122,18 +122,18 @@ def merge_batch(store: SnapshotStore, batch: DataFrame, batch_id: str) -> bool:
 def posts_upsert(spark: SparkSession, root: str, out: str | None = None, batch_days: int = 7) -> DataFrame:
     """Merge the feed into the post table in arrival batches of ``batch_days`` UTC days.
 
-    Batch ids are the first day of each batch; the list of batches is one row
-    per batch (bounded by the calendar).  The last batch is merged twice to show
-    that a replay is a no-op.
+    A batch holds what one input file delivers for one such period, and is named
+    by both, so a file is never merged twice while later files for the same days
+    are.  The list of batches is one row per file and period.  The last batch is
+    merged twice to show that a replay is a no-op.
     """
     store = SnapshotStore(spark, out or run_folder(spark, "posts_upsert"), "posts", UPSERT_ROW, key="day")
-    rows = feed(spark, root)
-    day_no = F.unix_date(tm.utc_day("received_at"))
-    bucket = F.floor(day_no / batch_days) * batch_days
-    rows = rows.withColumn("batch", F.date_format(F.date_from_unix_date(bucket.cast("int")), "yyyy-MM-dd"))
-    batches = sorted(r[0] for r in rows.select("batch").distinct().collect())
-    for b in batches:
-        merge_batch(store, rows.filter(F.col("batch") == b), b)
-    if batches:
-        merge_batch(store, rows.filter(F.col("batch") == batches[-1]), batches[-1])
+    rows = read_table(spark, root, "feed_posts").withColumn(
+        "file", F.hex(F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")))
+    period = F.floor(F.unix_seconds("received_at") / (86400 * batch_days))
+    batches = sorted(map(tuple, rows.select(period.alias("period"), "file").distinct().collect()))
+    for number, file in batches + batches[-1:]:
+        first, end = (F.timestamp_seconds(F.lit((number + n) * 86400 * batch_days)) for n in (0, 1))
+        arrived = rows.filter((F.col("received_at") >= first) & (F.col("received_at") < end) & (F.col("file") == file))
+        merge_batch(store, arrived, f"{number}-{file}")
     return store.read().select(*UPSERT_COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.operators.common import bounded_values
+from postpulse.operators.common import listed_values
 from postpulse.sources.tables import read_table, spread
 
 
@@ -17,7 +17,7 @@ def feed(spark: SparkSession, root: str) -> DataFrame:
 def stop_list(spark: SparkSession, root: str, list_name: str) -> list[str]:
     """Distinct terms of one stop list (the list is a fixed, bounded table)."""
     terms = read_table(spark, root, "stop_terms").filter(F.col("list_name") == list_name)
-    return sorted(bounded_values(terms, "term"))
+    return sorted(listed_values(terms, "term"))
 
 
 def counting_stop(spark: SparkSession, root: str) -> list[str]:

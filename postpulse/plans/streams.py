@@ -1,7 +1,7 @@
 """Streaming jobs run over the stored feed: the table is read as a stream until exhausted.
 
-``root`` is the folder holding ``feed_posts.parquet``; the stream is restricted
-to that file name so other tables in the folder are not picked up.
+``root`` is the folder holding ``feed_posts.parquet``, which may be one file or a
+folder of part files.
 """
 
 from __future__ import annotations
@@ -12,29 +12,32 @@ from pyspark.sql import functions as F
 from postpulse.plans.inputs import counting_stop
 from postpulse.streaming import dedup, live, windowed
 
-FEED_FILE = "feed_posts.parquet"
+
+def feed_source(root: str) -> str:
+    """A pattern that matches the feed only; a stream can open a single file by pattern, but not by name."""
+    return f"{root}/feed_posts.parque[t]"
 
 
 def live_hashtag_trends(spark: SparkSession, root: str) -> DataFrame:
-    snap = live.trends_once(spark, root, ("tag",), [], FEED_FILE)["tag"]
+    snap = live.trends_once(spark, feed_source(root), ("tag",), [])["tag"]
     return snap.select("location", "rank", F.col("term").alias("tag"), F.col("term_count").alias("tag_count"))
 
 
 def live_word_trends(spark: SparkSession, root: str) -> DataFrame:
-    snap = live.trends_once(spark, root, ("word",), counting_stop(spark, root), FEED_FILE)["word"]
+    snap = live.trends_once(spark, feed_source(root), ("word",), counting_stop(spark, root))["word"]
     return snap.select("location", "rank", F.col("term").alias("word"), F.col("term_count").alias("word_count"))
 
 
 def live_trends_combined(spark: SparkSession, root: str) -> DataFrame:
-    snaps = live.trends_once(spark, root, ("tag", "word"), counting_stop(spark, root), FEED_FILE)
+    snaps = live.trends_once(spark, feed_source(root), ("tag", "word"), counting_stop(spark, root))
     parts = [snaps[k].withColumn("kind", F.lit(k)) for k in ("tag", "word")]
     both = parts[0].unionByName(parts[1])
     return both.select("location", "kind", "rank", "term", "term_count")
 
 
 def windowed_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
-    return windowed.windowed_counts_once(spark, root, FEED_FILE)
+    return windowed.windowed_counts_once(spark, feed_source(root))
 
 
 def stream_dedup_posts(spark: SparkSession, root: str) -> DataFrame:
-    return dedup.dedup_once(spark, root, FEED_FILE)
+    return dedup.dedup_once(spark, feed_source(root))

@@ -97,9 +97,7 @@ def tracked_terms_top_content(spark: SparkSession, root: str, store_root: str |
     literal bound lets Spark cut each map task's output before the shuffle.
     """
     terms_df = read_table(spark, root, "tracked_terms")
-    terms = [r.asDict() for r in terms_df.limit(10_001).collect()]
-    if len(terms) > 10_000:
-        raise ValueError("too many tracked terms for one projection")
+    terms = [r.asDict() for r in terms_df.collect()]
     if not terms:
         return spark.createDataFrame([], "term_id int, location string, rank int, content string, content_count long")
     depth = max(t["max_posts"] for t in terms)
@@ -109,7 +107,9 @@ def tracked_terms_top_content(spark: SparkSession, root: str, store_root: str |
         if t["lang"] is not None:
             cond = cond & (F.col("lang") == t["lang"])
         matches.append(F.when(cond, F.lit(t["term_id"])))
-    posts = unique_posts(feed(spark, root), "ts", "lang", "text")
+    # The earliest start day of any term limits what the scan reads.
+    earliest = sel.since_start(min(t["since_day"] for t in terms))
+    posts = unique_posts(feed(spark, root).filter(F.col("ts") >= earliest), "ts", "lang", "text")
     hits = posts.select("post_id", "ts", "text",
                         F.explode(F.filter(F.array(*matches), lambda x: x.isNotNull())).alias("term_id"))
     limits = F.broadcast(terms_df.select("term_id", "max_posts", "location"))

@@ -15,8 +15,8 @@ CSV_SCHEMA = "word STRING, freq STRING"
 CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": "",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
 
-# One CSV field: quoted (doubled quotes inside) or a run without commas or quotes.
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# One CSV field: quoted (doubled quotes inside) or a run without commas that doesn't start with a quote.
+FIELD = r'(?:"(?:[^"]|"")*+"|(?!")[^,]*+)'
 TWO_FIELDS = "^" + FIELD + "," + FIELD + "$"
 INTEGER = r"^[+-]?[0-9]+$"
 
@@ -28,13 +28,14 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     numeric = F.coalesce(F.col("f.freq").rlike(INTEGER), F.lit(False))
     reason = (F.when(F.col("line") == "", F.lit("empty line"))
               .when(~two, F.lit("not two fields"))
-              .when(~numeric, F.lit("count is not an integer")))
+              .when(~numeric, F.lit("count is not an integer"))
+            .when(F.col("f.freq").try_cast("long").isNull(), F.lit("count is too large")))
     checked = parsed.withColumn("reason", reason)
     quarantine = checked.filter(F.col("reason").isNotNull()).select("line_id", "reason")
     valid = checked.filter(F.col("reason").isNull()).select(
         # An empty first field is the empty word (the CSV reader yields null for it).
         "line_id", F.coalesce(F.col("f.word"), F.lit("")).alias("word"),
-        F.col("f.freq").cast("long").alias("freq"))
+        F.col("f.freq").try_cast("long").alias("freq"))
     return valid, quarantine
 
 

@@ -34,7 +34,9 @@ def page_problem(body) -> F.Column:
     keys = F.json_object_keys(body)
     statuses_len = F.json_array_length(F.get_json_object(body, "$.statuses"))
     return (F.when(body.isNull(), F.lit("null body"))
-            .when(keys.isNull(), F.lit("not a JSON object"))
+            # The JSON functions ignore what follows an object; as a list, the body must have one element.
+            .when(keys.isNull() | ~F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))).eqNullSafe(1),
+                  F.lit("not a JSON object"))
             .when(~F.array_contains(keys, "statuses"), F.lit("no statuses field"))
             .when(statuses_len.isNull(), F.lit("statuses is not an array")))
 

@@ -16,6 +16,8 @@ disk, HDFS or object stores.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,7 +127,8 @@ class SnapshotStore:
     def read(self, keys: list[str] | None = None) -> DataFrame:
         """Current rows of every key (or of ``keys``); a missing snapshot reads as empty."""
         full = T.StructType(self.schema.fields + [T.StructField(self.key, T.StringType())])
-        latest = {k: vs[-1] for k, vs in self._latest().items() if keys is None or k in keys}
+        # Folder names escape some characters of a key, such as quotes.
+        latest = {k: vs[-1] for k, vs in self._latest().items() if keys is None or unquote(k) in keys}
         if not latest:
             return self.spark.createDataFrame([], full)
         paths = [f"{self.path}/v={v}/{self.key}={k}" for k, v in sorted(latest.items())]

@@ -18,18 +18,11 @@ from pyspark.sql import functions as F
 from postpulse.functions import text as tx
 from postpulse.operators.common import rank_top
 from postpulse.session import run_folder
-from pyspark.sql import types as T
-
-from postpulse.sources.store import SnapshotStore
+from postpulse.sources.store import TAG_SNAPSHOT, WORD_SNAPSHOT, SnapshotStore
 from postpulse.streaming import runner
 
-TERM_SNAPSHOT = T.StructType([
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("term", T.StringType()),
-    T.StructField("term_count", T.LongType()),
-])
-
-KIND_STORE = {"tag": "hashtags", "word": "words"}
+# Each kind is stored as the dashboard reads it: columns rank, <kind> and <kind>_count.
+KIND_STORE = {"tag": ("hashtags", TAG_SNAPSHOT), "word": ("words", WORD_SNAPSHOT)}
 
 
 def term_pairs(posts: DataFrame, kinds: tuple[str, ...], stop_words: list[str]) -> DataFrame:
@@ -55,7 +48,9 @@ def running_totals(stream: DataFrame, kinds: tuple[str, ...], stop_words: list[s
     """
     # A delivery without text adds no terms; de-duplicating among deliveries that
     # carry text counts each post's text exactly once even when a copy lacks it.
-    with_text = stream.filter(F.col("text").isNotNull()).select("post_id", "location", "text", "received_at")
+    # Sources of plain lines have no ids; each of their lines is a post of its own.
+    with_text = stream.filter(F.col("text").isNotNull()).select(
+        F.coalesce(F.col("post_id").cast("string"), F.expr("uuid()")).alias("post_id"), "location", "text", "received_at")
     if redelivery_horizon:
         posts = (with_text.withWatermark("received_at", redelivery_horizon)
                  .dropDuplicatesWithinWatermark(["post_id"]))
@@ -81,8 +76,12 @@ def merge_top(previous: DataFrame, changed_top: DataFrame, k: int) -> DataFrame:
         "location", "rank", "term", "term_count")
 
 
+def as_terms(snapshot: DataFrame, kind: str) -> DataFrame:
+    return snapshot.select("location", "rank", F.col(kind).alias("term"), F.col(f"{kind}_count").alias("term_count"))
+
+
 def publisher(spark: SparkSession, store_root: str, kinds: tuple[str, ...], k: int = 50):
-    stores = {kind: SnapshotStore(spark, store_root, KIND_STORE[kind], TERM_SNAPSHOT) for kind in kinds}
+    stores = {kind: SnapshotStore(spark, store_root, *KIND_STORE[kind]) for kind in kinds}
     order = [F.desc("term_count"), F.asc("term")]
 
     def publish(changed: DataFrame, batch_id: int) -> None:
@@ -94,8 +93,8 @@ def publisher(spark: SparkSession, store_root: str, kinds: tuple[str, ...], k: i
             if not locations:
                 continue
             mine = top.filter(F.col("kind") == kind)
-            merged = merge_top(store.read(locations), mine, k)
-            store.write(merged)
+            merged = merge_top(as_terms(store.read(locations), kind), mine, k)
+            store.write(merged.withColumnsRenamed({"term": kind, "term_count": f"{kind}_count"}))
         top.unpersist()
 
     return publish
@@ -114,8 +113,7 @@ def start_trends(spark: SparkSession, stream: DataFrame, store_root: str, checkp
 
 def read_trends(spark: SparkSession, store_root: str, kind: str) -> DataFrame:
     """location, rank, term, term_count from the published snapshot of one kind."""
-    return SnapshotStore(spark, store_root, KIND_STORE[kind], TERM_SNAPSHOT).read().select(
-        "location", "rank", "term", "term_count")
+    return as_terms(SnapshotStore(spark, store_root, *KIND_STORE[kind]).read(), kind)
 
 
 def trends_once(spark: SparkSession, source: str, kinds: tuple[str, ...], stop_words: list[str],

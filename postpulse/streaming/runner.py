@@ -48,8 +48,8 @@ def read_post_stream(spark: SparkSession, fmt: str, path: str | None = None, loc
     Parquet and JSON sources carry the feed schema.  Plain-text sources (files
     or a ``socket`` with ``host``/``port`` options) carry one post per line; they
     get ``location`` as a constant and the micro-batch time as ``ts`` and
-    ``received_at``, and no post id (``post_id`` is null), so they suit the
-    running-totals jobs only when each line is a distinct post.
+    ``received_at``, and no post id (``post_id`` is null): the running totals
+    count every line as a post of its own.
     """
     from postpulse.sources.tables import FEED_POSTS
 
