@@ -7,6 +7,7 @@ the tables in ROOT and prints rows or writes them as Parquet.
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,91 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.plans import catalog, dashboard, feed_counts, graphs, ingest, models, streams, topics, trends
 
 
-def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every job by name; each takes (spark, root) and returns a DataFrame."""
-    return {
-        "split_tokens": feed_counts.split_tokens,
-        "extract_hashtags": feed_counts.extract_hashtags,
-        "payload_text": feed_counts.payload_text,
-        "hashtag_counts": feed_counts.hashtag_counts,
-        "top_hashtags": feed_counts.top_hashtags,
-        "top_hashtags_by_location": feed_counts.top_hashtags_by_location,
-        "tokenize_posts": feed_counts.tokenize_posts,
-        "content_words": feed_counts.content_words,
-        "drop_stop_words": feed_counts.drop_stop_words,
-        "drop_url_tokens": feed_counts.drop_url_tokens,
-        "drop_punctuation": feed_counts.drop_punctuation,
-        "join_tokens": feed_counts.join_tokens,
-        "word_counts": feed_counts.word_counts,
-        "top_words_by_location": feed_counts.top_words_by_location,
-        "drop_noise_terms": feed_counts.drop_noise_terms,
-        "exclude_terms": feed_counts.exclude_terms,
-        "displayable_tags": dashboard.displayable_tags,
-        "displayable_words": dashboard.displayable_words,
-        "metric_trending": dashboard.metric_trending,
-        "metric_bubble": dashboard.metric_bubble,
-        "flag_labelled": dashboard.flag_labelled,
-        "metric_hot_words": dashboard.metric_hot_words,
-        "metric_top_content": dashboard.metric_top_content,
-        "metric_sentiment": dashboard.metric_sentiment,
-        "metric_category": dashboard.metric_category,
-        "sentiment_counts": dashboard.sentiment_counts,
-        "category_counts": dashboard.category_counts,
-        "label_share": dashboard.label_share,
-        "sentiment_by_location": dashboard.sentiment_by_location,
-        "hashtag_sentiment": dashboard.hashtag_sentiment,
-        "record_counts": dashboard.record_counts,
-        "to_series": dashboard.to_series,
-        "from_series": dashboard.from_series,
-        "to_documents": dashboard.to_documents,
-        "filter_language": topics.filter_language,
-        "filter_box": topics.filter_box,
-        "filter_terms": topics.filter_terms,
-        "filter_feed": topics.filter_feed,
-        "search_posts": topics.search_posts,
-        "recent_posts": topics.recent_posts,
-        "clean_text": topics.clean_text,
-        "simple_words": topics.simple_words,
-        "topic_word_counts": topics.topic_word_counts,
-        "topic_top_content": topics.topic_top_content,
-        "top_content_ascending": topics.top_content_ascending,
-        "tracked_terms_top_content": topics.tracked_terms_top_content,
-        "search_top_content": topics.search_top_content,
-        "duration_minutes": catalog.duration_minutes,
-        "video_cards": catalog.video_cards,
-        "search_videos": catalog.search_videos,
-        "video_search": catalog.video_search,
-        "video_lucky": catalog.video_lucky,
-        "latest_frequencies": catalog.latest_frequencies,
-        "word_cloud_weights": catalog.word_cloud_weights,
-        "emerging_hashtags": trends.emerging_hashtags,
-        "hashtag_cooccurrence": trends.hashtag_cooccurrence,
-        "late_arrival_report": trends.late_arrival_report,
-        "mention_counts": trends.mention_counts,
-        "history_append": trends.history_append,
-        "snapshot_replace": trends.snapshot_replace,
-        "dashboard_metric": dashboard.dashboard_metric,
-        "feed_ingest": ingest.feed_ingest,
-        "label_ingest": ingest.label_ingest,
-        "search_page_ingest": ingest.search_page_ingest,
-        "posts_upsert": ingest.posts_upsert,
-        "live_hashtag_trends": streams.live_hashtag_trends,
-        "live_word_trends": streams.live_word_trends,
-        "live_trends_combined": streams.live_trends_combined,
-        "windowed_hashtag_counts": streams.windowed_hashtag_counts,
-        "stream_dedup_posts": streams.stream_dedup_posts,
-        "approx_hashtag_reach": graphs.approx_hashtag_reach,
-        "approx_top_hashtags": graphs.approx_top_hashtags,
-        "approx_distinct_words": graphs.approx_distinct_words,
-        "hashtag_clusters": graphs.hashtag_clusters,
-        "mention_rank": graphs.mention_rank,
-        "sentiment_classifier": models.sentiment_classifier,
-        "category_classifier": models.category_classifier,
-        "post_topic_model": models.post_topic_model,
-    }
+def is_job(member: object) -> bool:
+    """A job is a function that needs nothing but (spark, root) and returns a DataFrame."""
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    first, rest = list(signature.parameters)[:2], list(signature.parameters.values())[2:]
+    return (first == ["spark", "root"] and signature.return_annotation == "DataFrame"
+            and all(p.default is not p.empty or p.kind is p.VAR_KEYWORD for p in rest))
 
 
-JOBS = all_jobs()
+JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: job for module in (catalog, dashboard, feed_counts, graphs, ingest, models, streams, topics, trends)
+    for name, job in inspect.getmembers(module, is_job) if job.__module__ == module.__name__}
 
 
 def main(argv: list[str] | None = None) -> None:

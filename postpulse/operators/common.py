@@ -5,12 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Global top-k above this many rows is numbered with a distributed prefix sum
-# rather than gathered by a single take-ordered step.
-LARGE_K = 100_000
-# Hash buckets a group is split over when its top-k is too large to cut per task.
-SPLIT_BUCKETS = 32
-
 
 def listed_values(df: DataFrame, column: str) -> list:
     """Distinct values of a column of a configuration table, such as a stop list."""
@@ -21,32 +15,13 @@ def rank_top(df: DataFrame, k: int, order: list[Column], by: tuple | list = (),
              rank_col: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows in ``order`` (per group when ``by`` is given) and number them 1..k.
 
-    Per group this is a ``row_number`` window filtered to ``<= k``; Spark plans it
-    with a partial ``WindowGroupLimit`` before the shuffle, so each map task
-    sends at most ``k`` rows per group and a hot group cannot flood one reducer.
-    Without groups it is ``orderBy(...).limit(k)`` (TakeOrderedAndProject),
-    numbered afterwards on at most ``k`` rows.
+    This is a ``row_number`` window filtered to ``<= k``; Spark cuts each map
+    task's rows to ``k`` per group before the shuffle, so a hot group cannot
+    flood one task. ``k`` is a depth that one task can sort; to number all
+    rows of a table, use ``running_offsets``.
     """
-    if by and k > LARGE_K:
-        # Too large for Spark's per-task cut: keep the first k of each
-        # (group, hash bucket) so a hot group is split over SPLIT_BUCKETS
-        # tasks, then rank the at most k * SPLIT_BUCKETS survivors per group.
-        bucket = F.pmod(F.xxhash64(*df.columns), F.lit(SPLIT_BUCKETS))
-        first = Window.partitionBy(*by, "_bucket").orderBy(*order)
-        cut = (df.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(first))
-               .filter(F.col("_r") <= k).drop("_bucket", "_r"))
-        w = Window.partitionBy(*by).orderBy(*order)
-        return cut.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
-    if by:
-        w = Window.partitionBy(*by).orderBy(*order)
-        return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
-    if k > LARGE_K:
-        # A take-ordered buffer is sized by k; number distributedly instead.
-        numbered = running_offsets(df, order, F.lit(1))
-        return (numbered.withColumn(rank_col, (F.col("_before") + 1).cast("int"))
-                .drop("_before").filter(F.col(rank_col) <= k))
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
 def running_offsets(df: DataFrame, order: list[Column], weight: Column) -> DataFrame:

@@ -79,3 +79,26 @@ def tag_sentiment(post_tags: DataFrame, current: DataFrame) -> DataFrame:
     # At most three rows per (location, tag), so the window partitions stay tiny.
     total = F.sum("posts").over(Window.partitionBy("location", "tag"))
     return counts.select("location", "tag", "sentiment", "posts", (F.col("posts") / total).alias("share"))
+
+
+def label_agreement(labels: DataFrame) -> DataFrame:
+    """kind, model_value, reviewer_value, posts, share: how reviewers label what the model labels.
+
+    Each labeller's latest valid value of a kind counts. Posts that only one of
+    them labelled are left out. All pairs of values have a row; ``share`` is
+    the part of the posts with that model value, null if there are none.
+    """
+    domains = {"sentiment": SENTIMENT_DOMAIN, "category": CATEGORY_DOMAIN}
+    latest = {f"{kind}_{labeller}": F.max_by(kind, F.when((F.col("labeller") == labeller) & F.col(kind).isin(domain),
+                                                          F.struct("labelled_at", "label_id")))
+              for kind, domain in domains.items() for labeller in ("model", "reviewer")}
+    posts = labels.groupBy("post_id").agg(*[c.alias(n) for n, c in latest.items()])
+    pairs = F.inline(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_model").alias("model_value"),
+                                        F.col(f"{kind}_reviewer").alias("reviewer_value")) for kind in domains]))
+    key = ["kind", "model_value", "reviewer_value"]
+    counted = posts.select(pairs).dropna().groupBy(*key).agg(F.count("*").alias("posts"))
+    grid = labels.sparkSession.createDataFrame(
+        [(kind, a, b) for kind, domain in domains.items() for a in domain for b in domain], ", ".join(f"{k} string" for k in key))
+    of_model_value = F.sum("posts").over(Window.partitionBy("kind", "model_value"))
+    return (grid.join(counted, key, "left").withColumn("posts", F.coalesce("posts", F.lit(0)).cast("long"))
+            .withColumn("share", F.try_divide("posts", of_model_value)))

@@ -59,27 +59,46 @@ def filter_terms(feed: DataFrame, terms: list[str] = ("#COVID19",)) -> DataFrame
 def filter_feed(feed: DataFrame, places: DataFrame) -> DataFrame:
     """post_id, location, in_box, has_term: posts passing their own location's subscription.
 
-    The subscription table has one row per feed (Spark broadcasts it while it is small); the term
-    test is a regular expression built per row from the ``track`` list.
+    The subscription table has one row per feed (Spark broadcasts it while it is
+    small). Terms are tested where the rows are read, each by a literal pattern
+    and once per row. Only rows that may still pass are merged into posts, and
+    their text stays behind.
     """
     subs = places.select("location", "west", "south", "east", "north", "langs", "track")
-    posts = unique_posts(feed, "location", "lang", "lon", "lat", "text")
-    joined = posts.join(subs, "location")
-    box = in_box(F.col("west"), F.col("south"), F.col("east"), F.col("north"))
-    # Every tracked term is matched once per row with a literal (compiled once)
-    # pattern; each post then looks up the terms of its own subscription.
     terms = sorted(listed_values(places.select(F.explode("track").alias("t")), "t"))
-    if terms:
-        hits = F.create_map(*[x for t in terms for x in (F.lit(t), F.coalesce(tx.matches_term("text", t), F.lit(False)))])
-        term_hit = F.exists("track", lambda t: F.coalesce(F.element_at(hits, t), F.lit(False)))
-    else:
-        term_hit = F.lit(False)
-    flagged = joined.select(
-        "post_id", "location",
-        F.coalesce(F.array_contains("langs", F.col("lang")), F.lit(False)).alias("lang_ok"),
-        box.alias("in_box"), F.coalesce(term_hit, F.lit(False)).alias("has_term"))
-    passed = flagged.filter(F.col("lang_ok") & (F.col("in_box") | F.col("has_term")))
-    return passed.select("post_id", "location", "in_box", "has_term")
+    carried = F.array_compact(F.array(*[F.when(tx.matches_term("text", t), F.lit(t)) for t in terms]).cast("array<string>"))
+    box = in_box(F.col("west"), F.col("south"), F.col("east"), F.col("north"))
+    lang_ok = F.array_contains("langs", F.col("lang"))
+    rows = (feed.select("post_id", "location", "lang", "lon", "lat", F.when(F.col("text").isNotNull(), carried).alias("terms"))
+            .join(subs, "location").withColumn("has_term", F.arrays_overlap("terms", "track")))
+    # Another delivery may hold what this one lacks, so a row goes only if it fails for certain.
+    may_pass = unknown_passes(lang_ok) & (unknown_passes(F.col("has_term")) | box | F.col("lon").isNull() | F.col("lat").isNull())
+    posts = unique_posts(rows.filter(may_pass), "location", "lang", "lon", "lat", "has_term").join(subs, "location")
+    flagged = posts.select("post_id", "location", lang_ok.alias("lang_ok"), box.alias("in_box"),
+                           F.coalesce("has_term", F.lit(False)).alias("has_term"))
+    return flagged.filter(F.col("lang_ok") & (F.col("in_box") | F.col("has_term"))).select("post_id", "location", "in_box", "has_term")
+
+
+def tracked_posts(feed: DataFrame, terms: DataFrame, *columns: str) -> DataFrame:
+    """Columns of ``terms``, post_id, ts and ``columns``, for every post that belongs to a tracked term.
+
+    A post belongs to a term if its text carries it, its language is the term's
+    (a term without one takes all) and it is not older than the term's first
+    day. Every row is tested against all terms where it is read, so that only
+    matches are merged into posts. The list of terms is a small configuration
+    table.
+    """
+    listed = terms.select("term_id", "term", "since_day").collect()
+    if not listed:
+        return terms.join(feed.select("post_id", "ts", *columns), F.lit(False))
+    hits = F.array_compact(F.array(*[F.when(tx.matches_term("text", t.term), F.lit(t.term_id)) for t in listed]))
+    rows = (feed.filter(F.col("ts") >= since_start(min(t.since_day for t in listed)))
+            .withColumn("term_ids", F.when(F.col("text").isNotNull(), hits))
+            .filter(F.col("term_ids").isNull() | (F.size("term_ids") > 0)))
+    posts = unique_posts(rows, "ts", F.col("lang").alias("post_lang"), "term_ids", *columns)
+    return (posts.withColumn("term_id", F.explode("term_ids")).drop("term_ids").join(terms, "term_id")
+            .filter((F.col("lang").isNull() | (F.col("lang") == F.col("post_lang"))) & (F.col("ts") >= since_start(F.col("since_day"))))
+            .drop("post_lang"))
 
 
 def since_start(day) -> Column:

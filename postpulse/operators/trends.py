@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from postpulse.functions import time as tm
 from postpulse.functions import text as tx
 from postpulse.operators.common import rank_top
+from postpulse.operators.labels import SENTIMENT_DOMAIN
 from postpulse.operators.posts import unique_posts
+from postpulse.operators.selection import tracked_posts
 
 LATE_AFTER_SECONDS = 600
 
@@ -112,3 +114,22 @@ def mention_counts(feed: DataFrame, k: int = 10) -> DataFrame:
         F.sum("n").cast("long").alias("mentions"), F.count("*").alias("posts"))
     ranked = rank_top(counts, k, [F.desc("mentions"), F.asc("handle")], by=("location", "day"))
     return ranked.select("location", "day", F.col("rank").cast("int"), "handle", "mentions", "posts")
+
+
+def tracked_term_report(feed: DataFrame, terms: DataFrame, current_labels: DataFrame) -> DataFrame:
+    """term_id, day, term, posts, authors and posts per sentiment, for every tracked term and UTC day.
+
+    Days run from the term's first day to the last with any post, with zeros
+    where nothing matched. Posts are counted per author first, so that a day
+    with very many posts is spread over its authors.
+    """
+    moods = current_labels.select("post_id", "sentiment")
+    posts = tracked_posts(feed, terms.select("term_id", "term", "lang", "since_day"), "user_id").join(moods, "post_id", "left")
+    sums = {"posts": F.count("*"), **{mood: F.count(F.when(F.col("sentiment") == mood, 1)) for mood in SENTIMENT_DOMAIN}}
+    per_author = (posts.groupBy("term_id", tm.utc_day("ts").alias("day"), "user_id")
+                  .agg(*[c.alias(n) for n, c in sums.items()]))
+    counted = per_author.groupBy("term_id", "day").agg(F.count("user_id").alias("authors"), *[F.sum(n).alias(n) for n in sums])
+    last_day = feed.select(F.max(tm.utc_day("ts"))).scalar()
+    days = terms.filter(F.col("since_day") <= last_day).select("term_id", "term", F.explode(F.sequence("since_day", last_day)).alias("day"))
+    return days.join(counted, ["term_id", "day"], "left").select(
+        "term_id", "day", "term", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("posts", "authors", *SENTIMENT_DOMAIN)])

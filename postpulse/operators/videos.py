@@ -2,7 +2,7 @@
 
 Search is an inverted-index join: titles and distinct phrase word sets are
 both exploded to words, joined on the word, and the matches counted per
-(word set, video) with partial aggregation.  Each query's nine best are then cut
+(word set, title words) with partial aggregation.  Each query's nine best are then cut
 with a row_number window that Spark limits per map task before the shuffle.
 No query is compared with videos that share none of its words.
 """
@@ -40,19 +40,23 @@ def duration_table(catalog: DataFrame) -> DataFrame:
 def search_hits(queries: DataFrame, catalog: DataFrame, k: int = 9) -> DataFrame:
     """query_id, rank, video_id, score for the ``k`` best-scoring titles of each phrase.
 
-    Requests with the same set of words get the same hits, so each distinct
-    word set is scored once and its hits are joined back to every request that
-    uses it; popular searches do not multiply the (phrase, video) pairs.
+    Requests with the same words get the same hits, so each distinct set of
+    phrase words is scored once. Titles that hold the same phrase words score
+    alike for every phrase. So they are scored as one, and of each such group
+    only the ``k`` smallest ids can be among the hits.
     """
-    titles = (catalog_videos(catalog).filter(F.col("snippet.title").isNotNull())
-              .select("video_id", F.explode(vf.words(F.col("snippet.title"))).alias("word")))
     requests = (queries.select("query_id", F.array_sort(vf.words(F.col("phrase"))).alias("word_set"))
                 .filter(F.size("word_set") > 0))
-    word_sets = requests.select("word_set").distinct()
-    phrases = word_sets.select("word_set", F.explode("word_set").alias("word"))
-    scores = (phrases.join(titles, "word")
-              .groupBy("word_set", "video_id").agg(F.count("*").cast("int").alias("score")))
-    ranked = rank_top(scores, k, [F.desc("score"), F.asc("video_id")], by=("word_set",))
+    phrases = requests.select("word_set").distinct().select("word_set", F.explode("word_set").alias("word"))
+    titles = (catalog_videos(catalog).filter(F.col("snippet.title").isNotNull())
+              .select("video_id", F.explode(vf.words(F.col("snippet.title"))).alias("word"))
+              .join(phrases.select("word").distinct(), "word", "left_semi")
+              .groupBy("video_id").agg(F.array_sort(F.collect_set("word")).alias("title_words")))
+    firsts = rank_top(titles, k, [F.asc("video_id")], by=("title_words",)).drop("rank")
+    title_words = titles.select("title_words").distinct().select("title_words", F.explode("title_words").alias("word"))
+    scores = (phrases.join(title_words, "word")
+              .groupBy("word_set", "title_words").agg(F.count("*").cast("int").alias("score")))
+    ranked = rank_top(scores.join(firsts, "title_words").drop("title_words"), k, [F.desc("score"), F.asc("video_id")], by=("word_set",))
     hits = requests.join(ranked, "word_set")
     return hits.select("query_id", F.col("rank").cast("int"), "video_id", "score")
 

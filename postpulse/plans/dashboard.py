@@ -182,3 +182,23 @@ def hashtag_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """How the current sentiment labels of each hashtag's posts split, per location."""
     post_tags = ht.post_hashtags(feed(spark, root), "location")
     return lb.tag_sentiment(post_tags, current_labels(spark, root))
+
+
+def label_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How far the model's labels agree with the reviewers', for every pair of values."""
+    return lb.label_agreement(read_table(spark, root, "post_labels"))
+
+
+def stored_charts(spark: SparkSession, root: str, store_root: str) -> DataFrame:
+    """location, metric, graph_title, names, values: the live charts of every place, from stored snapshots alone."""
+    from postpulse.sources.store import TAG_SNAPSHOT, WORD_SNAPSHOT, SnapshotStore
+
+    stop, places = serving_stop(spark, root), read_table(spark, root, "feed_places").select("location")
+    tags = db.displayable_tags(SnapshotStore(spark, store_root, "hashtags", TAG_SNAPSHOT).read(), stop)
+    words = db.displayable_words(SnapshotStore(spark, store_root, "words", WORD_SNAPSHOT).read(), stop)
+    charts = [db.to_series(db.chart_rows(shown, term, title), places, title).select(
+                  "location", F.lit(metric).alias("metric"), "graph_title",
+                  F.col("x_axis_labels").alias("names"), F.col("y_axis_values").alias("values"))
+              for metric, title, shown, term in (("Trending", db.TRENDING_TITLE, tags, "tag"), ("Bubble", db.BUBBLE_TITLE, tags, "tag"),
+                                                 ("HotWords", db.HOT_WORDS_TITLE, words, "word"))]
+    return charts[0].unionByName(charts[1]).unionByName(charts[2])

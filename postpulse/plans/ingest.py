@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from postpulse.functions import text as tx
 from postpulse.functions import time as tm
 from postpulse.operators import labels as lb
-from postpulse.operators.posts import first_deliveries
+from postpulse.operators.posts import first_deliveries, unique_posts
 from postpulse.plans.inputs import feed
 from postpulse.session import run_folder
 from postpulse.sources import search_pages as sp
@@ -137,3 +137,24 @@ def posts_upsert(spark: SparkSession, root: str, out: str | None = None, batch_d
         arrived = rows.filter((F.col("received_at") >= first) & (F.col("received_at") < end) & (F.col("file") == file))
         merge_batch(store, arrived, f"{number}-{file}")
     return store.read().select(*UPSERT_COLUMNS)
+
+
+def search_page_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per post found by stored searches, reconciled over all pages that returned it."""
+    return sp.found_posts(read_table(spark, root, "search_pages"))
+
+
+def unified_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One table of all posts from the feed and from stored searches; the feed's values go first."""
+    out = out or run_folder(spark, "unified_posts")
+    fed = unique_posts(feed(spark, root), "user_id", "user_handle", "ts", "location", "lang", "lon", "lat", "text",
+                       F.lit(True).alias("in_feed")).alias("f")
+    found = search_page_dedup(spark, root).withColumn("in_search", F.lit(True)).alias("s")
+    either = {"user_id": "user_id", "user_handle": "screen_name", "ts": "created_at", "lang": "lang", "text": "text"}
+    columns = {c: F.coalesce(f"f.{c}", f"s.{either[c]}") if c in either else F.col(f"f.{c}")
+               for c in ("user_id", "user_handle", "ts", "location", "lang", "lon", "lat", "text")}
+    both = fed.join(found, "post_id", "full").select(
+        "post_id", *[c.alias(n) for n, c in columns.items()],
+        *[F.coalesce(n, F.lit(False)).alias(n) for n in ("in_feed", "in_search")])
+    both.write.mode("overwrite").parquet(f"{out}/posts")
+    return spark.read.schema(both.schema).parquet(f"{out}/posts")

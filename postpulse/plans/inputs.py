@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators.common import listed_values
-from postpulse.sources.tables import read_table, spread
+from postpulse.sources.tables import read_table
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
-    """The feed table, spread over the available cores when its files are few and large."""
-    return spread(read_table(spark, root, "feed_posts"))
+    """The feed table.
+
+    A table of a few large row groups is read by as many tasks. The session
+    setting ``spark.postpulse.feedPartitions`` deals its rows to more of them.
+    """
+    rows = read_table(spark, root, "feed_posts")
+    partitions = spark.conf.get("spark.postpulse.feedPartitions", None)
+    return rows.repartition(int(partitions)) if partitions else rows
 
 
 def stop_list(spark: SparkSession, root: str, list_name: str) -> list[str]:

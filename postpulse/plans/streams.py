@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.plans.dashboard import stored_charts
 from postpulse.plans.inputs import counting_stop
-from postpulse.streaming import dedup, live, windowed
+from postpulse.session import run_folder
+from postpulse.streaming import batch_preview, dedup, live, runner, windowed
 
 
 def feed_source(root: str) -> str:
@@ -30,9 +32,7 @@ def live_word_trends(spark: SparkSession, root: str) -> DataFrame:
 
 def live_trends_combined(spark: SparkSession, root: str) -> DataFrame:
     snaps = live.trends_once(spark, feed_source(root), ("tag", "word"), counting_stop(spark, root))
-    parts = [snaps[k].withColumn("kind", F.lit(k)) for k in ("tag", "word")]
-    both = parts[0].unionByName(parts[1])
-    return both.select("location", "kind", "rank", "term", "term_count")
+    return live.all_trends(snaps)
 
 
 def windowed_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -41,3 +41,19 @@ def windowed_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_dedup_posts(spark: SparkSession, root: str) -> DataFrame:
     return dedup.dedup_once(spark, feed_source(root))
+
+
+def live_dashboard(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Run the live trends over the feed and draw every place's charts from what they published.
+
+    With the same ``work`` folder, a later run goes on where the last one stopped.
+    """
+    work = work or run_folder(spark, "live_dashboard")
+    stream = runner.open_feed(spark, feed_source(root))
+    live.start_trends(spark, stream, f"{work}/snapshots", f"{work}/checkpoint", stop_words=counting_stop(spark, root), once=True)
+    return stored_charts(spark, root, f"{work}/snapshots")
+
+
+def feed_batch_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten hashtags of every minute of the feed, also printed while the stream runs."""
+    return batch_preview.previews_once(spark, feed_source(root))

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postpulse.functions import text as tx
 from postpulse.operators import selection as sel
 from postpulse.operators import topics as tp
-from postpulse.operators.posts import unique_posts
 from postpulse.plans.inputs import counting_stop, feed
 from postpulse.session import run_folder
 from postpulse.sources.store import CONTENT_SNAPSHOT, SnapshotStore
@@ -89,34 +87,18 @@ def top_content_ascending(spark: SparkSession, root: str) -> DataFrame:
 
 def tracked_terms_top_content(spark: SparkSession, root: str, store_root: str | None = None,
                               k: int = 30) -> DataFrame:
-    """term_id, location, rank, content, content_count for every tracked term in one pass.
+    """term_id, location, rank, content, content_count for every tracked term in one pass over the feed.
 
-    Each post is tested against every tracked term inside one projection (the
-    term table is a fixed configuration list), giving (term_id, post) matches;
-    the newest ``max_posts`` per term are kept with a row_number window whose
-    literal bound lets Spark cut each map task's output before the shuffle.
+    The newest ``max_posts`` posts of each term count. The largest such depth
+    bounds what a map task sends on for a term.
     """
-    terms_df = read_table(spark, root, "tracked_terms")
-    terms = [r.asDict() for r in terms_df.collect()]
-    if not terms:
-        return spark.createDataFrame([], "term_id int, location string, rank int, content string, content_count long")
-    depth = max(t["max_posts"] for t in terms)
-    matches = []
-    for t in terms:
-        cond = tx.matches_term("text", t["term"]) & (F.col("ts") >= sel.since_start(t["since_day"]))
-        if t["lang"] is not None:
-            cond = cond & (F.col("lang") == t["lang"])
-        matches.append(F.when(cond, F.lit(t["term_id"])))
-    # The earliest start day of any term limits what the scan reads.
-    earliest = sel.since_start(min(t["since_day"] for t in terms))
-    posts = unique_posts(feed(spark, root).filter(F.col("ts") >= earliest), "ts", "lang", "text")
-    hits = posts.select("post_id", "ts", "text",
-                        F.explode(F.filter(F.array(*matches), lambda x: x.isNotNull())).alias("term_id"))
-    limits = F.broadcast(terms_df.select("term_id", "max_posts", "location"))
     from postpulse.operators.common import rank_top
 
-    ranked = (rank_top(hits, depth, [F.desc("ts"), F.desc("post_id")], by=("term_id",))
-              .join(limits, "term_id").filter(F.col("rank") <= F.col("max_posts")))
+    terms = read_table(spark, root, "tracked_terms").withColumnRenamed("location", "place")
+    depth = terms.agg(F.max("max_posts")).first()[0] or 0
+    hits = sel.tracked_posts(feed(spark, root), terms, "text")
+    ranked = (rank_top(hits, depth, sel.newest_first(), by=("term_id",))
+              .filter(F.col("rank") <= F.col("max_posts")).withColumnRenamed("place", "location"))
     numbered = tp.numbered_words(ranked, counting_stop(spark, root), by=("term_id", "location"))
     top = tp.top_content(tp.word_tally(numbered, by=("term_id", "location")), k, by=("term_id", "location"))
     # One write replaces every term's snapshot: the store is keyed by term, and

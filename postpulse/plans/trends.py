@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from postpulse.functions import time as tm
 from postpulse.operators import hashtags as ht
 from postpulse.operators import trends as tr
+from postpulse.operators.labels import latest_rows
 from postpulse.plans.inputs import feed
 from postpulse.session import run_folder
 from postpulse.sources.store import TAG_SNAPSHOT, HistoryTable, SnapshotStore
+from postpulse.sources.tables import read_table
 
 
 def emerging_hashtags(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +57,9 @@ def snapshot_replace(spark: SparkSession, root: str, store_root: str | None = No
 def mention_counts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The most mentioned handles per location and UTC day."""
     return tr.mention_counts(feed(spark, root), k)
+
+
+def tracked_term_report(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, authors and moods per tracked term and UTC day."""
+    labels = latest_rows(read_table(spark, root, "post_labels"))
+    return tr.tracked_term_report(feed(spark, root), read_table(spark, root, "tracked_terms"), labels)

@@ -41,17 +41,34 @@ def page_problem(body) -> F.Column:
             .when(statuses_len.isNull(), F.lit("statuses is not an array")))
 
 
-def parse_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(statuses, quarantine) for a frame of search pages."""
+def parse_pages(pages: DataFrame, *kept: str) -> tuple[DataFrame, DataFrame]:
+    """(statuses, quarantine) for a frame of search pages; statuses carry the ``kept`` page columns."""
     checked = pages.withColumn("problem", page_problem(F.col("body")))
     quarantine = checked.filter(F.col("problem").isNotNull()).select("page_id", F.col("problem").alias("reason"))
     valid = checked.filter(F.col("problem").isNull())
-    parsed = valid.select("page_id", "query_term", F.from_json("body", RESPONSE).alias("r"))
-    rows = parsed.select("page_id", "query_term", F.posexplode("r.statuses").alias("i", "s"))
+    parsed = valid.select("page_id", "query_term", *kept, F.from_json("body", RESPONSE).alias("r"))
+    rows = parsed.select("page_id", "query_term", *kept, F.posexplode("r.statuses").alias("i", "s"))
     statuses = rows.select(
         "page_id", (F.col("i") + 1).cast("int").alias("status_pos"), "query_term",
         F.col("s.id").alias("post_id"),
         F.try_to_timestamp(F.substring(F.col("s.created_at"), 5, 64), F.lit(CREATED_AT_FORMAT)).alias("created_at"),
         F.col("s.text").alias("text"), F.col("s.lang").alias("lang"),
-        F.col("s.user.id").alias("user_id"), F.col("s.user.screen_name").alias("screen_name"))
+        F.col("s.user.id").alias("user_id"), F.col("s.user.screen_name").alias("screen_name"), *kept)
     return statuses, quarantine
+
+
+def found_posts(pages: DataFrame) -> DataFrame:
+    """One row per post that any page returned, with the first and last page that did.
+
+    Pages are in the order of fetched_at and page_id. Every other column takes
+    its first value that is not null in that order, since one page may lack
+    what another has. Statuses without an id are left out.
+    """
+    statuses, _ = parse_pages(pages, "fetched_at")
+    order = F.struct("fetched_at", "page_id", "status_pos")
+    firsts = [F.min_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in ("created_at", "text", "lang", "user_id", "screen_name")]
+    return (statuses.filter(F.col("post_id").isNotNull()).groupBy("post_id")
+            .agg(*firsts, F.min(order).alias("first"), F.max(order).alias("last"))
+            .select("post_id", "created_at", "text", "lang", "user_id", "screen_name",
+                    F.col("first.page_id").alias("first_page_id"), F.col("first.fetched_at").alias("first_fetched_at"),
+                    F.col("last.page_id").alias("last_page_id"), F.col("last.fetched_at").alias("last_fetched_at")))

@@ -132,18 +132,3 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
     return reader.parquet(path)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it arrives in fewer partitions.
-
-    A large input normally arrives in many file splits and is left alone (no
-    extra shuffle).  A few big files written as single row groups arrive in one
-    or two splits; then the per-row text work after the scan would run in one
-    task, so the rows are spread first.  Filters and column pruning still reach
-    the scan below the repartition.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

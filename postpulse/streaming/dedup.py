@@ -1,8 +1,8 @@
 """A post table that holds each post once, fed from the live stream.
 
 Each micro-batch appends the posts it delivers for the first time, with their
-earliest ``received_at``; rows are written under the batch id, so replaying a
-batch after a failure overwrites its own rows instead of adding copies.
+earliest ``received_at``. The table itself tells which posts are known, so the
+stream keeps no state and a restart or replay writes no post twice.
 """
 
 from __future__ import annotations
@@ -11,39 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.session import run_folder
+from postpulse.sources.tables import FEED_POSTS
 from postpulse.streaming import runner
-from postpulse.streaming.first_delivery import first_deliveries
+from postpulse.streaming.first_delivery import append, create_store, new_posts
 
 POST_COLUMNS = ["post_id", "user_id", "user_handle", "ts", "received_at", "location", "lang", "lon", "lat", "text"]
-CARRIED = ["user_id", "user_handle", "ts", "location", "lang", "lon", "lat", "text"]
+CARRIED = ["user_id", "user_handle", "location", "lang", "lon", "lat", "text"]
 
 
 def writer_for(out: str):
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        fresh = updates.filter("is_new").withColumnRenamed("first_received_at", "received_at")
-        (fresh.select(*POST_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(out))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        append(new_posts(batch, batch_id, out, {c: F.col(c) for c in CARRIED}), out)
 
     return write_batch
 
 
 def start_dedup(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, once: bool = False,
                 trigger: str = runner.DEFAULT_TRIGGER):
-    runner.use_rocksdb(spark)
-    updates = first_deliveries(stream, {c: F.col(c) for c in CARRIED})
-    writer = updates.writeStream.outputMode("update").foreachBatch(writer_for(out))
-    return runner.run(writer, checkpoint, once, trigger)
+    create_store(spark, out, FEED_POSTS)
+    return runner.run(stream.writeStream.foreachBatch(writer_for(out)), checkpoint, once, trigger)
 
 
 def read_posts(spark: SparkSession, out: str) -> DataFrame:
-    from pyspark.sql import types as T
-
-    from postpulse.sources.tables import FEED_POSTS
-
-    # A new schema: StructType.add would modify the shared feed schema in place.
-    schema = T.StructType(FEED_POSTS.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(out).select(*POST_COLUMNS)
+    return spark.read.schema(FEED_POSTS).parquet(out).select(*POST_COLUMNS)
 
 
 def dedup_once(spark: SparkSession, source: str, file_name: str | None = None, work: str | None = None) -> DataFrame:

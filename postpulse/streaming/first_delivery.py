@@ -1,29 +1,46 @@
-"""Exact first delivery of each post in a stream, for jobs that must act once per post.
-
-A streaming aggregation keyed by post_id keeps, per post, its earliest
-``received_at`` and the timestamps of the first and latest micro-batch that
-carried it (plus whatever post columns the job needs).  In update mode a post
-is emitted in every batch that brings a copy; it is new exactly when its first
-and latest batch coincide.  Within a batch the earliest copy is chosen by the
-aggregate itself, not by arrival order inside the batch.  Batch timestamps are
-restored from the offset log on replay, so replays emit the same new posts.
+"""First deliveries of posts in a stream, for jobs that must act once per post.
+
+The posts already handled are looked up in the job's own output, not in
+streaming state: output is stored by UTC day of ``ts``, and a batch reads only
+the days it brings posts for. No record of old posts has to be kept in memory
+or carried from checkpoint to checkpoint, and however late a copy comes, it is
+recognised. Rows are stored under their batch id, so a replayed batch ignores
+and then overwrites what its first attempt wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from postpulse.functions import time as tm
+
+KEYS = T.StructType([T.StructField("day", T.StringType()), T.StructField("batch_id", T.LongType())])
+
+
+def create_store(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Make sure that ``path`` can be read before the first batch has written to it."""
+    append(spark.createDataFrame([], T.StructType(schema.fields + KEYS.fields)), path, "append")
+
+
+def append(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write rows under their ``day`` and ``batch_id``, replacing only those of the same day and batch."""
+    # Few files per day, though a hot day is still written by several tasks.
+    rows.hint("rebalance", "day").write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path)
 
-from postpulse.streaming import runner
 
+def new_posts(batch: DataFrame, batch_id: int, handled: str, carry: dict[str, Column]) -> DataFrame:
+    """post_id, received_at, ts, ``carry``, day, batch_id: posts of a batch that no earlier batch stored in ``handled``.
 
-def first_deliveries(stream: DataFrame, carry: dict[str, Column]) -> DataFrame:
-    """post_id, first_received_at, is_new and the ``carry`` columns, per micro-batch update."""
-    marked = stream.select("post_id", "received_at", runner.batch_time().alias("_bt"),
-                           *[c.alias(n) for n, c in carry.items()])
-    per_post = marked.groupBy("post_id").agg(
-        F.min("received_at").alias("first_received_at"),
-        F.min("_bt").alias("_first_batch"), F.max("_bt").alias("_last_batch"),
-        *[F.any_value(n, True).alias(n) for n in carry])
-    return per_post.select("post_id", "first_received_at",
-                           (F.col("_first_batch") == F.col("_last_batch")).alias("is_new"), *carry)
+    Copies within the batch are merged column by column, with the earliest ``received_at``.
+    """
+    posts = (batch.select("post_id", "received_at", "ts", *[c.alias(n) for n, c in carry.items()])
+             .groupBy("post_id").agg(F.min("received_at").alias("received_at"),
+                                     *[F.any_value(n, True).alias(n) for n in ["ts", *carry]])
+             .withColumns({"day": F.date_format(tm.utc_day("ts"), "yyyy-MM-dd"), "batch_id": F.lit(batch_id).cast("long")}))
+    days = [r[0] for r in batch.select(F.date_format(tm.utc_day("ts"), "yyyy-MM-dd")).distinct().collect()]
+    schema = T.StructType([T.StructField("post_id", T.LongType()), *KEYS.fields])
+    earlier = (batch.sparkSession.read.schema(schema).parquet(handled)
+               .filter(F.col("day").isin(days) & (F.col("batch_id") != batch_id)).select("post_id"))
+    return posts.join(earlier, "post_id", "left_anti")

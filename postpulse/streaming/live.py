@@ -1,6 +1,7 @@
 """Running all-time hashtag and content-word totals per location, published as top-50 snapshots.
 
-One streaming read de-duplicates posts by post_id (key-only state), explodes
+One streaming read de-duplicates posts by post_id (key-only state that expires
+once no redelivery can come any more), explodes
 each post into (kind, term) pairs and keeps exact running totals per
 (location, kind, term) in the state store.  The query runs in update mode, so
 each micro-batch hands ``foreachBatch`` only the totals that changed.  Totals
@@ -24,6 +25,9 @@ from postpulse.streaming import runner
 # Each kind is stored as the dashboard reads it: columns rank, <kind> and <kind>_count.
 KIND_STORE = {"tag": ("hashtags", TAG_SNAPSHOT), "word": ("words", WORD_SNAPSHOT)}
 
+# Copies of a post arrive within two hours of each other; the rest is for interrupted streams.
+REDELIVERY_HORIZON = "6 hours"
+
 
 def term_pairs(posts: DataFrame, kinds: tuple[str, ...], stop_words: list[str]) -> DataFrame:
     """location, kind, term: one row per hashtag and/or content-word occurrence."""
@@ -38,24 +42,21 @@ def term_pairs(posts: DataFrame, kinds: tuple[str, ...], stop_words: list[str])
 
 
 def running_totals(stream: DataFrame, kinds: tuple[str, ...], stop_words: list[str],
-                   redelivery_horizon: str | None = None) -> DataFrame:
+                   redelivery_horizon: str = REDELIVERY_HORIZON) -> DataFrame:
     """location, kind, term, term_count: exact all-time totals, each post counted once.
 
-    By default every post id seen is remembered for the life of the stream.
-    With ``redelivery_horizon`` (e.g. ``"6 hours"``) an id is forgotten once
-    arrivals have moved that far past its first delivery, which bounds the
-    state; totals stay exact as long as redeliveries come within the horizon.
+    A post id is forgotten once the stream has run for ``redelivery_horizon``
+    since it first read the post, which bounds the state. The clock is that of
+    the stream's batches, not ``received_at``: files may hold deliveries in any
+    order, and none is ever dropped as late.
     """
     # A delivery without text adds no terms; de-duplicating among deliveries that
     # carry text counts each post's text exactly once even when a copy lacks it.
     # Sources of plain lines have no ids; each of their lines is a post of its own.
     with_text = stream.filter(F.col("text").isNotNull()).select(
-        F.coalesce(F.col("post_id").cast("string"), F.expr("uuid()")).alias("post_id"), "location", "text", "received_at")
-    if redelivery_horizon:
-        posts = (with_text.withWatermark("received_at", redelivery_horizon)
-                 .dropDuplicatesWithinWatermark(["post_id"]))
-    else:
-        posts = with_text.dropDuplicates(["post_id"])
+        F.coalesce(F.col("post_id").cast("string"), F.expr("uuid()")).alias("post_id"), "location", "text",
+        runner.batch_time().alias("read_at"))
+    posts = with_text.withWatermark("read_at", redelivery_horizon).dropDuplicatesWithinWatermark(["post_id"])
     pairs = term_pairs(posts, kinds, stop_words)
     return pairs.groupBy("location", "kind", "term").agg(F.count("*").alias("term_count"))
 
@@ -103,7 +104,7 @@ def publisher(spark: SparkSession, store_root: str, kinds: tuple[str, ...], k: i
 def start_trends(spark: SparkSession, stream: DataFrame, store_root: str, checkpoint: str,
                  kinds: tuple[str, ...] = ("tag", "word"), stop_words: list[str] | None = None,
                  once: bool = False, trigger: str = runner.DEFAULT_TRIGGER, k: int = 50,
-                 redelivery_horizon: str | None = None):
+                 redelivery_horizon: str = REDELIVERY_HORIZON):
     """Start (or resume from ``checkpoint``) the running-totals stream publishing to ``store_root``."""
     runner.use_rocksdb(spark)
     totals = running_totals(stream, kinds, stop_words or [], redelivery_horizon)
@@ -123,3 +124,17 @@ def trends_once(spark: SparkSession, source: str, kinds: tuple[str, ...], stop_w
     stream = runner.open_feed(spark, source, file_name)
     start_trends(spark, stream, f"{work}/snapshots", f"{work}/checkpoint", kinds, stop_words, once=True)
     return {kind: read_trends(spark, f"{work}/snapshots", kind) for kind in kinds}
+
+
+def line_trends_once(spark: SparkSession, folder: str, stop_words: list[str], work: str | None = None) -> DataFrame:
+    """location, kind, rank, term, term_count over text files of posts in ``folder``/location=<name>, read as a stream."""
+    work = work or run_folder(spark, "line_trends")
+    stream = runner.read_post_stream(spark, "text", folder, location=None)
+    start_trends(spark, stream, f"{work}/snapshots", f"{work}/checkpoint", stop_words=stop_words, once=True)
+    return all_trends({kind: read_trends(spark, f"{work}/snapshots", kind) for kind in KIND_STORE})
+
+
+def all_trends(snapshots: dict[str, DataFrame]) -> DataFrame:
+    """location, kind, rank, term, term_count: the snapshots of both kinds in one table."""
+    tags, words = (snapshots[kind].withColumn("kind", F.lit(kind)) for kind in ("tag", "word"))
+    return tags.unionByName(words).select("location", "kind", "rank", "term", "term_count")

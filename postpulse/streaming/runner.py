@@ -41,13 +41,14 @@ def run(writer, checkpoint: str, once: bool, trigger: str = DEFAULT_TRIGGER, nam
     return writer.trigger(processingTime=trigger).start()
 
 
-def read_post_stream(spark: SparkSession, fmt: str, path: str | None = None, location: str = "Newyork",
+def read_post_stream(spark: SparkSession, fmt: str, path: str | None = None, location: str | None = "Newyork",
                      **options) -> DataFrame:
     """Open a post stream of any file or socket format.
 
     Parquet and JSON sources carry the feed schema.  Plain-text sources (files
     or a ``socket`` with ``host``/``port`` options) carry one post per line; they
-    get ``location`` as a constant and the micro-batch time as ``ts`` and
+    get ``location`` as a constant (or, if it is None, from folders named
+    ``location=<name>`` below ``path``) and the micro-batch time as ``ts`` and
     ``received_at``, and no post id (``post_id`` is null): the running totals
     count every line as a post of its own.
     """
@@ -56,11 +57,13 @@ def read_post_stream(spark: SparkSession, fmt: str, path: str | None = None, loc
     reader = spark.readStream.format(fmt).options(**options)
     if fmt in ("parquet", "json"):
         return reader.schema(FEED_POSTS).load(path)
+    if location is None:
+        reader = reader.schema("value string, location string")
     lines = reader.load(path) if path else reader.load()
     now = batch_time()
     return lines.select(F.lit(None).cast("long").alias("post_id"), F.lit(None).cast("long").alias("user_id"),
                         F.lit(None).cast("string").alias("user_handle"), now.alias("ts"), now.alias("received_at"),
-                        F.lit(location).alias("location"), F.lit(None).cast("string").alias("lang"),
+                        (F.col("location") if location is None else F.lit(location)).alias("location"), F.lit(None).cast("string").alias("lang"),
                         F.lit(None).cast("double").alias("lon"), F.lit(None).cast("double").alias("lat"),
                         F.col("value").alias("text"))
 

@@ -30,19 +30,17 @@ def test_topic_counts_without_limit_match_bounded(spark, sf_small):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_huge_limit_is_numbered_distributedly(spark, sf_small):
+def test_huge_limit_changes_nothing(spark, sf_small):
     huge = topics.search_posts(spark, sf_small, limit=10 ** 9)
     small = topics.search_posts(spark, sf_small, limit=1000)
     assert huge.exceptAll(small).count() == 0 and small.exceptAll(huge).count() == 0
 
 
-def test_large_per_group_top_k_matches_plain_ranking(spark, monkeypatch):
+def test_per_group_top_k_matches_plain_ranking(spark):
     from postpulse.operators import common
 
     df = spark.range(0, 3000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7919 % 1000).alias("v"), "id")
     order = [F.desc("v"), F.asc("id")]
-    plain = common.rank_top(df, 700, order, by=("g",))
-    monkeypatch.setattr(common, "LARGE_K", 10)
-    split = common.rank_top(df, 700, order, by=("g",))
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
-    assert split.count() == 2100
+    got = sorted(map(tuple, common.rank_top(df, 700, order, by=("g",)).collect()))
+    groups = [sorted((r for r in df.collect() if r.g == g), key=lambda r: (-r.v, r.id))[:700] for g in range(3)]
+    assert got == sorted((*r, n) for rows in groups for n, r in enumerate(rows, 1)) and len(got) == 2100
