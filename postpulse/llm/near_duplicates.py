@@ -48,21 +48,28 @@ def filled_up(packed: np.ndarray) -> np.ndarray:
     return packed if filled.all() else packed[_orders[_own, filled[_orders].argmax(axis=1)]]
 
 
-def estimates(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Jaccard similarity of sketches, row by row, corrected for registers that are equal by chance.
-
-    Two different least hashes share the leading-zero count about one time in
-    three, and then the mantissa one time in 2 ** MANTISSA_BITS.
+def likely(x: np.ndarray, y: np.ndarray, sizes: np.ndarray | None = None) -> np.ndarray:
+    """Whether the sets behind two sketches may be alike enough, row by row.
+
+    The share of equal registers estimates the similarity. Its error depends on
+    how many registers are filled in either sketch; with eight or fewer it rules
+    out nothing. Two different least hashes share the leading-zero count about
+    one time in three, and then the mantissa one time in 2 ** MANTISSA_BITS.
+
+    ``sizes``, the summed sizes of both sets, adds a bound that is certain and
+    close for short texts: a common hash makes its register equal or is hidden
+    behind a lesser one, and the union has one hidden hash for each that exceeds
+    the filled registers.
     """
-    by_chance = 1 / (3 << MANTISSA_BITS)
+    threshold, by_chance = PERCENT_ALIKE / 100, 1 / (3 << MANTISSA_BITS)
     either = ((x != EMPTY) | (y != EMPTY)).sum(axis=-1)
     equal = ((x == y) & (x != EMPTY)).sum(axis=-1)
-    return (equal / np.maximum(either, 1) - by_chance) / (1 - by_chance)
-
-
-def least_estimate(buckets: int = FINE_BUCKETS) -> float:
-    threshold = PERCENT_ALIKE / 100
-    return threshold - SIGMAS * (threshold * (1 - threshold) / buckets) ** 0.5
+    filled = np.maximum(either, 1)
+    may = (equal / filled - by_chance) / (1 - by_chance) >= threshold - SIGMAS * np.sqrt(threshold * (1 - threshold) / filled)
+    if sizes is not None:
+        most_common = (equal + sizes - either) / 2
+        may &= 100 * most_common >= PERCENT_ALIKE * (sizes - most_common)
+    return may
 
 
 def sketches(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -93,15 +100,17 @@ def band_keys(sketched: DataFrame) -> DataFrame:
 
 
 def fine_sketches(texts: DataFrame) -> DataFrame:
-    """id, text, fine: candidates with the larger sketch that estimates need."""
+    """id, text, size, fine: candidates with their number of shingles and the larger sketch that estimates need."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in kn.slices(batch):
-                fine = [registers(s, FINE_BUCKETS).tobytes() for s in kn.shingle_sets(part.column("text"), SHINGLE_WORDS)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(fine, pa.binary())], ["id", "text", "fine"])
+                both = [(len(s), registers(s, FINE_BUCKETS).tobytes()) for s in kn.shingle_sets(part.column("text"), SHINGLE_WORDS)]
+                sizes, fine = zip(*both, strict=True)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(sizes, pa.int64()), pa.array(fine, pa.binary())],
+                                                 ["id", "text", "size", "fine"])
 
-    return texts.mapInArrow(run, "id long, text string, fine binary")
+    return texts.mapInArrow(run, "id long, text string, size long, fine binary")
 
 
 def sketch_rows(column: pa.Array) -> np.ndarray:
@@ -114,12 +123,13 @@ def likely_pairs(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                alike = estimates(sketch_rows(batch.column("fine_a")), sketch_rows(batch.column("fine_b")))
-                yield batch.select(["a", "b"]).filter(pa.array(alike >= least_estimate()))
+                sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+                yield batch.select(["a", "b"]).filter(pa.array(
+                    likely(sketch_rows(batch.column("fine_a")), sketch_rows(batch.column("fine_b")), sizes)))
 
     for side in ("a", "b"):
-        pairs = pairs.join(candidates.select(F.col("id").alias(side), F.col("fine").alias(f"fine_{side}")), side)
-    return pairs.select("a", "b", "fine_a", "fine_b").mapInArrow(run, "a long, b long")
+        pairs = pairs.join(candidates.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"), F.col("fine").alias(f"fine_{side}")), side)
+    return pairs.select("a", "b", "size_a", "size_b", "fine_a", "fine_b").mapInArrow(run, "a long, b long")
 
 
 def pairs_between_groups(members: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -130,7 +140,7 @@ def pairs_between_groups(members: DataFrame, candidates: DataFrame) -> DataFrame
     """
 
     def run(group: pa.Table) -> pa.Table:
-        ids, component, part = (group.column(c).to_numpy() for c in ("id", "component", "part"))
+        ids, component, part, sizes = (group.column(c).to_numpy() for c in ("id", "component", "part", "size"))
         fine = sketch_rows(group.column("fine").combine_chunks())
         low = part.min() if group.column("low")[0].as_py() != group.column("high")[0].as_py() else None
         rows = np.arange(len(ids)) if low is None else np.flatnonzero(part == low)
@@ -138,8 +148,8 @@ def pairs_between_groups(members: DataFrame, candidates: DataFrame) -> DataFrame
         for i in rows:
             others = np.arange(i + 1, len(ids)) if low is None else np.flatnonzero(part != low)
             others = others[component[others] != component[i]]
-            for n in (FINE_BUCKETS // 4, FINE_BUCKETS):  # a part of the registers rules out most
-                others = others[estimates(fine[others, :n], fine[i, :n]) >= least_estimate(n)]
+            others = others[likely(fine[others, :FINE_BUCKETS // 4], fine[i, :FINE_BUCKETS // 4])]  # rules out most long texts
+            others = others[likely(fine[others], fine[i], sizes[others] + sizes[i])]
             found.append(np.stack([np.maximum(ids[i], ids[others]), np.minimum(ids[i], ids[others])]))
         a, b = np.concatenate(found, axis=1)
         return pa.table({"a": a, "b": b})
@@ -151,7 +161,7 @@ def pairs_between_groups(members: DataFrame, candidates: DataFrame) -> DataFrame
                          lambda k: F.struct(F.least(k, F.col("part")).alias("low"), F.greatest(k, F.col("part")).alias("high")))
     return (members.join(apart, "key").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
             .select("key", "id", "component", "part", F.explode(blocks).alias("blocks"))
-            .select("key", "id", "component", "part", "blocks.*").join(candidates.select("id", "fine"), "id")
+            .select("key", "id", "component", "part", "blocks.*").join(candidates.select("id", "size", "fine"), "id")
             .groupBy("key", "low", "high").applyInArrow(run, "a long, b long").distinct())
 
 

@@ -5,7 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from postpulse.llm.near_duplicates import near_duplicates
+from postpulse.llm.near_duplicates import fine_sketches, near_duplicates, pairs_between_groups
 
 
 def shingles(text):
@@ -48,6 +48,16 @@ def test_chains_copies_and_odd_rows(frame):
     assert found(near_duplicates(frame(rows))) == brute_force(rows)
 
 
+def test_short_texts_are_not_ruled_out_between_groups(spark):
+    texts = []
+    for i in range(300):
+        words = [f"{i}x{k}" for k in range(8 + i % 40)]
+        texts += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:-((len(words) - 4) // 4)]))]  # 75 % alike or a little more
+    candidates = fine_sketches(spark.createDataFrame(texts, "id long, text string"))
+    members = candidates.select(F.floor(F.col("id") / 2).alias("key"), "id", F.col("id").alias("component"))
+    assert {tuple(r) for r in pairs_between_groups(members, candidates).collect()} == {(2 * i + 1, 2 * i) for i in range(300)}
+
+
 def test_empty_table_and_extra_columns(frame):
     assert near_duplicates(frame([])).count() == 0
     docs = frame([(1, "a b c d e f"), (2, "a b c d e f")]).withColumns({c: F.lit(1) for c in ("id", "key", "component", "sketch")})
