@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse.llm import kernels as kn
+from postpulse.llm.storage import stored
 
 SAMPLES = 128    # places of the embedding that a fingerprint keeps, as one hexadecimal digit each
 SEGMENT = 4096   # bytes after which the walk starts anew, so that long texts are embedded side by side
 PERIOD = 4096    # steps after which the shared random bits repeat
-BAND_DIGITS = 8  # digits of a band
+BAND_DIGITS = 8  # digits of a band, so many that unlike fingerprints seldom share one
+BAND_ORDERS = 6  # orders of the digits that are cut into bands: 96 bands miss a pair at the threshold about once in 800,000
+BLOCK = 512      # fingerprints with a common band that one call compares with as many others
 ALIKE = 0.75
 
 
@@ -42,6 +45,7 @@ def _places() -> np.ndarray:
 WAITS, PLACES = _waits(), _places()
 DIGITS = np.random.Generator(np.random.PCG64(17)).integers(0, 16, (SAMPLES, 257), np.uint8)
 HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
+ORDERS = np.random.Generator(np.random.PCG64(19)).permuted(np.tile(np.arange(SAMPLES), (BAND_ORDERS, 1)), axis=1).ravel()
 
 
 def fingerprint_texts(texts: pa.Array) -> list[str]:
@@ -104,18 +108,71 @@ def likeness(a: str | Column, b: str | Column) -> Column:
     return F.greatest(F.lit(0.0), (same / SAMPLES - 1 / 16) / (1 - 1 / 16))
 
 
+def band_keys(prints: DataFrame) -> DataFrame:
+    """key, id: one row for each band of each fingerprint."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digits = kn.text_bytes(batch.column("fingerprint"))[0].reshape(-1, SAMPLES)
+            bands = np.ascontiguousarray(digits[:, ORDERS]).view(f"u{BAND_DIGITS}")
+            keys = kn.mix(bands ^ kn.mix(np.arange(bands.shape[1], dtype=np.uint64)))
+            ids = np.repeat(batch.column("id").to_numpy(), bands.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], ["key", "id"])
+
+    return prints.select("id", "fingerprint").mapInArrow(run, "key long, id long")
+
+
+def earlier_in_blocks(members: DataFrame, prints: DataFrame) -> DataFrame:
+    """id, other: alike fingerprints with a common key, where other is less than the best match so far.
+
+    ``members`` has key, first, id and best. All were compared with the first of
+    their key before. A key's members are dealt to blocks of about BLOCK, and
+    each pair of blocks is one bounded group, which returns the least match of each id.
+    """
+
+    def run(group: pa.Table) -> pa.Table:
+        ids, best, part = (group.column(c).to_numpy() for c in ("id", "best", "part"))
+        digits = kn.text_bytes(group.column("fingerprint").combine_chunks())[0].reshape(-1, SAMPLES)
+        low = part.min() if group.column("low")[0].as_py() != group.column("high")[0].as_py() else None
+        least = {}
+        for i in np.arange(len(ids)) if low is None else np.flatnonzero(part == low):
+            others = np.arange(i + 1, len(ids)) if low is None else np.flatnonzero(part != low)
+            others = others[(ids[others] < best[i]) | (ids[i] < best[others])]
+            same = (digits[others] == digits[i]).sum(axis=1) / SAMPLES
+            for other in ids[others[(same - 1 / 16) / (1 - 1 / 16) >= ALIKE]].tolist():
+                a, b = max(other, int(ids[i])), min(other, int(ids[i]))
+                least[a] = min(b, least.get(a, b))
+        return pa.table({"id": pa.array(least.keys(), pa.int64()), "other": pa.array(least.values(), pa.int64())})
+
+    open_keys = (members.groupBy("key").agg(F.min(F.when(F.col("id") > F.col("first"), F.col("id"))).alias("second"),
+                                            F.max("best").alias("most"), F.ceil(F.count("*") / BLOCK).alias("parts"))
+                 .filter("second < most").select("key", "parts"))
+    blocks = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
+                         lambda k: F.struct(F.least(k, F.col("part")).alias("low"), F.greatest(k, F.col("part")).alias("high")))
+    return (members.join(open_keys, "key").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+            .select("key", "id", "best", "part", F.explode(blocks).alias("blocks"))
+            .select("key", "id", "best", "part", "blocks.*").join(prints, "id")
+            .groupBy("key", "low", "high").applyInArrow(run, "id long, other long"))
+
+
 def alike_earlier(prints: DataFrame) -> DataFrame:
-    """doc_id, alike_id: the smallest id of a document found to have a fingerprint at least ALIKE alike.
+    """doc_id, alike_id: the smallest id of an earlier document whose fingerprint is at least ALIKE alike.
 
-    ``prints`` has doc_id and fingerprint. The digits are cut into bands, and a
-    document is compared with the first one that shares a band with it.
-    Documents without such a match are left out.
+    ``prints`` has doc_id and fingerprint. Equal fingerprints are first folded
+    into one. The digits are cut into bands, in several orders. A document is
+    compared with the first one that shares a band with it, then with all others
+    there that would be a smaller match. Documents without a match are left out.
     """
-    bands = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES // BAND_DIGITS - 1)),
-                        lambda k: F.xxhash64(k, F.substring(F.col("fingerprint"), k * BAND_DIGITS + 1, F.lit(BAND_DIGITS))))
-    rows = prints.select("doc_id", F.explode(bands).alias("band"))
-    firsts = rows.groupBy("band").agg(F.min("doc_id").alias("alike_id"))
-    pairs = rows.join(firsts, "band").filter("alike_id < doc_id").select("doc_id", "alike_id").distinct()
-    return (pairs.join(prints.select("doc_id", "fingerprint"), "doc_id")
-            .join(prints.select(F.col("doc_id").alias("alike_id"), F.col("fingerprint").alias("other")), "alike_id")
-            .filter(likeness("fingerprint", "other") >= ALIKE).groupBy("doc_id").agg(F.min("alike_id").alias("alike_id")))
+    folded = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("id")), "distinct-fingerprints")
+    bands = band_keys(folded)
+    firsts = bands.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    members = stored(bands.join(firsts.select("key", "first"), "key"), "shared-digits")
+    pairs = members.filter("first < id").select("id", F.col("first").alias("other")).distinct()
+    matched = (pairs.join(folded, "id").join(folded.select(F.col("id").alias("other"), F.col("fingerprint").alias("earlier")), "other")
+               .filter(likeness("fingerprint", "earlier") >= ALIKE).groupBy("id").agg(F.min("other").alias("other")))
+    matched = stored(matched, "first-matches")
+    members = members.join(matched, "id", "left").select("key", "first", "id", F.coalesce("other", "id").alias("best"))
+    matched = matched.union(earlier_in_blocks(members, folded)).groupBy("id").agg(F.min("other").alias("other"))
+    matches = folded.join(matched, "id", "left").select("fingerprint", F.coalesce("other", "id").alias("alike_id"))
+    return (prints.select("doc_id", "fingerprint").join(matches, "fingerprint").filter("alike_id < doc_id")
+            .groupBy("doc_id").agg(F.min("alike_id").alias("alike_id")))

@@ -34,3 +34,24 @@ def test_columns_matches_and_odd_rows(frame):
     assert 0.75 < near <= 1
     assert {tuple(r) for r in alike_earlier(prints).collect()} == {(2, 1), (4, 3)}
     assert with_fingerprints(frame([]), {"text": "fingerprint"}).count() == 0
+
+
+def test_unlike_documents_do_not_hide_the_match(spark):
+    rng = random.Random(3)
+
+    def changed(digits, n):
+        """The digits with n of them replaced by others."""
+        at = set(rng.sample(range(128), n))
+        return "".join(rng.choice("0123456789abcdef".replace(d, "")) if i in at else d for i, d in enumerate(digits))
+
+    rows = []
+    for family in range(40):
+        base = "".join(rng.choices("0123456789abcdef", k=128))
+        rows += [(family * 100 + i, changed(base, 40)) for i in range(20)]       # share bands with the rest, but are not alike
+        rows += [(family * 100 + 50 + i, changed(base, n)) for i, n in enumerate((0, 30, 30, 15, 0))]
+    want = {}
+    for a, x in rows:
+        same = [b for b, y in rows if b < a and b // 100 == a // 100 and share(x, y) >= 0.75 * 15 / 16 + 1 / 16]
+        want |= {a: min(same)} if same else {}
+    found = alike_earlier(spark.createDataFrame(rows, "doc_id long, fingerprint string")).collect()
+    assert len(want) >= 160 and {tuple(r) for r in found} == set(want.items())
