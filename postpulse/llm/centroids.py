@@ -71,7 +71,7 @@ def all_distances(blocks: RDD, slices: dict[int, np.ndarray], tasks: int) -> RDD
 def moved(blocks: RDD, nearest: RDD, slices: dict[int, np.ndarray], tasks: int) -> dict[int, np.ndarray]:
     """New centroids: each shard averages its own columns over the clusters' rows."""
     shards, k = len(slices), len(slices[0])
-    labels = nearest.flatMap(lambda x: [((x[0], shard), x[1]) for shard in range(shards)])
+    labels = nearest.flatMap(lambda x: [((x[0], shard), x[1]) for shard in range(shards)]).partitionBy(tasks)
     sums = (blocks.join(labels, tasks).map(lambda x: (x[0][1], cluster_sums(*x[1], k)))
             .reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1]), min(shards, tasks)))
     shared = blocks.context.broadcast(slices)
@@ -109,7 +109,7 @@ def clusters(vectors: DataFrame, k: int = 8, rounds: int = 10, size: int = 64, s
     rows = table.select("chunk", "shard", "block").rdd
     tasks = max(rows.getNumPartitions(), spark.sparkContext.defaultParallelism)
     unpack = lambda r: ((r.chunk, r.shard), compact(np.frombuffer(r.block, np.int32).reshape(-1, min(SHARD_WIDTH, size - r.shard * SHARD_WIDTH))))
-    # Dealt out once; later joins with labels find the blocks in place.
+    # Dealt out once: labels are dealt the same way, so that joins leave the blocks in place.
     blocks = rows.map(unpack).partitionBy(tasks)
     for _ in range(rounds):
         nearest = all_distances(blocks, slices, tasks).mapValues(lambda d: compact(d.argmin(axis=1)))
