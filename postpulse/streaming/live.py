@@ -1,8 +1,7 @@
 """Running all-time hashtag and content-word totals per location, published as top-50 snapshots.
 
 One streaming read de-duplicates posts by post_id (key-only state that expires
-once no redelivery can come any more), explodes
-each post into (kind, term) pairs and keeps exact running totals per
+by the feed's own clock, so a pause of the stream forgets nothing), explodes each post into (kind, term) pairs and keeps exact running totals per
 (location, kind, term) in the state store.  The query runs in update mode, so
 each micro-batch hands ``foreachBatch`` only the totals that changed.  Totals
 never decrease, which makes the new top 50 of a location the top 50 of its
@@ -25,7 +24,7 @@ from postpulse.streaming import runner
 # Each kind is stored as the dashboard reads it: columns rank, <kind> and <kind>_count.
 KIND_STORE = {"tag": ("hashtags", TAG_SNAPSHOT), "word": ("words", WORD_SNAPSHOT)}
 
-# Copies of a post arrive within two hours of each other; the rest is for interrupted streams.
+# Copies of a post arrive within two hours of each other; the rest is for files that are read out of order.
 REDELIVERY_HORIZON = "6 hours"
 
 
@@ -41,24 +40,30 @@ def term_pairs(posts: DataFrame, kinds: tuple[str, ...], stop_words: list[str])
     return posts.select("location", F.explode(pairs).alias("p")).select("location", "p.kind", "p.term")
 
 
-def running_totals(stream: DataFrame, kinds: tuple[str, ...], stop_words: list[str],
-                   redelivery_horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """location, kind, term, term_count: exact all-time totals, each post counted once.
+def first_texts(stream: DataFrame, redelivery_horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+    """location, text: each post of a feed with ids once.
 
-    A post id is forgotten once the stream has run for ``redelivery_horizon``
-    since it first read the post, which bounds the state. The clock is that of
-    the stream's batches, not ``received_at``: files may hold deliveries in any
-    order, and none is ever dropped as late.
+    A post id is forgotten when the feed's clock, the largest ``received_at``
+    read so far, has passed the moment at which the stream read the post by
+    ``redelivery_horizon``. While the stream is down that clock stands still, so
+    a copy read after any pause is still recognised. Two watermarks do this, of
+    which the slower one counts: one on ``received_at`` and one on the time of
+    reading. As no row is read before its own batch, none is ever dropped as late,
+    in whatever order files hold the deliveries. Loading an old feed keeps its
+    ids until the feed has caught up with the present.
     """
+    read_at = runner.batch_time()
     # A delivery without text adds no terms; de-duplicating among deliveries that
     # carry text counts each post's text exactly once even when a copy lacks it.
-    # Sources of plain lines have no ids; each of their lines is a post of its own.
-    with_text = stream.filter(F.col("text").isNotNull()).select(
-        F.coalesce(F.col("post_id").cast("string"), F.expr("uuid()")).alias("post_id"), "location", "text",
-        runner.batch_time().alias("read_at"))
-    posts = with_text.withWatermark("read_at", redelivery_horizon).dropDuplicatesWithinWatermark(["post_id"])
-    pairs = term_pairs(posts, kinds, stop_words)
-    return pairs.groupBy("location", "kind", "term").agg(F.count("*").alias("term_count"))
+    heard = stream.filter(F.col("text").isNotNull()).select(
+        "post_id", "location", "text", read_at.alias("read_at"), F.least("received_at", read_at).alias("feed_clock"))
+    timed = heard.withWatermark("feed_clock", redelivery_horizon).drop("feed_clock").withWatermark("read_at", redelivery_horizon)
+    return timed.dropDuplicatesWithinWatermark(["post_id"]).select("location", "text")
+
+
+def running_totals(texts: DataFrame, kinds: tuple[str, ...], stop_words: list[str]) -> DataFrame:
+    """location, kind, term, term_count: exact all-time totals."""
+    return term_pairs(texts, kinds, stop_words).groupBy("location", "kind", "term").agg(F.count("*").alias("term_count"))
 
 
 def merge_top(previous: DataFrame, changed_top: DataFrame, k: int) -> DataFrame:
@@ -104,12 +109,17 @@ def publisher(spark: SparkSession, store_root: str, kinds: tuple[str, ...], k: i
 def start_trends(spark: SparkSession, stream: DataFrame, store_root: str, checkpoint: str,
                  kinds: tuple[str, ...] = ("tag", "word"), stop_words: list[str] | None = None,
                  once: bool = False, trigger: str = runner.DEFAULT_TRIGGER, k: int = 50,
-                 redelivery_horizon: str = REDELIVERY_HORIZON):
-    """Start (or resume from ``checkpoint``) the running-totals stream publishing to ``store_root``."""
+                 redelivery_horizon: str = REDELIVERY_HORIZON, with_ids: bool = True):
+    """Start (or resume from ``checkpoint``) the running-totals stream publishing to ``store_root``.
+
+    A feed of plain lines has no post ids (``with_ids`` is false): each line is a post
+    of its own, and the stream remembers none of them.
+    """
     runner.use_rocksdb(spark)
-    totals = running_totals(stream, kinds, stop_words or [], redelivery_horizon)
-    writer = totals.writeStream.outputMode("update").foreachBatch(publisher(spark, store_root, kinds, k))
-    return runner.run(writer, checkpoint, once, trigger)
+    texts = first_texts(stream, redelivery_horizon) if with_ids else stream.select("location", "text")
+    writer = running_totals(texts, kinds, stop_words or []).writeStream.outputMode("update")
+    with runner.several_watermarks(spark):
+        return runner.run(writer.foreachBatch(publisher(spark, store_root, kinds, k)), checkpoint, once, trigger)
 
 
 def read_trends(spark: SparkSession, store_root: str, kind: str) -> DataFrame:
@@ -130,7 +140,7 @@ def line_trends_once(spark: SparkSession, folder: str, stop_words: list[str], wo
     """location, kind, rank, term, term_count over text files of posts in ``folder``/location=<name>, read as a stream."""
     work = work or run_folder(spark, "line_trends")
     stream = runner.read_post_stream(spark, "text", folder, location=None)
-    start_trends(spark, stream, f"{work}/snapshots", f"{work}/checkpoint", stop_words=stop_words, once=True)
+    start_trends(spark, stream, f"{work}/snapshots", f"{work}/checkpoint", stop_words=stop_words, once=True, with_ids=False)
     return all_trends({kind: read_trends(spark, f"{work}/snapshots", kind) for kind in KIND_STORE})
 
 

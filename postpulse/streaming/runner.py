@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,22 @@ def use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
+@contextmanager
+def several_watermarks(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside may set two watermarks on the same rows; the slower one then counts.
+
+    Spark allows this unless it tracks a watermark for each operator, which only
+    append mode needs.
+    """
+    setting = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def open_feed(spark: SparkSession, source: str, file_name: str | None = None,
               max_files_per_trigger: int | None = None) -> DataFrame:
     return read_feed_stream(spark, source, max_files_per_trigger, file_name)
@@ -49,8 +68,7 @@ def read_post_stream(spark: SparkSession, fmt: str, path: str | None = None, loc
     or a ``socket`` with ``host``/``port`` options) carry one post per line; they
     get ``location`` as a constant (or, if it is None, from folders named
     ``location=<name>`` below ``path``) and the micro-batch time as ``ts`` and
-    ``received_at``, and no post id (``post_id`` is null): the running totals
-    count every line as a post of its own.
+    ``received_at``, and no post id (``post_id`` is null).
     """
     from postpulse.sources.tables import FEED_POSTS
 

@@ -55,7 +55,8 @@ def test_every_line_of_a_text_feed_counts(spark):
     for text in ("#a one\n#a two\n#b", "#a again"):
         spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(f"{work}/lines")
         stream = runner.read_post_stream(spark, "text", f"{work}/lines", location="X")
-        live.start_trends(spark, stream, f"{work}/snapshots", f"{work}/checkpoint", ("tag",), once=True)
+        query = live.start_trends(spark, stream, f"{work}/snapshots", f"{work}/checkpoint", ("tag",), once=True, with_ids=False)
+    assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]  # no memory of lines
     assert rows(live.read_trends(spark, f"{work}/snapshots", "tag").select("term", "term_count")) == [("#a", 3), ("#b", 1)]
 
 

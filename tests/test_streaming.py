@@ -3,8 +3,10 @@
 Every feed row here is made up for the tests.
 """
 
+import datetime as dt
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -135,3 +137,42 @@ def test_bounded_dedup_horizon_keeps_totals(spark, sf_small):
     want = rows_of(ht.top_hashtags(ht.hashtag_counts(posts, by=("location",)), 50, by=("location",)),
                    ["location", "rank", "tag", "tag_count"])
     assert got == want
+
+
+def test_copy_after_a_pause_counts_once_and_old_ids_leave(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "src")
+    start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+    def run(name, *deliveries):
+        """One file per batch, received so many seconds after the start of the feed."""
+        rows = [(*post(i, text)[:4], start + dt.timedelta(seconds=s), *post(i, text)[5:]) for i, text, s in deliveries]
+        write_part(spark, src, name, rows)
+        query = live.start_trends(spark, runner.open_feed(spark, src + "/*", max_files_per_trigger=1), f"{work}/snap", f"{work}/ck",
+                                  ("tag",), once=True, redelivery_horizon="2 seconds")
+        return query.recentProgress[-1]["stateOperators"]
+
+    run("p1", (1, "#a", -1), (2, "#b", -1))
+    time.sleep(5)
+    # The stream was down for longer than the horizon, but the feed's clock stood still.
+    run("p2", (1, "#a", 0))
+    run("p3", (1, "#a", 0.5), (3, "#c", 0.5))
+    assert rows_of(live.read_trends(spark, f"{work}/snap", "tag"), ["term", "term_count"]) == [("#a", 1), ("#b", 1), ("#c", 1)]
+    # Once the feed itself has moved on, the first ids are forgotten.
+    time.sleep(15)
+    seconds = (dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - start).total_seconds()
+    run("p4", (4, "#d", seconds))
+    state = run("p5", (5, "#e", seconds))
+    seen = [s["numRowsTotal"] for s in state if s["operatorName"] == "dedupeWithinWatermark"]
+    assert seen and seen[0] <= 2
+    assert dict(rows_of(live.read_trends(spark, f"{work}/snap", "tag"), ["term", "term_count"])) == dict.fromkeys(["#a", "#b", "#c", "#d", "#e"], 1)
+
+
+def test_files_that_each_span_the_whole_feed_lose_no_post(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    for part in range(3):
+        rows = [post(10 * day + copy % 2, "#a", minutes=day * 1440 + copy) for day in range(20) for copy in range(part, 6, 3)]
+        write_part(spark, f"{work}/src", f"p{part}", rows)
+    live.start_trends(spark, runner.open_feed(spark, f"{work}/src/*", max_files_per_trigger=1), f"{work}/snap", f"{work}/ck", ("tag",),
+                      once=True, redelivery_horizon="1 hour")
+    assert rows_of(live.read_trends(spark, f"{work}/snap", "tag"), ["term", "term_count"]) == [("#a", 40)]
