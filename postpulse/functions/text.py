@@ -8,6 +8,8 @@ Java ``\\s`` class is ASCII-only.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,9 @@ TOKEN = (r"//[^" + WS + r"]*"
          r"|\.\.\."
          r"|[^" + WS + r"]")
 
+# A run of letters, digits and '_', which terms may not cut into.
+WORD_RUN = r"[\p{L}\p{N}_]+"
+
 # URLs removed before topic counting: scheme, '://', everything up to white space.
 URL = r"[0-9A-Za-z][\p{L}\p{N}_]*://[^" + WS + r"]+"
 
@@ -137,15 +142,35 @@ def escape_regex(term: str) -> str:
 
 
 def term_pattern(term: str) -> str:
-    """Whole-term pattern for a lower-cased text: not touching a letter, digit or '_'."""
+    """Whole-term pattern for a lower-cased text: not touching a letter, digit or '_'. The term '#' may touch anything."""
+    if term == "#":
+        return "#"
     return r"(^|[^\p{L}\p{N}_])" + escape_regex(term.lower()) + r"($|[^\p{L}\p{N}_])"
 
 
+def term_key(term: str) -> str:
+    """The first run of letters, digits and '_' in a term, lower-cased; the whole term if it has none.
+
+    A term matches only where its runs stand alone, so a text without the key
+    cannot match.
+    """
+    runs = re.findall(r"\w+", term.lower())
+    return runs[0] if runs else term.lower()
+
+
+def term_keys_in(text, keys: list[str]) -> Column:
+    """Those of the keys that the text holds, found in one pass over it however many there are."""
+    t = F.lower(_col(text))
+    wordless = [k for k in keys if not re.search(r"\w", k)]
+    found = F.filter(F.array_distinct(F.regexp_extract_all(t, F.lit(WORD_RUN), 0)), lambda run: run.isin(keys))
+    return F.concat(found, F.array_compact(F.array(*[F.when(t.contains(k), F.lit(k)) for k in wordless]).cast("array<string>")))
+
+
 def matches_term(text, term: str) -> Column:
     """Case-insensitive whole-term match; the term '#' matches any text containing '#'."""
     t = _col(text)
     if term == "#":
-        return t.contains("#")
+        return t.contains("#")  # needs no lower-casing
     return F.lower(t).rlike(term_pattern(term))
 
 

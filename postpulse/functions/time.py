@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def utc_midnight(day) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
 
 
+def utc_start(day: dt.date) -> Column:
+    """Midnight UTC at the start of a given day, as a constant that filters can push down."""
+    return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+
+
 def utc_hour_start(ts) -> Column:
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

@@ -84,21 +84,24 @@ def tracked_posts(feed: DataFrame, terms: DataFrame, *columns: str) -> DataFrame
 
     A post belongs to a term if its text carries it, its language is the term's
     (a term without one takes all) and it is not older than the term's first
-    day. Every row is tested against all terms where it is read, so that only
-    matches are merged into posts. The list of terms is a small configuration
-    table.
+    day. Terms are indexed by a word that a text must hold to match. Every text
+    is searched once for indexed words where it is read, and only rows with
+    some are merged into posts and compared with the terms behind them, so the
+    cost of a post does not grow with the number of terms.
     """
-    listed = terms.select("term_id", "term", "since_day").collect()
+    listed = terms.filter(F.col("term").isNotNull()).select("term", "since_day").distinct().collect()
     if not listed:
         return terms.join(feed.select("post_id", "ts", *columns), F.lit(False))
-    hits = F.array_compact(F.array(*[F.when(tx.matches_term("text", t.term), F.lit(t.term_id)) for t in listed]))
+    index = terms.sparkSession.createDataFrame(sorted({(t.term, tx.term_key(t.term), tx.term_pattern(t.term)) for t in listed}),
+                                               "term string, term_key string, pattern string")
+    keys = sorted({tx.term_key(t.term) for t in listed})
+    # As the output of explode, keys are computed once; a filter would repeat what withColumn computes.
     rows = (feed.filter(F.col("ts") >= since_start(min(t.since_day for t in listed)))
-            .withColumn("term_ids", F.when(F.col("text").isNotNull(), hits))
-            .filter(F.col("term_ids").isNull() | (F.size("term_ids") > 0)))
-    posts = unique_posts(rows, "ts", F.col("lang").alias("post_lang"), "term_ids", *columns)
-    return (posts.withColumn("term_id", F.explode("term_ids")).drop("term_ids").join(terms, "term_id")
+            .select("*", F.explode(F.array(tx.term_keys_in("text", keys))).alias("keys")).filter(F.col("keys").isNull() | (F.size("keys") > 0)))
+    posts = unique_posts(rows, "ts", F.col("lang").alias("post_lang"), "keys", F.lower("text").alias("lowered"), *columns)
+    return (posts.withColumn("term_key", F.explode("keys")).join(terms.join(index, "term"), "term_key").filter(F.rlike("lowered", "pattern"))
             .filter((F.col("lang").isNull() | (F.col("lang") == F.col("post_lang"))) & (F.col("ts") >= since_start(F.col("since_day"))))
-            .drop("post_lang"))
+            .drop("term_key", "keys", "post_lang", "lowered", "pattern"))
 
 
 def since_start(day) -> Column:

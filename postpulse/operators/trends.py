@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from postpulse.operators.posts import unique_posts
 from postpulse.operators.selection import tracked_posts
 
 LATE_AFTER_SECONDS = 600
+USERS_LG_K = 12  # user sketches of 2^12 registers are off by 1.6 % on average
 
 
 def daily_tag_counts(feed: DataFrame) -> DataFrame:
@@ -72,8 +75,11 @@ def late_arrival_report(feed: DataFrame) -> DataFrame:
         F.count(F.when(F.col("deliveries") > 1, 1)).alias("redelivered_posts"))
 
 
-def daily_top_running_totals(feed: DataFrame, start_day: str = "2026-02-01", k: int = 50) -> DataFrame:
-    """day, time, location, tag, count: each location's top ``k`` all-time totals at each day's end.
+def top_running_totals(counts: DataFrame, first_day: dt.date, last_day: dt.date, k: int = 50) -> DataFrame:
+    """day, time, location, tag, count: each location's top ``k`` all-time totals at the end of every day from first to last.
+
+    ``counts`` are daily counts. Totals of the time before may stand in for the
+    counts of all earlier days, as if everything had happened on one of them.
 
     Only days on which a tag was used change its total, and totals only grow,
     so a tag can be in a day's top ``k`` only if it was in the top ``k`` of the
@@ -81,17 +87,14 @@ def daily_top_running_totals(feed: DataFrame, start_day: str = "2026-02-01", k:
     location and day of use) are carried forward to the days on which their
     total is current and ranked there; no tag-by-day grid is built.
     """
-    counts = daily_tag_counts(feed)
     by_tag = Window.partitionBy("location", "tag").orderBy("day")
     running = counts.select(
         "location", "tag", "day",
         F.sum("tag_count").over(by_tag.rowsBetween(Window.unboundedPreceding, 0)).alias("count"),
         F.lead("day").over(by_tag).alias("next_day"))
     candidates = rank_top(running, k, [F.desc("count"), F.asc("tag")], by=("location", "day"))
-    # The last day with a post, as a scalar subquery.
-    last_day = feed.select(F.max(tm.utc_day("ts"))).scalar()
-    first = F.greatest(F.col("day"), F.to_date(F.lit(start_day)))
-    until = F.least(F.coalesce(F.date_sub("next_day", 1), last_day), last_day)
+    first = F.greatest(F.col("day"), F.lit(first_day))
+    until = F.least(F.coalesce(F.date_sub("next_day", 1), F.lit(last_day)), F.lit(last_day))
     spread = candidates.filter(first <= until).select(
         "location", "tag", "count", F.explode(F.sequence(first, until)).alias("d"))
     ranked = rank_top(spread, k, [F.desc("count"), F.asc("tag")], by=("location", "d"))
@@ -100,6 +103,68 @@ def daily_top_running_totals(feed: DataFrame, start_day: str = "2026-02-01", k:
                          "location", "tag", F.col("count").cast("long"))
 
 
+TAG_DAYS = "location string, day date, tag string, tag_count long, users binary"
+
+
+def tag_days(feed: DataFrame) -> DataFrame:
+    """location, day, tag, tag_count, users: one row per hashtag and UTC day, with a sketch of its users.
+
+    Sketches of several days merge without counting anybody twice. They start small,
+    so that rare hashtags take little room.
+    """
+    posts = unique_posts(feed, "location", "user_id", tm.utc_day("ts").alias("day"), tx.hashtags("text").alias("tags"))
+    return (posts.select("location", "day", "user_id", F.explode("tags").alias("tag")).groupBy("location", "day", "tag")
+            .agg(F.count("*").alias("tag_count"), F.hll_sketch_agg("user_id", USERS_LG_K).alias("users")))
+
+
+def period_tops(days: DataFrame, k: int = 50) -> DataFrame:
+    """location, period, period_start, rank, tag, tag_count, users_est: the top ``k`` hashtags per day, week and month.
+
+    Counts decide first, so that only the winners' sketches are merged.
+    """
+    period = F.explode(F.create_map(F.lit("day"), F.col("day"), F.lit("week"), F.trunc("day", "week"), F.lit("month"), F.trunc("day", "month")))
+    keys = ["location", "period", "period_start"]
+    rows = days.select("location", "tag", "tag_count", "users", period.alias("period", "period_start"))
+    top = rank_top(rows.groupBy(*keys, "tag").agg(F.sum("tag_count").alias("total")), k, [F.desc("total"), F.asc("tag")], by=keys)
+    return (rows.join(top, [*keys, "tag"]).groupBy(*keys, F.col("rank").cast("int").alias("rank"), "tag", F.col("total").alias("tag_count"))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).cast("double").alias("users_est")))
+
+
+def trend_episodes(counts: DataFrame, k: int = 10) -> DataFrame:
+    """Runs of consecutive days on which a hashtag was among its location's top ``k``, with their length and peak."""
+    trending = rank_top(counts, k, [F.desc("tag_count"), F.asc("tag")], by=("location", "day")).drop("rank")
+    # Within a run of consecutive days, the day less its number in the sequence stays the same.
+    number = F.row_number().over(Window.partitionBy("location", "tag").orderBy("day"))
+    runs = trending.withColumn("number", number).withColumn("run", F.date_sub("day", F.col("number")))
+    peak = F.max_by(F.struct("day", "tag_count"), F.struct("tag_count", -F.unix_date("day")))
+    return (runs.groupBy("location", "tag", "run")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").cast("int").alias("days"),
+                 F.sum("tag_count").alias("tag_count"), peak.alias("peak"))
+            .select("location", "tag", "first_day", "last_day", "days", "tag_count", F.col("peak.day").alias("peak_day"),
+                    F.col("peak.tag_count").alias("peak_count")))
+
+
+def activity_totals(feed: DataFrame) -> DataFrame:
+    """level, location, day, posts, deliveries, authors, hashtags: overall, per location, per day and per both.
+
+    Posts are first added up per author, place and day. Grouping sets then keep
+    the author in every set, so that distinct authors are plain row counts.
+    """
+    per_post = feed.groupBy("post_id").agg(
+        F.any_value("location", True).alias("location"), F.any_value("ts", True).alias("ts"), F.any_value("user_id", True).alias("user_id"),
+        F.max(F.size(tx.hashtags("text"))).alias("hashtags"), F.count("*").alias("deliveries"))
+    sums = [F.sum(c).cast("long").alias(c) for c in ("posts", "deliveries", "hashtags")]
+    per_author = (per_post.groupBy("location", tm.utc_day("ts").alias("day"), "user_id")
+                  .agg(F.count("*").alias("posts"), F.sum("deliveries").alias("deliveries"), F.sum(F.greatest("hashtags", F.lit(0))).alias("hashtags")))
+    levels = {0: "location_day", 2: "location", 4: "day", 6: "all"}  # bits of the columns that are left out
+    location, day, user = (F.col(c) for c in ("location", "day", "user_id"))
+    grouped = per_author.groupingSets([(location, day, user), (location, user), (day, user), (user,)], location, day, user).agg(
+        F.grouping_id().alias("level"), *sums)
+    return (grouped.groupBy("level", "location", "day").agg(*sums, F.count("user_id").alias("authors"))
+            .select(F.element_at(F.create_map(*[F.lit(x) for pair in levels.items() for x in pair]), F.col("level").cast("int")).alias("level"),
+                    "location", "day", "posts", "deliveries", "authors", "hashtags"))
+
+
 def mention_counts(feed: DataFrame, k: int = 10) -> DataFrame:
     """location, day, rank, handle, mentions, posts: the ``k`` most mentioned handles per UTC day.
 

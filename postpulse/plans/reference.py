@@ -1,7 +1,8 @@
 """Reference SQL kept beside the jobs: DuckDB statements over views named like the tables.
 
 They restate what a job returns in plain SQL and are used to test the Spark
-jobs on small tables.
+jobs on small tables. Those in ``estimates/`` give the exact values that a job's
+sketches must come close to.
 """
 
 from __future__ import annotations

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from postpulse.operators import trends as tr
 from postpulse.operators.labels import latest_rows
 from postpulse.plans.inputs import feed
 from postpulse.session import run_folder
+from postpulse.sources.daily import DailyLoads
 from postpulse.sources.store import TAG_SNAPSHOT, HistoryTable, SnapshotStore
 from postpulse.sources.tables import read_table
 
@@ -29,15 +32,49 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 def history_append(spark: SparkSession, root: str, history_path: str | None = None,
                    start_day: str = "2026-02-01") -> DataFrame:
-    """Append each location's end-of-day top-50 running totals to the history and return it."""
-    history = HistoryTable(spark, history_path or run_folder(spark, "history"))
-    rows = tr.daily_top_running_totals(feed(spark, root), start_day).cache()
-    days = sorted(r[0] for r in rows.select("day").distinct().collect())
-    history.append(rows, days)
-    rows.unpersist()
+    """Append each location's end-of-day top-50 running totals to the history and return it.
+
+    The totals at the end of the last day are stored beside the history. The next
+    run builds on them and reads only the posts of later days.
+    """
+    path = history_path or run_folder(spark, "history")
+    history, totals = HistoryTable(spark, path), DailyLoads(spark, f"{path}-totals")
+    covered = totals.covered_until()
+    posts, last_day = totals.unseen(feed(spark, root))
+    if last_day:
+        before = totals.read("location string, tag string, tag_count long", latest_only=True).withColumn("day", F.lit(covered).cast("date"))
+        counts = tr.daily_tag_counts(posts).unionByName(before).persist()
+        first_day = max(dt.date.fromisoformat(start_day), covered + dt.timedelta(days=1) if covered else dt.date.min)
+        rows = tr.top_running_totals(counts, first_day, last_day).persist()
+        history.append(rows, sorted(r[0] for r in rows.select("day").distinct().collect()))
+        totals.write(counts.groupBy("location", "tag").agg(F.sum("tag_count").alias("tag_count")), last_day)
+        rows.unpersist()
+        counts.unpersist()
     return history.read()
 
 
+def stored_tag_days(spark: SparkSession, root: str, path: str | None) -> DataFrame:
+    """Summaries of every day's hashtags; days not stored yet are added first."""
+    loads = DailyLoads(spark, path or run_folder(spark, "tag_days"))
+    loads.add(feed(spark, root), tr.tag_days)
+    return loads.read(tr.TAG_DAYS)
+
+
+def trend_periods(spark: SparkSession, root: str, summaries: str | None = None) -> DataFrame:
+    """Top hashtags and their users per location and day, week and month, from stored daily summaries."""
+    return tr.period_tops(stored_tag_days(spark, root, summaries))
+
+
+def trend_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """How long each hashtag trended in a location, when it peaked and when it came back."""
+    return tr.trend_episodes(tr.daily_tag_counts(feed(spark, root)))
+
+
+def activity_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, deliveries, authors and hashtags overall, per location, per day and per both."""
+    return tr.activity_totals(feed(spark, root))
+
+
 def snapshot_replace(spark: SparkSession, root: str, store_root: str | None = None,
                      cutoff: str = "2026-02-15") -> DataFrame:
     """Three snapshot writes: all locations before ``cutoff``, then two locations, then nothing."""

@@ -84,7 +84,9 @@ def test_preview_of_a_minute_shared_by_two_batches(spark):
 def test_post_ids_leave_the_state_after_the_horizon(spark):
     work = tempfile.mkdtemp(prefix="state-")
     for n in range(3):
-        feed_frame(spark, [post(100 * n + k, "#a") for k in range(20)]).write.mode("append").parquet(f"{work}/feed")
+        # A live feed: ids leave by its own clock, which would stand still if all posts had the same time.
+        live_posts = feed_frame(spark, [post(100 * n + k, "#a") for k in range(20)]).withColumn("received_at", F.current_timestamp())
+        live_posts.write.mode("append").parquet(f"{work}/feed")
         query = live.start_trends(spark, runner.open_feed(spark, f"{work}/feed"), f"{work}/snapshots", f"{work}/checkpoint", ("tag",),
                                   once=True, redelivery_horizon="1 second")
         time.sleep(2)
