@@ -61,6 +61,14 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.searchsorted(starts, bounds)
 
 
+def line_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, number of the text) of every line; lines end at line feeds, and an empty text has one."""
+    breaks = np.flatnonzero(data == 10) + 1
+    starts = np.sort(np.concatenate([bounds[:-1], breaks]), kind="stable")
+    text = np.sort(np.concatenate([np.arange(len(bounds) - 1), np.searchsorted(bounds, breaks - 1, side="right") - 1]), kind="stable")
+    return starts, np.append(starts[1:], len(data)), text
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A hash of each word's bytes; the white space behind a word adds nothing."""
     if not len(starts):

@@ -59,11 +59,7 @@ def repeated_lines(text: bytes) -> list[bool]:
 
 
 def text_lines(data: np.ndarray, bounds: np.ndarray) -> Lines:
-    breaks = np.flatnonzero(data == 10) + 1
-    starts = np.sort(np.concatenate([bounds[:-1], breaks]), kind="stable")
-    text = np.concatenate([np.arange(len(bounds) - 1), np.searchsorted(bounds, breaks - 1, side="right") - 1])
-    text.sort(kind="stable")
-    ends = np.append(starts[1:], len(data))
+    starts, ends, text = kn.line_spans(data, bounds)
     number = np.arange(len(starts)) - np.searchsorted(text, text)
     repeats = np.array([r for a, b in zip(bounds[:-1], bounds[1:], strict=True) for r in repeated_lines(data[a:b].tobytes())], bool)
 
