@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Fixed label domains in display order ('postive' is the stored spelling).
@@ -28,6 +28,12 @@ def domain_table(spark, domain: list[str], name_col: str = "name"):
     return spark.createDataFrame([(v, i + 1) for i, v in enumerate(domain)], f"{name_col} string, position int")
 
 
+def chart_positions() -> Column:
+    """All values of the sentiment and category charts as structs (kind, name, position from 1)."""
+    return F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("name"), F.lit(i + 1).alias("position"))
+                     for kind, domain in (("sentiment", SENTIMENT_DOMAIN), ("category", CATEGORY_DOMAIN)) for i, name in enumerate(domain)])
+
+
 def domain_counts(current: DataFrame, column: str, domain: list[str]) -> DataFrame:
     """name, position, value: posts whose current ``column`` equals each domain value, zeros kept."""
     spark = current.sparkSession

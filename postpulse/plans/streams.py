@@ -6,13 +6,16 @@ folder of part files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.plans.dashboard import stored_charts
 from postpulse.plans.inputs import counting_stop
 from postpulse.session import run_folder
-from postpulse.streaming import batch_preview, dedup, live, runner, windowed
+from postpulse.sources.tables import SCHEMAS, read_table
+from postpulse.streaming import batch_log, batch_preview, dedup, label_charts, live, runner, windowed
 
 
 def feed_source(root: str) -> str:
@@ -54,6 +57,27 @@ def live_dashboard(spark: SparkSession, root: str, work: str | None = None) -> D
     return stored_charts(spark, root, f"{work}/snapshots")
 
 
+def live_label_charts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every place's sentiment and category charts, kept while posts and labels are read as two streams.
+
+    With the same ``work`` folder, a later run goes on where the last one stopped.
+    """
+    work = work or run_folder(spark, "live_label_charts")
+    posts = runner.open_feed(spark, feed_source(root))
+    labels = spark.readStream.schema(SCHEMAS["post_labels"]).parquet(f"{root}/post_labels.parque[t]")
+    label_charts.start_label_charts(spark, posts, labels, f"{work}/snapshots", f"{work}/checkpoint", once=True)
+    return label_charts.read_label_charts(spark, f"{work}/snapshots", read_table(spark, root, "feed_places"))
+
+
+def refresh_log(spark: SparkSession, root: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Run the live trends over the feed and tell how long each batch took and whether it missed the refresh."""
+    work, name = work or run_folder(spark, "refresh_log"), f"trends-{uuid.uuid4().hex[:12]}"
+    stream = runner.open_feed(spark, feed_source(root), max_files_per_trigger=files_per_batch)
+    with batch_log.logged(spark, f"{work}/log", name):
+        live.start_trends(spark, stream, f"{work}/snapshots", f"{work}/checkpoint", stop_words=counting_stop(spark, root), once=True, name=name)
+    return batch_log.read_log(spark, f"{work}/log")
+
+
 def feed_batch_preview(spark: SparkSession, root: str) -> DataFrame:
     """The first ten hashtags of every minute of the feed, also printed while the stream runs."""
     return batch_preview.previews_once(spark, feed_source(root))

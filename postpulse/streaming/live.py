@@ -109,7 +109,7 @@ def publisher(spark: SparkSession, store_root: str, kinds: tuple[str, ...], k: i
 def start_trends(spark: SparkSession, stream: DataFrame, store_root: str, checkpoint: str,
                  kinds: tuple[str, ...] = ("tag", "word"), stop_words: list[str] | None = None,
                  once: bool = False, trigger: str = runner.DEFAULT_TRIGGER, k: int = 50,
-                 redelivery_horizon: str = REDELIVERY_HORIZON, with_ids: bool = True):
+                 redelivery_horizon: str = REDELIVERY_HORIZON, with_ids: bool = True, name: str | None = None):
     """Start (or resume from ``checkpoint``) the running-totals stream publishing to ``store_root``.
 
     A feed of plain lines has no post ids (``with_ids`` is false): each line is a post
@@ -119,7 +119,7 @@ def start_trends(spark: SparkSession, stream: DataFrame, store_root: str, checkp
     texts = first_texts(stream, redelivery_horizon) if with_ids else stream.select("location", "text")
     writer = running_totals(texts, kinds, stop_words or []).writeStream.outputMode("update")
     with runner.several_watermarks(spark):
-        return runner.run(writer.foreachBatch(publisher(spark, store_root, kinds, k)), checkpoint, once, trigger)
+        return runner.run(writer.foreachBatch(publisher(spark, store_root, kinds, k)), checkpoint, once, trigger, name)
 
 
 def read_trends(spark: SparkSession, store_root: str, kind: str) -> DataFrame:
