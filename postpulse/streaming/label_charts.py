@@ -1,9 +1,9 @@
 """Live sentiment and category charts from two streams: the posts and their labels.
 
 A label may arrive before its post or long after it, and a later label replaces
-an earlier one. Both streams are therefore merged by post id, and the state keeps
-one small row for each post: its location and its latest label. A post or label
-that changes what the post counts for emits +1 and -1 changes, and each
+an earlier one. A stream-stream join gives each label its post's location once
+both are there. For every labelled post, a second state keeps the latest label. A
+label that changes what its post counts for emits +1 and -1 changes, and each
 micro-batch adds the sums of its changes to the stored charts. No batch reads
 all posts or labels again, and the result doesn't depend on which stream is ahead.
 """
@@ -22,7 +22,7 @@ from postpulse.operators.labels import CATEGORY_DOMAIN, SENTIMENT_DOMAIN, chart_
 from postpulse.sources.store import SnapshotStore
 from postpulse.streaming import runner
 
-STATE = "location string, labelled_at long, label_id long, sentiment string, category string"
+STATE = "labelled_at long, label_id long, sentiment string, category string"
 CHANGES = "location string, kind string, name string, change long"
 
 # ``before`` is the value that ``batch_id`` found, so that a replayed batch starts from it again.
@@ -36,37 +36,32 @@ CHART_SNAPSHOT = T.StructType([
 ])
 
 
-def events(posts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Both streams in one form: a post brings a location, a label its time, id and values.
+def located_labels(posts: DataFrame, labels: DataFrame) -> DataFrame:
+    """post_id, location, labelled_at (microseconds), label_id, sentiment, category: each label whose post is in the feed.
 
-    Values outside the fixed domains become null, as no chart counts them.
+    Values outside the fixed domains become null, as no chart counts them. A
+    redelivered post repeats its labels, which changes nothing later on. Labels may
+    come at any time, so the join remembers ids and locations of all posts.
     """
-    arrived = posts.select("post_id", "location", F.lit(False).alias("is_label"), F.lit(0).cast("long").alias("labelled_at"),
-                           F.lit(0).cast("long").alias("label_id"), F.lit(None).cast("string").alias("sentiment"), F.lit(None).cast("string").alias("category"))
-    labelled = labels.select("post_id", F.lit(None).cast("string").alias("location"), F.lit(True).alias("is_label"), F.unix_micros("labelled_at").alias("labelled_at"),
-                             "label_id", *[F.when(F.col(kind).isin(domain), F.col(kind)).alias(kind)
-                                           for kind, domain in (("sentiment", SENTIMENT_DOMAIN), ("category", CATEGORY_DOMAIN))])
-    return arrived.unionByName(labelled).filter("post_id is not null and (location is not null or (labelled_at is not null and label_id is not null))")
+    known = labels.filter("post_id is not null and labelled_at is not null and label_id is not null").select(
+        "post_id", F.unix_micros("labelled_at").alias("labelled_at"), "label_id",
+        *[F.when(F.col(kind).isin(domain), F.col(kind)).alias(kind) for kind, domain in (("sentiment", SENTIMENT_DOMAIN), ("category", CATEGORY_DOMAIN))])
+    return posts.select("post_id", "location").filter("location is not null").join(known, "post_id")
 
 
-def counted(location: str | None, sentiment: str | None, category: str | None) -> set[tuple[str, str, str]]:
-    """The chart values that a post counts for."""
-    return {(location, kind, name) for kind, name in (("sentiment", sentiment), ("category", category)) if location is not None and name is not None}
-
-
-def post_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update one post's state and emit what changed in the charts."""
-    location, labelled_at, label_id, sentiment, category = state.get if state.exists else (None,) * 5
-    old = counted(location, sentiment, category)
+def label_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep one post's latest label and emit what changed in the charts."""
+    latest = old = state.get if state.exists else None
     for frame in frames:
-        for row in frame.itertuples(index=False):
-            if not row.is_label:
-                location = row.location if location is None else location
-            elif labelled_at is None or (row.labelled_at, row.label_id) > (labelled_at, label_id):
-                labelled_at, label_id, sentiment, category = int(row.labelled_at), int(row.label_id), row.sentiment, row.category
-    state.update((location, labelled_at, label_id, sentiment, category))
-    new = counted(location, sentiment, category)
-    changes = [(*value, -1) for value in old - new] + [(*value, 1) for value in new - old]
+        location = frame.location.iloc[0]
+        arrived = max(zip(frame.labelled_at.tolist(), frame.label_id.tolist(), frame.sentiment, frame.category, strict=True), key=lambda label: label[:2])
+        if latest is None or arrived[:2] > tuple(latest[:2]):
+            latest = arrived
+    if latest is old:
+        return
+    state.update(latest)
+    before, now = (set(zip(("sentiment", "category"), label[2:], strict=True)) if label else set() for label in (old, latest))
+    changes = [(location, kind, name, change) for values, change in ((before - now, -1), (now - before, 1)) for kind, name in values if name is not None]
     if changes:
         yield pd.DataFrame(changes, columns=["location", "kind", "name", "change"])
 
@@ -93,8 +88,8 @@ def start_label_charts(spark: SparkSession, posts: DataFrame, labels: DataFrame,
                        once: bool = False, trigger: str = runner.DEFAULT_TRIGGER):
     """Start (or resume from ``checkpoint``) the stream that keeps the charts in ``store_root``; the two belong together."""
     runner.use_rocksdb(spark)
-    changes = events(posts, labels).groupBy("post_id").applyInPandasWithState(post_changes, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
-    return runner.run(changes.writeStream.outputMode("update").foreachBatch(publisher(spark, store_root)), checkpoint, once, trigger)
+    changes = located_labels(posts, labels).groupBy("post_id").applyInPandasWithState(label_changes, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
+    return runner.run(changes.writeStream.outputMode("append").foreachBatch(publisher(spark, store_root)), checkpoint, once, trigger)
 
 
 def read_label_charts(spark: SparkSession, store_root: str, places: DataFrame) -> DataFrame:
