@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postpulse.llm import kernels as kn
 
@@ -16,7 +17,7 @@ UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 250       # training documents of each language at most
 SAMPLE_CHARACTERS = 1 << 16  # longer texts are labelled, but not trained on
 CHAIN_WORDS = 256            # a text is labelled in chains of this many words
-PIECE_WORDS = 24             # two pieces of different documents form one training chain
+PIECE_WORDS = 24             # two pieces of random documents form one training chain
 ROUNDS = 25
 RATE = 0.5
 NGRAMS, AFFIXES, LEXICON = 1 << 16, 1 << 15, 1 << 17  # rows of weights; features are hashed to them
@@ -100,28 +101,29 @@ def train(texts: list[str], languages: list[str]) -> Model:
     """Fit all weights by gradient ascent on the likelihood of the labels.
 
     Every training chain joins pieces of two random documents, so transitions
-    are learned from text that changes its language.
+    are learned from text that changes its language. A text too short for a piece
+    fills one by repeating its words.
     """
     names = sorted(set(languages))
     model = Model(names, *(np.zeros((n, len(names)), np.float32) for n in (NGRAMS, AFFIXES, LEXICON, len(names))))
     words = word_features(pa.array(texts, pa.string()))
     label = np.repeat([names.index(x) for x in languages], np.diff(words.per_text))
-    pieces = np.concatenate([np.arange(a, b - PIECE_WORDS + 1, PIECE_WORDS) for a, b in zip(words.per_text[:-1], words.per_text[1:], strict=True)]
-                            or [np.empty(0)]).astype(np.int64)
+    place = np.arange(PIECE_WORDS)
+    pieces = np.array([start + place % (end - first) for first, end in zip(words.per_text[:-1], words.per_text[1:], strict=True)
+                       for start in range(first, max(end - PIECE_WORDS, first) + 1, PIECE_WORDS) if end > first], np.int64)
     if len(pieces) < 2 or len(names) < 2:
         return model
-    pieces = np.random.Generator(np.random.PCG64(3)).permutation(pieces)[:len(pieces) // 2 * 2].reshape(-1, 2)
-    chains = (pieces[:, :, None] + np.arange(PIECE_WORDS)).reshape(len(pieces), -1).T  # (step, chain)
+    pieces = np.random.Generator(np.random.PCG64(3)).permutation(pieces)[:len(pieces) // 2 * 2]
+    chains = pieces.reshape(-1, 2 * PIECE_WORDS).T  # (step, chain)
     truth = np.eye(len(names), dtype=np.float32)[label]
     seen = np.einsum("tni,tnj->ij", truth[chains[:-1]], truth[chains[1:]])
     byte_word = np.repeat(np.arange(len(words.starts)), np.diff(words.starts, append=len(words.ngrams)))
     ngrams = words.ngrams[words.starts[0]:]
+    add_up = lambda at, errors, size: np.stack([np.bincount(at, e, size) for e in errors.T], axis=1)
     squares = [np.full_like(w, 1e-3) for w in model[1:]]
     for _ in range(ROUNDS):
         labels, pairs = forward_backward(emissions(model, words)[chains], model.transitions)
-        error = np.zeros_like(truth)
-        error[chains] = truth[chains] - labels
-        add_up = lambda at, errors, size: np.stack([np.bincount(at, e, size) for e in errors.T], axis=1)
+        error = add_up(chains.ravel(), (truth[chains] - labels).reshape(-1, len(names)), len(truth))
         steps = [add_up(ngrams, error[byte_word], NGRAMS), add_up(words.affixes.ravel(), np.repeat(error, 2, axis=0), AFFIXES),
                  add_up(words.lexicon, error, LEXICON), seen - pairs]
         steps[0][0] = 0
@@ -143,16 +145,22 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "
     return train([r[0] for r in rows], [r[1] for r in rows])
 
 
-def text_languages(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each text the row number of its language in ``model`` and the mean probability of its words for it."""
-    words = word_features(texts)
+def word_labels(model: Model, words: Words) -> np.ndarray:
+    """The probability of each language for each word, given the words around it."""
     counts = np.diff(words.per_text)
     chains = np.repeat(np.cumsum(-(-counts // CHAIN_WORDS)) - -(-counts // CHAIN_WORDS), counts)  # first chain of the word's text
     place = np.arange(len(words.starts)) - np.repeat(words.per_text[:-1], counts)
     chain, step = chains + place // CHAIN_WORDS, place % CHAIN_WORDS
     scores = np.zeros((min(CHAIN_WORDS, int(step.max(initial=0)) + 1), int(chain.max(initial=0)) + 1, len(model.languages)), np.float32)
     scores[step, chain] = emissions(model, words)
-    labels = forward_backward(scores, model.transitions)[0][step, chain] * words.letters[:, None]
+    return forward_backward(scores, model.transitions)[0][step, chain]
+
+
+def text_languages(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each text the row number of its language in ``model`` and the mean probability of its words for it."""
+    words = word_features(texts)
+    counts = np.diff(words.per_text)
+    labels = word_labels(model, words) * words.letters[:, None]
     total = np.zeros((len(counts), len(model.languages)))
     text = np.repeat(np.arange(len(counts)), counts)
     for k in range(len(model.languages)):
@@ -186,6 +194,29 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                                  "lang_pred": F.when(known, F.col("lang_pred")).otherwise(UNDETERMINED)})
 
 
+def label_words(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """``docs`` with word_langs: the language of every word, for texts that switch between languages.
+
+    A word without letters is ``und``, as is every word if the model has seen no
+    language. A null text or one without words has an empty list.
+    """
+    kept = docs.drop("word_langs")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array([*shared.value.languages, UNDETERMINED], pa.string())
+        for batch in batches:
+            for part in kn.slices(batch, text):
+                words = word_features(part.column(text))
+                best = word_labels(shared.value, words).argmax(axis=1) if shared.value.languages else 0
+                labels = names.take(pa.array(np.where(words.letters, best, len(names) - 1)))
+                lists = pa.ListArray.from_arrays(pa.array(words.per_text, pa.int32()), labels)
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "word_langs"])
+
+    added = T.StructField("word_langs", T.ArrayType(T.StringType()))
+    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, added]))
+
+
 def held_out(doc_id: str | Column, parts: int) -> Column:
     """True for one document in ``parts``, by the checksum of its id."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == 0

@@ -21,6 +21,23 @@ def canonical_url(url: str) -> Column:
     return F.concat(host, path, F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise(""))
 
 
+def latest_responses(captures: DataFrame) -> DataFrame:
+    """page, captured_at, response_id: for each URL and time of a capture, the latest full response before it.
+
+    Captures of one URL at one time are folded first. A window then holds at most
+    one row for each distinct time of a day, and another one for each day, however
+    often a URL was captured.
+    """
+    response = F.when(F.col("kind") == "response", F.struct("captured_at", "record_id"))
+    times = captures.groupBy("page", F.to_date("captured_at").alias("day"), "captured_at").agg(F.max(response).alias("last"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    today = F.last("last", ignorenulls=True).over(before.partitionBy("page", "day").orderBy("captured_at"))
+    days = times.groupBy("page", "day").agg(F.max("last").alias("last"))
+    carried = days.select("page", "day", F.last("last", ignorenulls=True).over(before.partitionBy("page").orderBy("day")).alias("carried"))
+    return (times.withColumn("today", today).join(carried, ["page", "day"])
+            .select("page", "captured_at", F.coalesce("today", "carried").getField("record_id").alias("response_id")))
+
+
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """One row for each revisit: revisit_id, url, captured_at, response_id, outcome, headers, payload.
 
@@ -35,24 +52,15 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     - ``changed``: the validators differ; headers and payload are null;
     - ``missing``: there is no earlier response, or the URL or time is null.
 
-    Captures of a URL are joined day by day, and only the last response of each
-    day is carried on, so a URL with very many captures is spread over tasks.
+    Repeated rows are not folded: a revisit gives a row for each copy of its own
+    and of its response. Responses are found by their ids and times alone;
+    payloads are shuffled once, in the last join.
     """
-    rows = captures.select("record_id", "captured_at", "kind", canonical_url("url").alias("page"), F.to_date("captured_at").alias("day"))
-    response = F.when(F.col("kind") == "response", F.struct("captured_at", "record_id"))
-    usable = rows.filter("page is not null and captured_at is not null")
-    daily = usable.groupBy("page", "day").agg(F.max(response).alias("last"))
-    before = Window.partitionBy("page").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = daily.select("page", "day", F.last("last", ignorenulls=True).over(before).alias("carried"))
-    # Times are compared, not rows, so a response at the revisit's own time is not an earlier one.
-    earlier = Window.partitionBy("page", "day").orderBy(F.unix_micros("captured_at")).rangeBetween(Window.unboundedPreceding, -1)
-    found = (usable.withColumn("today", F.max(response).over(earlier)).filter("kind = 'revisit'").join(carried, ["page", "day"])
-             .select(F.col("record_id").alias("revisit_id"), F.coalesce("today", "carried").getField("record_id").alias("response_id"))
-             .filter("response_id is not null").distinct())
-
-    full = captures.filter("kind = 'response'").select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), "payload")
-    revisits = captures.filter("kind = 'revisit'").select(F.col("record_id").alias("revisit_id"), "url", "captured_at", F.col("headers").alias("sent"))
-    joined = revisits.join(found.join(full, "response_id"), "revisit_id", "left")
+    known = captures.select("record_id", "kind", "captured_at", canonical_url("url").alias("page")).filter("page is not null and captured_at is not null")
+    revisits = captures.filter("kind = 'revisit'").select(F.col("record_id").alias("revisit_id"), "url", "captured_at", F.col("headers").alias("sent"),
+                                                          canonical_url("url").alias("page"))
+    full = (captures.filter("kind = 'response'").select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), "payload"))
+    joined = revisits.join(latest_responses(known), ["page", "captured_at"], "left").join(full, "response_id", "left")
     differs = F.coalesce(F.col("sent")["etag"] != F.col("stored")["etag"], F.col("sent")["last-modified"] != F.col("stored")["last-modified"], F.lit(False))
     outcome = F.when(F.col("response_id").isNull(), "missing").when(differs, "changed").otherwise("resolved")
     renewed = F.map_filter(F.coalesce("sent", F.create_map().cast("map<string,string>")), lambda name, value: name.isin(*RENEWED) & value.isNotNull())

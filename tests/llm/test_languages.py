@@ -1,10 +1,12 @@
 """Language labels: held-out accuracy, code-switched text, odd rows."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from postpulse.llm.languages import corpus_languages, fit, forward_backward, identify, text_languages
+from postpulse.llm.languages import corpus_languages, fit, forward_backward, identify, label_words, text_languages
 
 
 def test_held_out_accuracy(spark, sf_mid):
@@ -31,6 +33,20 @@ def test_chain_probabilities_match_enumeration():
     assert np.allclose(labels[:, 0], want / total) and np.allclose(found, pairs / total)
 
 
+def test_short_texts_and_switched_languages(spark, frame):
+    """Invented texts of eight words in two languages; the model has seen nothing longer."""
+    words = {"en": "the river house with green and window of morning they think nothing should".split(),
+             "de": "der Fluss Haus mit und Fenster von Morgen sie denken nichts sollte zwischen".split()}
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices(words[lang], k=8)), lang) for i, lang in enumerate(["en", "de"] * 100)]
+    model = fit(frame(rows[:150]))
+    assert all(r.lang_pred == r.lang and r.score > 0.8 for r in identify(frame(rows[150:]), model).collect())
+    switched = [(1, "they think the house 12 der Fluss mit Fenster green morning window and"), (2, None), (3, " ")]
+    got = {r.doc_id: r.word_langs for r in label_words(frame(switched), model).collect()}
+    assert got == {1: ["en"] * 4 + ["und"] + ["de"] * 4 + ["en"] * 4, 2: [], 3: []}
+    assert label_words(frame([(1, "a 1")]), fit(frame([]))).first().word_langs == ["und", "und"]
+
+
 def test_odd_rows_and_repeatable_texts(corpus, frame):
     model = fit(corpus)
     docs = frame([(1, None), (2, ""), (3, "12 ### !"), (4, "the of and that with " * 20_000), (4, "é"), (5, " \n ")]).withColumn("score", F.lit("x"))
