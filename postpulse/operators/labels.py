@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.functions import time as tm
+
 # Fixed label domains in display order ('postive' is the stored spelling).
 SENTIMENT_DOMAIN = ["postive", "negative", "neutral"]
 CATEGORY_DOMAIN = ["tech", "sports", "TVshow", "business", "politics", "entertainment"]
@@ -71,6 +75,30 @@ def sentiment_by_location(current: DataFrame, post_locations: DataFrame, places:
                     F.coalesce("value", F.lit(0)).cast("long").alias("value")))
 
 
+def daily_labels(labels: DataFrame) -> DataFrame:
+    """post_id, day, latest: each post's last label of every UTC day on which it was labelled."""
+    latest = F.max(F.struct("labelled_at", "label_id", "sentiment", "category"))
+    return (labels.filter("post_id is not null and labelled_at is not null")
+            .groupBy("post_id", tm.utc_day("labelled_at").alias("day")).agg(latest.alias("latest")))
+
+
+def charts_by_day(daily: DataFrame, last_day: dt.date) -> DataFrame:
+    """day, kind, name, value: the label charts at the end of every day from the first in ``daily`` through ``last_day``.
+
+    A relabelled post takes one from its old value and adds one to the new value on
+    that day. The charts are running sums of these changes.
+    """
+    old = F.lag("latest").over(Window.partitionBy("post_id").orderBy("day"))
+    changes = [F.struct(F.lit(kind).alias("kind"), label[kind].alias("name"), F.lit(change).alias("change"))
+               for kind in ("sentiment", "category") for label, change in ((F.col("latest"), 1), (F.col("old"), -1))]
+    sums = (daily.withColumn("old", old).select("day", F.inline(F.array(*changes)))
+            .groupBy("day", "kind", "name").agg(F.sum("change").alias("change")))
+    days = daily.agg(F.min("day").alias("first")).select(F.explode(F.sequence("first", F.lit(last_day))).alias("day"))
+    until = Window.partitionBy("kind", "name").orderBy("day")
+    return (days.select("day", F.inline(chart_positions())).join(sums, ["day", "kind", "name"], "left")
+            .select("day", "kind", "name", F.coalesce(F.sum("change").over(until), F.lit(0)).cast("long").alias("value")))
+
+
 def tag_sentiment(post_tags: DataFrame, current: DataFrame) -> DataFrame:
     """location, tag, sentiment, posts, share: current sentiment of the posts using each hashtag.
 

@@ -72,7 +72,7 @@ def search_page_ingest(spark: SparkSession, root: str, out: str | None = None) -
     out = out or run_folder(spark, "search_ingest")
     statuses, quarantine = sp.parse_pages(read_table(spark, root, "search_pages"))
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    statuses.write.mode("overwrite").parquet(f"{out}/statuses")
+    statuses.drop("retweet_count").write.mode("overwrite").parquet(f"{out}/statuses")
     return spark.read.parquet(f"{out}/statuses")
 
 
@@ -144,6 +144,11 @@ def search_page_dedup(spark: SparkSession, root: str) -> DataFrame:
     return sp.found_posts(read_table(spark, root, "search_pages"))
 
 
+def most_retweeted(spark: SparkSession, root: str) -> DataFrame:
+    """The most retweeted posts of every stored search term, and how fast they spread."""
+    return sp.most_retweeted(read_table(spark, root, "search_pages"))
+
+
 def unified_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One table of all posts from the feed and from stored searches; the feed's values go first."""
     out = out or run_folder(spark, "unified_posts")

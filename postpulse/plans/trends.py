@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postpulse.functions import time as tm
 from postpulse.operators import hashtags as ht
 from postpulse.operators import trends as tr
-from postpulse.operators.labels import latest_rows
+from postpulse.operators.labels import charts_by_day, daily_labels, latest_rows
 from postpulse.plans.inputs import feed
 from postpulse.session import run_folder
 from postpulse.sources.daily import DailyLoads
@@ -70,6 +70,29 @@ def trend_episodes(spark: SparkSession, root: str) -> DataFrame:
     return tr.trend_episodes(tr.daily_tag_counts(feed(spark, root)))
 
 
+LABEL_DAYS = ("day date, kind string, name string, value long, post_id long, "
+              "latest struct<labelled_at: timestamp, label_id: long, sentiment: string, category: string>")
+
+
+def label_chart_history(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The sentiment and category charts as they stood at the end of every day.
+
+    Each load stores its days' charts together with every post's latest label. The next load
+    builds on these and reads only labels of later days, so stored days never change.
+    """
+    loads = DailyLoads(spark, path or run_folder(spark, "label_days"))
+    covered = loads.covered_until()
+    labels, last_day = loads.unseen(read_table(spark, root, "post_labels"), "labelled_at")
+    if last_day:
+        stored = loads.read(LABEL_DAYS, latest_only=True).filter("post_id is not null").select("post_id", F.lit(covered).cast("date").alias("day"), "latest")
+        daily = daily_labels(labels).unionByName(stored).persist()
+        charts = charts_by_day(daily, last_day).filter(F.col("day") > covered if covered else F.lit(True))
+        current = daily.groupBy("post_id").agg(F.max("latest").alias("latest"))
+        loads.write(charts.unionByName(current, allowMissingColumns=True), last_day)
+        daily.unpersist()
+    return loads.read(LABEL_DAYS).filter("post_id is null").select("day", "kind", "name", "value")
+
+
 def activity_totals(spark: SparkSession, root: str) -> DataFrame:
     """Posts, deliveries, authors and hashtags overall, per location, per day and per both."""
     return tr.activity_totals(feed(spark, root))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postpulse.operators.common import rank_top
+
 STATUS = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("created_at", T.StringType()),
@@ -20,6 +22,7 @@ STATUS = T.StructType([
         T.StructField("id", T.LongType()),
         T.StructField("screen_name", T.StringType()),
     ])),
+    T.StructField("retweet_count", T.LongType()),
 ])
 
 RESPONSE = T.StructType([T.StructField("statuses", T.ArrayType(STATUS))])
@@ -53,10 +56,36 @@ def parse_pages(pages: DataFrame, *kept: str) -> tuple[DataFrame, DataFrame]:
         F.col("s.id").alias("post_id"),
         F.try_to_timestamp(F.substring(F.col("s.created_at"), 5, 64), F.lit(CREATED_AT_FORMAT)).alias("created_at"),
         F.col("s.text").alias("text"), F.col("s.lang").alias("lang"),
-        F.col("s.user.id").alias("user_id"), F.col("s.user.screen_name").alias("screen_name"), *kept)
+        F.col("s.user.id").alias("user_id"), F.col("s.user.screen_name").alias("screen_name"), F.col("s.retweet_count").alias("retweet_count"), *kept)
     return statuses, quarantine
 
 
+PAGE_ORDER = ("fetched_at", "page_id", "status_pos")
+
+
+def first_values(*columns: str) -> list[F.Column]:
+    """Each column's first value that is not null, in the order in which pages were fetched."""
+    return [F.min_by(c, F.when(F.col(c).isNotNull(), F.struct(*PAGE_ORDER))).alias(c) for c in columns]
+
+
+def most_retweeted(pages: DataFrame, k: int = 20) -> DataFrame:
+    """query_term, rank, post_id, retweets, gained, screen_name, text: the most retweeted posts of every search term.
+
+    A post is counted once however many pages returned it: ``retweets`` is the
+    last count that is known, over the pages of all terms, and ``gained`` its growth
+    since the first one. Posts without a known count are left out.
+    """
+    statuses, _ = parse_pages(pages, "fetched_at")
+    counted = F.when(F.col("retweet_count").isNotNull(), F.struct(*PAGE_ORDER))
+    last, first = F.max_by("retweet_count", counted), F.min_by("retweet_count", counted)
+    # Terms come from a short list of searches, so a post's set of them is small.
+    posts = (statuses.filter("post_id is not null").groupBy("post_id")
+             .agg(last.alias("retweets"), (last - first).alias("gained"), *first_values("screen_name", "text"), F.collect_set("query_term").alias("terms"))
+             .filter("retweets is not null").withColumn("query_term", F.explode("terms")))
+    top = rank_top(posts, k, [F.desc("retweets"), F.desc("post_id")], by=("query_term",))
+    return top.select("query_term", "rank", "post_id", "retweets", "gained", "screen_name", "text")
+
+
 def found_posts(pages: DataFrame) -> DataFrame:
     """One row per post that any page returned, with the first and last page that did.
 
@@ -65,8 +94,7 @@ def found_posts(pages: DataFrame) -> DataFrame:
     what another has. Statuses without an id are left out.
     """
     statuses, _ = parse_pages(pages, "fetched_at")
-    order = F.struct("fetched_at", "page_id", "status_pos")
-    firsts = [F.min_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in ("created_at", "text", "lang", "user_id", "screen_name")]
+    order, firsts = F.struct(*PAGE_ORDER), first_values("created_at", "text", "lang", "user_id", "screen_name")
     return (statuses.filter(F.col("post_id").isNotNull()).groupBy("post_id")
             .agg(*firsts, F.min(order).alias("first"), F.max(order).alias("last"))
             .select("post_id", "created_at", "text", "lang", "user_id", "screen_name",

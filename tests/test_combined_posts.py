@@ -93,3 +93,16 @@ def test_post_ids_leave_the_state_after_the_horizon(spark):
     known = [op["numRowsTotal"] for op in query.lastProgress["stateOperators"] if op["operatorName"] == "dedupeWithinWatermark"]
     assert known and known[0] <= 20
     assert live.read_trends(spark, f"{work}/snapshots", "tag").select(F.max("term_count")).first()[0] == 60
+
+
+def test_retweets_with_odd_counts(spark):
+    root = tempfile.mkdtemp(prefix="retweets-")
+    counts = [{"retweet_count": n} for n in ("7", 2.5, None, True)] + [{}]
+    odd = [status(10 + i, "odd", "en") | count for i, count in enumerate(counts)]
+    write_table(spark, root, "search_pages", [
+        page(1, 8, status(1, "one", "en") | {"retweet_count": 9}, *odd),
+        page(2, 9, status(1, "one again", "en") | {"retweet_count": 4}, status(2, "two", "en") | {"retweet_count": 4}),
+        page(3, 10, status(1, "one", "en") | {"retweet_count": "5"})])
+    top = [(r["rank"], r.post_id, r.retweets, r.gained, r.text) for r in ingest.most_retweeted(spark, root).collect()]
+    assert sorted(top) == [(1, 2, 4, 0, "two"), (2, 1, 4, -5, "one")]
+    assert ingest.search_page_ingest(spark, root).filter("text is not null and post_id is not null and screen_name = 'ann'").count() == 9

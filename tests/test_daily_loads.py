@@ -42,6 +42,17 @@ def test_later_days_build_on_stored_ones(spark, sf_small):
     assert set(rows(jobs["history"](spark, early))) < set(rows(jobs["history"](spark, late, f"{store}/history")))
 
 
+def test_label_charts_build_on_stored_days(spark, sf_small):
+    labels, store = spark.read.parquet(f"{sf_small}/post_labels.parquet"), tempfile.mkdtemp(prefix="stores-")
+    cut = F.lit(BASE + dt.timedelta(days=14))
+    for part in (F.col("labelled_at") < cut, F.col("labelled_at") >= cut):
+        folder = tempfile.mkdtemp(prefix="labels-")
+        labels.filter(part).write.parquet(f"{folder}/post_labels.parquet")
+        for _ in range(2):  # doing a load again adds nothing
+            history = rows(trends.label_chart_history(spark, folder, store))
+    assert history == rows(trends.label_chart_history(spark, sf_small))
+
+
 def test_new_days_are_filtered_in_the_scan(spark, sf_small):
     loads = DailyLoads(spark, tempfile.mkdtemp(prefix="loads-"))
     loads.write(spark.range(1), dt.date(2026, 2, 9))

@@ -15,7 +15,8 @@ ODD_CHECKED = [
     "windowed_hashtag_counts", "live_hashtag_trends", "posts_upsert", "feed_ingest", "video_search",
     "history_append", "emerging_hashtags", "topic_top_content", "tracked_terms_top_content",
     "search_page_ingest", "search_top_content", "hashtag_sentiment", "mention_counts", "to_documents", "dashboard_metric", "hashtag_clusters",
-    "label_agreement", "tracked_term_report", "activity_totals", "trend_episodes", "live_label_charts",
+    "label_agreement", "tracked_term_report", "activity_totals", "trend_episodes", "live_label_charts", "label_chart_history",
+    "most_retweeted",
 ]
 
 
