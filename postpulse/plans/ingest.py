@@ -6,6 +6,8 @@ under an output folder and returns the written table read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from postpulse.plans.inputs import feed
 from postpulse.session import run_folder
 from postpulse.sources import search_pages as sp
 from postpulse.sources.store import SnapshotStore
-from postpulse.sources.tables import FEED_POSTS, read_table
+from postpulse.sources.tables import FEED_POSTS, read_table, table_path
 
 CLEAN_POST_COLUMNS = ["post_id", "user_id", "user_handle", "ts", "received_at", "location", "lang",
                       "lon", "lat", "text", "day"]
@@ -88,6 +90,7 @@ UPSERT_ROW = T.StructType([
     T.StructField("deliveries", T.LongType()),
 ])
 UPSERT_COLUMNS = [f.name for f in UPSERT_ROW.fields]
+LOADED_FILE = "path string, modificationTime timestamp, length long, load string"
 
 
 def merge_batch(store: SnapshotStore, batch: DataFrame, batch_id: str) -> bool:
@@ -119,24 +122,38 @@ def merge_batch(store: SnapshotStore, batch: DataFrame, batch_id: str) -> bool:
     return True
 
 
-def posts_upsert(spark: SparkSession, root: str, out: str | None = None, batch_days: int = 7) -> DataFrame:
-    """Merge the feed into the post table in arrival batches of ``batch_days`` UTC days.
+def merge_new_files(spark: SparkSession, source: str, out: str) -> int:
+    """Merge all files of ``source`` that no earlier load has read, in one go; returns their number.
 
-    A batch holds what one input file delivers for one such period, and is named
-    by both, so a file is never merged twice while later files for the same days
-    are.  The list of batches is one row per file and period.  The last batch is
-    merged twice to show that a replay is a no-op.
+    The files are told apart by path, time and size, and their names are kept
+    under ``<out>/loads``. A load counts once its merge is committed, so one that
+    failed halfway is done again. Files of earlier loads are listed, not read.
+    """
+    store = SnapshotStore(spark, out, "posts", UPSERT_ROW, key="day")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source).drop("content")
+    done = sorted(store.committed_tags())
+    if done:
+        loaded = spark.read.schema(LOADED_FILE).parquet(f"{out}/loads").filter(F.col("load").isin(done))
+        files = files.join(loaded, files.columns, "left_anti")
+    new = files.collect()
+    if new:
+        load = uuid.uuid4().hex
+        (spark.createDataFrame(new, files.schema).coalesce(1).withColumn("load", F.lit(load))
+         .write.mode("append").partitionBy("load").parquet(f"{out}/loads"))
+        merge_batch(store, spark.read.schema(FEED_POSTS).parquet(*[f.path for f in new]), load)
+    return len(new)
+
+
+def posts_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The post table after merging the feed files that arrived since the last load.
+
+    The load is run twice, as a scheduler would after a doubtful failure. The
+    second run finds no new file and changes nothing.
     """
-    store = SnapshotStore(spark, out or run_folder(spark, "posts_upsert"), "posts", UPSERT_ROW, key="day")
-    rows = read_table(spark, root, "feed_posts").withColumn(
-        "file", F.hex(F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")))
-    period = F.floor(F.unix_seconds("received_at") / (86400 * batch_days))
-    batches = sorted(map(tuple, rows.select(period.alias("period"), "file").distinct().collect()))
-    for number, file in batches + batches[-1:]:
-        first, end = (F.timestamp_seconds(F.lit((number + n) * 86400 * batch_days)) for n in (0, 1))
-        arrived = rows.filter((F.col("received_at") >= first) & (F.col("received_at") < end) & (F.col("file") == file))
-        merge_batch(store, arrived, f"{number}-{file}")
-    return store.read().select(*UPSERT_COLUMNS)
+    out = out or run_folder(spark, "posts_upsert")
+    for _ in range(2):
+        merge_new_files(spark, table_path(root, "feed_posts"), out)
+    return SnapshotStore(spark, out, "posts", UPSERT_ROW, key="day").read().select(*UPSERT_COLUMNS)
 
 
 def search_page_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse.functions import time as tm
+from postpulse.sources.store import _list
 
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for posts without a time
 KEYS = T.StructType([T.StructField("day", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
@@ -39,8 +41,12 @@ def new_posts(batch: DataFrame, batch_id: int, handled: str, carry: dict[str, Co
              .groupBy("post_id").agg(F.min("received_at").alias("received_at"),
                                      *[F.any_value(n, True).alias(n) for n in ["ts", *carry]])
              .withColumns({"day": F.date_format(tm.utc_day("ts"), "yyyy-MM-dd"), "batch_id": F.lit(batch_id).cast("long")}))
-    days = [r[0] for r in batch.select(F.date_format(tm.utc_day("ts"), "yyyy-MM-dd")).distinct().collect()]
+    days = {f"day={r[0] or NO_DAY}" for r in batch.select(F.date_format(tm.utc_day("ts"), "yyyy-MM-dd")).distinct().collect()}
+    # Named one by one, so that Spark lists the batches of these days and of no others.
+    folders = [f"{handled}/{day}" for day in sorted(days.intersection(_list(batch.sparkSession, handled)))]
+    if not folders:
+        return posts
     schema = T.StructType([T.StructField("post_id", T.LongType()), *KEYS.fields])
-    earlier = (batch.sparkSession.read.schema(schema).parquet(handled)
-               .filter(F.col("day").isin(days) & (F.col("batch_id") != batch_id)).select("post_id"))
+    earlier = (batch.sparkSession.read.schema(schema).option("basePath", handled).parquet(*folders)
+               .filter(F.col("batch_id") != batch_id).select("post_id"))
     return posts.join(earlier, "post_id", "left_anti")

@@ -60,12 +60,12 @@ def test_every_line_of_a_text_feed_counts(spark):
     assert rows(live.read_trends(spark, f"{work}/snapshots", "tag").select("term", "term_count")) == [("#a", 3), ("#b", 1)]
 
 
-def test_second_load_of_one_week_adds_its_posts(spark):
+def test_second_load_adds_new_posts_without_reading_old_files(spark):
     root, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="posts-")
     for n in (1, 2):
-        feed_frame(spark, [post(n, f"text {n}")]).coalesce(1).write.mode("append").parquet(f"{root}/feed_posts.parquet")
-        for _ in range(2):
-            assert rows(ingest.posts_upsert(spark, root, out).select("post_id", "deliveries")) == [(k + 1, 1) for k in range(n)]
+        feed_frame(spark, [post(n, f"text {n}"), post(9, "copy")]).coalesce(1).write.mode("overwrite").parquet(f"{root}/feed_posts.parquet")
+        for _ in range(2):  # the files of the first load are gone by the second, but their posts stay
+            assert rows(ingest.posts_upsert(spark, root, out).select("post_id", "deliveries")) == [*((k + 1, 1) for k in range(n)), (9, n)]
 
 
 def test_labels_keep_their_names_when_one_is_never_seen(spark):
