@@ -14,7 +14,8 @@ from postpulse.llm import kernels as kn
 from postpulse.llm.storage import stored
 
 SAMPLES = 128    # places of the embedding that a fingerprint keeps, as one hexadecimal digit each
-SEGMENT = 4096   # bytes after which the walk starts anew, so that long texts are embedded side by side
+SEGMENT = 4096   # longest walk in bytes; longer texts are cut at places that their content chooses
+CUT = np.uint64(2 ** 64 // 2048)  # share of hashes that cut: about one place in 2048
 PERIOD = 4096    # steps after which the shared random bits repeat
 BAND_DIGITS = 8  # digits of a band, so many that unlike fingerprints seldom share one
 BAND_ORDERS = 6  # orders of the digits that are cut into bands: 96 bands miss a pair at the threshold about once in 800,000
@@ -44,19 +45,57 @@ def _places() -> np.ndarray:
 
 WAITS, PLACES = _waits(), _places()
 DIGITS = np.random.Generator(np.random.PCG64(17)).integers(0, 16, (SAMPLES, 257), np.uint8)
+SALTS = kn.mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))
 HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 ORDERS = np.random.Generator(np.random.PCG64(19)).permuted(np.tile(np.arange(SAMPLES), (BAND_ORDERS, 1)), axis=1).ravel()
 
 
+def segments_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start and name of each segment, segments before each text and the total).
+
+    A text of up to SEGMENT bytes is one segment. Longer ones are cut behind
+    every eight bytes whose hash is low, and where a segment would grow beyond
+    SEGMENT. The hash names the segment, so that cuts and names stay the same
+    when something is put in or taken out elsewhere.
+    """
+    starts, names, before = [], [], [0]
+    for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+        cuts, hashes = np.array([begin]), np.zeros(1, np.uint64)
+        if end - begin > SEGMENT:
+            text = np.ascontiguousarray(data[begin:end])
+            windows = np.empty(len(text) - 7, np.uint64)
+            for shift in range(8):
+                part = text[shift:shift + (len(text) - shift) // 8 * 8].view(np.uint64)
+                windows[shift::8] = part
+            windows = kn.mix(windows)
+            low = np.flatnonzero(windows[:-1] < CUT)
+            cuts, hashes = np.append(begin, begin + low + 8), np.append(hashes, windows[low])
+            parts = -(-np.diff(cuts, append=end) // SEGMENT)
+            number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            cuts, hashes = np.repeat(cuts, parts) + number * SEGMENT, kn.mix(np.repeat(hashes, parts) + number.astype(np.uint64))
+        starts.append(cuts)
+        names.append(hashes)
+        before.append(before[-1] + len(cuts))
+    return np.concatenate([*starts, bounds[:0]]), np.concatenate([*names, np.empty(0, np.uint64)]), np.array(before)
+
+
+def chosen_segments(names: np.ndarray) -> np.ndarray:
+    """For each sample the segment whose name and the sample's salt have the least hash."""
+    least, found = np.full(SAMPLES, kn.U(2 ** 64 - 1)), np.zeros(SAMPLES, np.int64)
+    for i in range(0, len(names), 4096):
+        hashes = kn.mix(names[i:i + 4096] ^ SALTS[:, None])
+        at = hashes.argmin(axis=1)
+        lowest = hashes[np.arange(SAMPLES), at]
+        found = np.where(lowest < least, at + i, found)
+        least = np.minimum(lowest, least)
+    return found
+
+
 def fingerprint_texts(texts: pa.Array) -> list[str]:
-    """Walk all texts at once, byte by byte: the walk stays on a byte or moves on as shared random bits say."""
+    """Walk all segments at once, byte by byte: the walk stays on a byte or moves on as shared random bits say."""
     data, bounds = kn.text_bytes(texts)
-    lengths = np.diff(bounds)
-    segments = np.maximum(-(-lengths // SEGMENT), 1)
-    first = np.cumsum(segments) - segments
-    number = np.arange(segments.sum()) - np.repeat(first, segments)
-    start = np.repeat(bounds[:-1], segments) + number * SEGMENT
-    size = np.clip(np.repeat(bounds[1:], segments) - start, 0, SEGMENT)
+    start, names, before = segments_of(data, bounds)
+    size = np.diff(start, append=len(data))
     order = np.argsort(-size, kind="stable")
     walking = np.searchsorted(-size[order], -np.arange(size.max(initial=0)), "left")
     arrived = np.full((size.max(initial=0) + 1, len(order)), 1 << 30, np.int32)
@@ -68,17 +107,13 @@ def fingerprint_texts(texts: pa.Array) -> list[str]:
     row = np.argsort(order)
 
     found = []
-    for i, n in enumerate(lengths):
-        last = row[first[i] + segments[i] - 1]
-        steps = 2 * SEGMENT * (segments[i] - 1) + max(int(step[last]), 1)
-        place = PLACES[np.arange(SAMPLES), (PLACES < steps).sum(axis=1) - 1]
+    for i, n in enumerate(np.diff(bounds)):
         values = np.full(SAMPLES, 256)
-        if n:
-            segment = place // (2 * SEGMENT)
-            for s in np.unique(segment):
-                own = segment == s
-                k = np.searchsorted(arrived[row[first[i] + s]], place[own] % (2 * SEGMENT), "right") - 1
-                values[own] = data[bounds[i] + s * SEGMENT + k]
+        segment = before[i] + (chosen_segments(names[before[i]:before[i + 1]]) if n > SEGMENT else np.zeros(SAMPLES, np.int64))
+        for s in np.unique(segment) if n else ():
+            own = np.flatnonzero(segment == s)
+            place = PLACES[own, (PLACES[own] < step[row[s]]).sum(axis=1) - 1]
+            values[own] = data[start[s] + np.searchsorted(arrived[row[s]], place, "right") - 1]
         found.append(HEX[DIGITS[np.arange(SAMPLES), values]].tobytes().decode())
     return found
 

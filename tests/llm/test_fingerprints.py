@@ -55,3 +55,18 @@ def test_unlike_documents_do_not_hide_the_match(spark):
         want |= {a: min(same)} if same else {}
     found = alike_earlier(spark.createDataFrame(rows, "doc_id long, fingerprint string")).collect()
     assert len(want) >= 160 and {tuple(r) for r in found} == set(want.items())
+
+
+def test_words_in_front_leave_long_texts_alike(spark, sf_large):
+    docs = spark.read.parquet(f"{sf_large}/documents.parquet")
+    texts = [r.text for r in docs.filter(F.length("text") > 8192).orderBy("doc_id").limit(200).collect()]
+    front = "Seen first on our front page, with pictures, on Tuesday at 9: "
+    plain, longer = (fingerprint_texts(pa.array(t)) for t in (texts, [front + t for t in texts]))
+    near = [share(a, b) >= 0.75 * 15 / 16 + 1 / 16 for a, b in zip(plain, longer, strict=True)]
+    assert len(near) > 100 and sum(near) >= 0.9 * len(near)
+
+
+def test_long_texts_without_places_to_cut():
+    texts = ["a" * 4097, "a" * 50_000, "ab" * 40_000, "", None, "a" * 4096]
+    together = fingerprint_texts(pa.array(texts))
+    assert together == [fingerprint_texts(pa.array([t], pa.string()))[0] for t in texts]
