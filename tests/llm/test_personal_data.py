@@ -48,3 +48,15 @@ def test_odd_texts(frame):
 def test_label_model_trusts_labelers_that_agree():
     belief = label_model({(1, 1, 1): 40, (-1, -1, 1): 30, (-1, -1, -1): 30, (1, 1, -1): 38})
     assert belief[1, 1, -1] > 0.9 and belief[-1, -1, 1] < 0.1
+
+
+def test_names_addresses_and_short_passwords(frame):
+    # People, places and passwords are made up for the test.
+    people, streets = ["John Smith", "Mary O'Neill", "Peter Van Dyke", "Zorba Quill"], ["12 Main Street", "7 Old Mill Road", "221B Baker Street"]
+    secrets, plain = ["hunter2", "s3cr3t!x", "blue-42-sky"], ["We met in New York on 12 March and saw Central Park.", "Opening hours: daily. Note: closed, see below: section 4", "Room 12 Berlin was full. The Great Lakes froze."]
+    texts = [f"Hello, my name is {people[i % 4]}. I live at {streets[i % 3]}, Springfield. password: {secrets[i % 3]} thanks" for i in range(60)]
+    found = personal_data(frame(enumerate(texts + plain * 40))).select("doc_id", "learned").collect()
+    for r in found:
+        got = {(s.kind, s.match) for s in r.learned}
+        i = r.doc_id
+        assert got == ({("name", people[i % 4]), ("address", streets[i % 3]), ("password", secrets[i % 3])} if i < 60 else set())
