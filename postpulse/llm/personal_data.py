@@ -20,9 +20,10 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 CREDENTIAL = r"(?:\G|(?<![A-Za-z0-9+/_-]))(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+"
 # A short value behind a colon or an equals sign.
 PASSWORD = r"(?<=[:=]|[:=][ \"']|[:=] [\"'])[^\s\"'<>,;:=/]{5,15}+(?![^\s\"'<>,;])"
+BEFORE_PASSWORD = r"[:=](?:[ \"']| [\"'])?[^\s\"'<>,;:=/]{5}"  # quick to search for; every text with a match of PASSWORD has it
 # Two or three capitalised words; a house number with one to four of them.
-NAME = r"(?<![\p{L}'-])\p{Lu}[\p{L}'-]++(?: \p{Lu}[\p{L}'-]++){1,2}"
-ADDRESS = r"(?<![\p{L}0-9.,:/-])[0-9]{1,5}[A-Za-z]? \p{Lu}[\p{L}'-]++(?: \p{Lu}[\p{L}'-]++){0,3}"
+NAME = r"(?=\p{Lu})(?<![\p{L}'-])\p{Lu}[\p{L}'-]++(?: \p{Lu}[\p{L}'-]++){1,2}"
+ADDRESS = r"(?=[0-9])(?<![\p{L}0-9.,:/-])[0-9]{1,5}[A-Za-z]? \p{Lu}[\p{L}'-]++(?: \p{Lu}[\p{L}'-]++){0,3}"
 CONTEXT = 24         # characters before a span that labelers see
 ROUNDS = 50
 SPANS = "array<struct<kind:string,start:int,end:int,match:string,before:string>>"
@@ -173,9 +174,12 @@ def personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -
     reach the driver. Null texts count as empty.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    found = rows.select("doc_id", base_spans("text").alias("base"), F.concat(*(spans("text", kind, rule) for kind, (rule, _, _) in LEARNED.items())).alias("candidates"))
+    candidates = {kind: spans("text", kind, rule) for kind, (rule, _, _) in LEARNED.items()}
+    candidates["password"] = F.when(F.col("text").rlike(BEFORE_PASSWORD), candidates["password"]).otherwise(F.array().cast(SPANS))
+    found = stored(rows.select("doc_id", base_spans("text").alias("base"), F.concat(*candidates.values()).alias("candidates")), "spans")
+    # Only now, as Spark would search the text for base spans again for every candidate.
     free = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    found = stored(found.withColumn("candidates", F.filter("candidates", free)), "spans")
+    found = found.withColumn("candidates", F.filter("candidates", free))
 
     span = found.select(F.explode("candidates").alias("s")).select("s.*")
     of_kind = lambda part: F.coalesce(*(F.when(F.col("kind") == kind, F.array(*rules[part](F.col("match"), F.col("before")).values())) for kind, rules in LEARNED.items()))
