@@ -48,3 +48,10 @@ def test_each_combination_keeps_its_first_videos_only(spark, tables):
             if set(combination.split()) <= set((title or "").split()):
                 want[combination].append(video)
     assert {r.combination: sorted(r.videos) for r in vd.first_videos(titles, wanted, 2, 9).collect()} == {c: v[:9] for c, v in want.items()}
+
+
+def test_cards_show_every_hit(tables):
+    titles, phrases, catalog, queries = tables
+    rows = vd.search_cards(queries, catalog).collect()
+    assert {(r.query_id, r.rank, r.video_id, r.score) for r in rows} == plain_hits(titles, phrases, 9)
+    assert all(r.title == titles[r.video_id] and r.url.endswith(r.video_id) and r.duration_minutes == 3 for r in rows)
