@@ -55,3 +55,8 @@ def test_cards_show_every_hit(tables):
     rows = vd.search_cards(queries, catalog).collect()
     assert {(r.query_id, r.rank, r.video_id, r.score) for r in rows} == plain_hits(titles, phrases, 9)
     assert all(r.title == titles[r.video_id] and r.url.endswith(r.video_id) and r.duration_minutes == 3 for r in rows)
+
+
+def test_lucky_gives_the_best_hit(tables):
+    titles, phrases, catalog, queries = tables
+    assert {(r.query_id, r.video_id) for r in vd.lucky(queries, catalog).collect()} == {(q, v) for q, _, v, _ in plain_hits(titles, phrases, 1)}
