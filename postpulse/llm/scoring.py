@@ -19,6 +19,11 @@ OWN_CLASS = 511     # most frequent words, each a class of its own; class 0 is t
 ENDINGS = 512       # classes of the other words, by their last two bytes
 CLASSES = 1 + OWN_CLASS + ENDINGS
 ROUNDS = 30
+CHUNK = 1 << 24     # bytes of text that ask together for the counts of their words and word pairs
+LEVELS = 64         # buckets of contexts by the logarithm of their frequency
+RATIOS = 1024       # steps of an eighth of a doubling, by which word pair and class estimates are compared
+END = np.uint64(0xA24BAED4963EE407)      # stands for the end of a text among word hashes
+CONTEXT = np.uint64(0x5851F42D4C957F2D)  # tells the count of a word as a context from that of the word
 
 
 def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,6 +126,94 @@ def interpolate(counts: np.ndarray, deleted: np.ndarray) -> np.ndarray:
     return np.einsum("ka,kab->ab", weights[bucket].T, estimates)
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, highest bytes together, which a shuffle compresses well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+class Chunk:
+    """The tokens of many texts, and the keys of all counts that their scores need.
+
+    ``of_pair``, ``of_context`` and ``of_word`` tell where in ``keys`` each token finds the
+    counts of itself behind the word before it, of that word as a context, and of itself.
+    """
+
+    def __init__(self, table: pa.Table, shards: int) -> None:
+        parts = [text_words(part.column("text")) for batch in table.combine_chunks().to_batches() for part in kn.slices(batch)]
+        self.classes = np.concatenate([p[1] for p in parts])
+        self.per_text = np.append(0, np.cumsum(np.concatenate([np.diff(p[2]) for p in parts])))
+        ends = 1 + self.per_text[1:]
+        self.hashes = np.concatenate([p[0] for p in parts])
+        tokens = np.insert(np.append(END, self.hashes), ends, END)
+        self.bounds = self.per_text + np.arange(len(self.per_text))
+        pairs, self.of_pair = np.unique(kn.shingle_hashes(tokens, 2), return_inverse=True)
+        words, of_token = np.unique(tokens, return_inverse=True)
+        self.of_context, self.of_word = len(pairs) + of_token[:-1], len(pairs) + len(words) + of_token[1:]
+        self.keys = np.concatenate([pairs, kn.mix(words + CONTEXT), words])
+        self.order = np.argsort(self.keys, kind="stable")
+        self.cuts = np.append(np.searchsorted(self.keys[self.order], np.arange(shards, dtype=np.uint64) * np.uint64(2 ** 64 // shards - 1)), len(self.keys))
+
+    def requests(self, chunk: int, learn: np.ndarray, kept: np.ndarray) -> pa.Table:
+        """chunk, shard, keys, n: the chunk's own counts, from texts marked ``kept`` for pairs and contexts and ``learn`` for words."""
+        learn, kept = (np.repeat(mark, np.diff(self.bounds)) for mark in (learn, kept))
+        n = sum(np.bincount(at, mark, len(self.keys)) for at, mark in ((self.of_pair, kept), (self.of_context, kept), (self.of_word, learn)))
+        keys, shards = self.keys[self.order], len(self.cuts) - 1
+        return pa.table({"chunk": np.full(shards, chunk), "shard": np.arange(shards), "keys": [packed(keys[a:b]) for a, b in zip(self.cuts[:-1], self.cuts[1:], strict=True)],
+                         "n": pa.ListArray.from_arrays(self.cuts.astype(np.int32), n[self.order].astype(np.int64))})
+
+    def counts(self, totals: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token the counts of its pair, its context and itself, from the answers to ``requests``."""
+        n = np.empty(len(self.keys))
+        n[self.order] = totals.sort_by("shard").column("n").combine_chunks().flatten().to_numpy()
+        return n[self.of_pair], n[self.of_context], n[self.of_word]
+
+
+def add_up_requests(requests: pa.Table) -> pa.Table:
+    """The same rows with the sums over all chunks instead of each chunk's own counts."""
+    own = requests.column("n").combine_chunks()
+    _, at = np.unique(np.concatenate([unpacked(keys.as_py()) for keys in requests.column("keys")]), return_inverse=True)
+    n = np.bincount(at, own.flatten().to_numpy())[at].astype(np.int64) if len(at) else np.empty(0, np.int64)
+    lengths = np.append(0, np.cumsum(own.value_lengths().to_numpy())).astype(np.int32)
+    return pa.table({"chunk": requests.column("chunk"), "shard": requests.column("shard"), "n": pa.ListArray.from_arrays(lengths, n)})
+
+
+def pair_counts(docs: DataFrame, shards: int) -> DataFrame:
+    """chunk, shard, n: how often the words and word pairs of each chunk of ``docs`` occur in all texts to learn from.
+
+    A chunk asks once for each of its distinct words and pairs, so a frequent
+    one costs no more than a rare one, and the answer is in the order of the question.
+    """
+
+    def ask(table: pa.Table) -> pa.Table:
+        learn, deleted = (table.column(name).to_numpy() for name in ("learn", "deleted"))
+        return Chunk(table, shards).requests(table.column("chunk")[0].as_py(), learn, learn & ~deleted)
+
+    requests = docs.groupBy("chunk").applyInArrow(ask, "chunk long, shard long, keys binary, n array<long>")
+    return requests.groupBy("shard").applyInArrow(add_up_requests, "chunk long, shard long, n array<long>")
+
+
+def level(contexts: np.ndarray) -> np.ndarray:
+    return np.log2(contexts + 1).astype(int)
+
+
+def pair_weights(ratios: np.ndarray) -> np.ndarray:
+    """The weight of the word pair estimate for each level of context frequency, by expectation-maximisation.
+
+    ``ratios`` counts deleted tokens by level and by how many times likelier
+    the pair estimate makes them than the class estimate; column 0 is for never.
+    """
+    times = np.append(0, 2.0 ** ((np.arange(1, RATIOS) - RATIOS // 2) / 8))
+    weights = np.full(LEVELS, 0.5)
+    for _ in range(ROUNDS):
+        share = weights[:, None] * times / (weights[:, None] * times + 1 - weights[:, None])
+        weights = ((ratios * share).sum(axis=1) + 1e-3) / (ratios.sum(axis=1) + 1)
+    return weights
+
+
 def score(docs: DataFrame, learn: str, deleted: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score, score for every row of ``docs``.
 
@@ -129,11 +222,13 @@ def score(docs: DataFrame, learn: str, deleted: str, text: str = "text", doc_id:
     words count all the same). Tokens are lower-cased words and an end for each
     text; a null text has the end only. base_score is the log10 probability
     from single words with 0.1 added to every count. score is that of the full
-    model: a word's class depends on the class before it, and the word on its
-    class. Frequent words are classes of their own, others share one by ending.
+    model, which mixes two estimates of a word behind the one before it: how
+    often the two words occur together, and how often their classes do, times the
+    word's share of its class. Frequent words are classes of their own, others
+    share one by ending. The weights depend on how frequent the word before is.
     Rows that repeat an id are scored each for itself.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(learn).alias("learn"), F.col(deleted).alias("deleted"))
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(learn).alias("learn"), (F.col(learn) & F.col(deleted)).alias("deleted"))
     training = docs.filter("learn")
     counts = stored(word_counts(training), "word-counts")
     vocabulary = Vocabulary(counts.orderBy(F.desc("n"), "word").limit(COMMON).collect())
@@ -154,33 +249,50 @@ def score(docs: DataFrame, learn: str, deleted: str, text: str = "text", doc_id:
     class_total[:1 + OWN_CLASS] = 0
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, moves, class_total))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = 1 + size // CHUNK
+    # Deleted texts have chunks of their own, so that fitting the weights reads no others.
+    number = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)) * 2 + F.col("deleted").cast("long")
+    docs = docs.withColumn("chunk", number)
+    totals = stored(pair_counts(docs, chunks), "pair-counts")
+
+    def estimates(table: pa.Table, totals: pa.Table) -> tuple:
+        """(chunk, count of each token, level of its context, pair estimate, log10 of the class estimate)."""
         vocabulary, moves, class_total = shared.value
-        for batch in batches:
-            for part in kn.slices(batch):
-                hashes, classes, per_text = text_words(part.column("text"))
-                n, classes = vocabulary.look_up(hashes, classes)
-                path, bounds = with_ends(classes, per_text)
-                text = np.repeat(np.arange(part.num_rows), np.diff(per_text))
-                add_up = lambda values: np.bincount(text, values, part.num_rows).astype(float)
-                logs = np.where(n >= 0, np.log10(np.maximum(n, 0) + ADDED), 0)
-                rare = n < 0
-                columns = {"doc_id": part.column("doc_id"), "n_tokens": np.diff(bounds), "common": add_up(n > 0).astype(np.int64), "words": add_up(logs),
-                           "model": np.add.reduceat(moves[path], bounds[:-1]).astype(float) + add_up(np.where(classes > OWN_CLASS, logs, 0) - class_total[classes]),
-                           "rare": pa.ListArray.from_arrays(np.append(0, np.cumsum(add_up(rare))).astype(np.int32), hashes.view(np.int64)[rare])}
-                yield pa.RecordBatch.from_pydict(columns)
-
-    scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, common long, words double, model double, rare array<long>")
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "common-word-scores")
-    rare = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-            .join(counts.select("word", "n"), "word", "left").groupBy("row")
-            .agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_words"), F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rare_known")))
-    filled = lambda c: F.coalesce(c, F.lit(0))
-    end = float(np.log10(ends + ADDED))
+        chunk = Chunk(table, chunks)
+        pairs, contexts, n = chunk.counts(totals)
+        classes = vocabulary.look_up(chunk.hashes, chunk.classes)[1]
+        path, _ = with_ends(classes, chunk.per_text)
+        classes = path % CLASSES
+        by_class = moves[path] + np.where(classes > OWN_CLASS, np.log10(n + ADDED), 0) - class_total[classes]
+        return chunk, n, level(contexts), pairs / np.maximum(contexts, 1), by_class
+
+    def compare(table: pa.Table, totals: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return pa.table({"cell": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+        _, _, levels, pairs, by_class = estimates(table, totals)
+        ratio = np.log2(np.maximum(pairs, 1e-300)) - by_class * np.log2(10)
+        step = np.where(pairs > 0, np.clip(np.rint(ratio * 8) + RATIOS // 2, 1, RATIOS - 1), 0).astype(np.int64)
+        cells, n = np.unique(levels * RATIOS + step, return_counts=True)
+        return pa.table({"cell": cells, "n": n})
+
+    ratios = np.zeros(LEVELS * RATIOS)
+    compared = docs.filter("deleted").groupBy("chunk").cogroup(totals.filter("chunk % 2 = 1").groupBy("chunk")).applyInArrow(compare, "cell long, n long")
+    for r in compared.groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        ratios[r.cell] = r.n
+    weights = pair_weights(ratios.reshape(LEVELS, RATIOS))
     spread = float(np.log10(tokens + ADDED * (distinct + 1)))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("common") + filled("rare_known") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("words") + filled("rare_words") + end - F.col("n_tokens") * spread).alias("base_score"), (F.col("model") + filled("rare_words")).alias("score"))
+
+    def run(table: pa.Table, totals: pa.Table) -> pa.Table:
+        chunk, n, levels, pairs, by_class = estimates(table, totals)
+        weight = np.where(levels > 0, weights[levels], 0)
+        add_up = lambda values: np.add.reduceat(values, chunk.bounds[:-1])
+        return pa.table({"doc_id": table.column("doc_id"), "n_tokens": np.diff(chunk.bounds), "n_known": add_up((n > 0).astype(np.int64)),
+                         "train_tokens": np.full(table.num_rows, tokens), "base_score": add_up(np.log10(n + ADDED) - spread),
+                         "score": add_up(np.log10(weight * pairs + (1 - weight) * 10.0 ** by_class))})
+
+    return docs.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
+        run, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def corpus_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -49,3 +49,16 @@ def test_mixture_is_a_distribution_and_fits_better_than_equal_weights():
     counts[3] = 0
     mixed = interpolate(counts, deleted)
     assert np.allclose(mixed.sum(axis=1), 1) and (mixed > 0).all()
+
+
+def test_phrases_of_rare_words_are_known(frame):
+    """Word pairs count, whatever their classes: made-up words that share an ending are told apart by the word before."""
+    common = " ".join(f"w{n}" for n in range(600) for _ in range(3))
+    pairs = [(f"left{n}xy", f"right{n}xy") for n in range(40)]
+    phrases = " ".join(f"{a} {b}" for a, b in pairs)
+    texts = {1: common, 2: phrases, 3: phrases, 4: phrases, 5: phrases, 6: " ".join(f"{a} {b}" for a, b in pairs[::-1]),
+             7: " ".join(f"{a} {b}" for (a, _), (_, b) in zip(pairs, pairs[::-1], strict=True))}
+    docs = frame(texts.items()).withColumns({"learn": F.col("doc_id") < 6, "deleted": F.col("doc_id") == 5})
+    scores = {r.doc_id: r for r in score(docs, "learn", "deleted").collect()}
+    assert math.isclose(scores[6].base_score, scores[7].base_score)
+    assert scores[6].score > scores[7].score + 20
