@@ -99,7 +99,8 @@ def tracked_posts(feed: DataFrame, terms: DataFrame, *columns: str) -> DataFrame
     rows = (feed.filter(F.col("ts") >= since_start(min(t.since_day for t in listed)))
             .select("*", F.explode(F.array(tx.term_keys_in("text", keys))).alias("keys")).filter(F.col("keys").isNull() | (F.size("keys") > 0)))
     posts = unique_posts(rows, "ts", F.col("lang").alias("post_lang"), "keys", F.lower("text").alias("lowered"), *columns)
-    return (posts.withColumn("term_key", F.explode("keys")).join(terms.join(index, "term"), "term_key").filter(F.rlike("lowered", "pattern"))
+    # A join that deals posts by term would send all posts of a popular one to a single task.
+    return (posts.withColumn("term_key", F.explode("keys")).join(F.broadcast(terms.join(index, "term")), "term_key").filter(F.rlike("lowered", "pattern"))
             .filter((F.col("lang").isNull() | (F.col("lang") == F.col("post_lang"))) & (F.col("ts") >= since_start(F.col("since_day"))))
             .drop("term_key", "keys", "post_lang", "lowered", "pattern"))
 

@@ -43,3 +43,15 @@ def test_odd_terms(spark):
     want = sorted((i, p) for i, t in enumerate(terms) for p, text in enumerate(texts) if t and text and matches(t, text))
     assert found(posts, spark.createDataFrame(rows, TERMS)) == want + [(22, 2), (22, 3)]
     assert found(posts, spark.createDataFrame([], TERMS)) == []
+
+
+def test_posts_are_not_gathered_by_term(spark, sf_small, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the tables were large
+    try:
+        tracked_posts(feed(spark, sf_small), spark.createDataFrame([(1, "the", None, START)], TERMS)).explain()
+    finally:
+        spark.conf.set(threshold, before)
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(post_id" in plan and "hashpartitioning(term_key" not in plan
