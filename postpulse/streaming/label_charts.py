@@ -78,7 +78,7 @@ def publisher(spark: SparkSession, store_root: str):
             stored = store.read(places).select(*key, F.when(F.col("batch_id") == batch_id, F.col("before")).otherwise(F.col("value")).alias("before"))
             charts = sums.select("location").distinct().select("location", F.inline(chart_positions()))
             found = charts.join(stored, key, "left").join(sums, key, "left").withColumn("before", F.coalesce("before", F.lit(0).cast("long")))
-            store.write(found.withColumns({"value": F.col("before") + F.coalesce("change", F.lit(0)), "batch_id": F.lit(batch_id).cast("long")}).coalesce(1))
+            store.write(found.withColumns({"value": F.col("before") + F.coalesce("change", F.lit(0)), "batch_id": F.lit(batch_id).cast("long")}).repartition(1))
         sums.unpersist()
 
     return publish

@@ -67,3 +67,11 @@ def test_every_batch_is_logged(spark, sf_small):
     assert [r.input_rows for r in with_input] == [1, 2, 3]
     assert len({r.batch_id for r in rows}) == len(rows) and len({r.run_id for r in rows}) == 1
     assert all(0 < r.seconds < 600 and r.missed == (r.seconds > 60) and r.state_rows > 0 for r in rows)
+
+
+def test_no_single_task_adds_up_the_charts(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(label_charts.SnapshotStore, "write", lambda self, rows: rows.explain())
+    changes = spark.createDataFrame([("Newyork", "sentiment", "neutral", 1)], label_charts.CHANGES)
+    label_charts.publisher(spark, str(tmp_path))(changes, 0)
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Coalesce 1" not in plan
