@@ -21,6 +21,7 @@ CLASSES = 1 + OWN_CLASS + ENDINGS
 ROUNDS = 30
 CHUNK = 1 << 24     # bytes of text that ask together for the counts of their words and word pairs
 LEVELS = 64         # buckets of contexts by the logarithm of their frequency
+BLOCK = 1 << 17     # tokens whose estimates are worked out at a time, to bound working memory
 RATIOS = 1024       # steps of an eighth of a doubling, by which word pair and class estimates are compared
 END = np.uint64(0xA24BAED4963EE407)      # stands for the end of a text among word hashes
 CONTEXT = np.uint64(0x5851F42D4C957F2D)  # tells the count of a word as a context from that of the word
@@ -135,41 +136,60 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sorted distinct values, where each value is among them), with smaller numbers than ``np.unique`` gives."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.append(True, values[1:] != values[:-1])
+    at = np.empty(len(values), np.int32)
+    at[order] = np.cumsum(new, dtype=np.int32) - 1
+    return values[new], at
+
+
 class Chunk:
     """The tokens of many texts, and the keys of all counts that their scores need.
 
-    ``of_pair``, ``of_context`` and ``of_word`` tell where in ``keys`` each token finds the
-    counts of itself behind the word before it, of that word as a context, and of itself.
+    ``keys`` are those of the distinct word pairs, then of the distinct tokens as
+    contexts, then of the same tokens themselves; ``parts`` tells where the last two begin.
     """
 
     def __init__(self, table: pa.Table, shards: int) -> None:
-        parts = [text_words(part.column("text")) for batch in table.combine_chunks().to_batches() for part in kn.slices(batch)]
-        self.classes = np.concatenate([p[1] for p in parts])
-        self.per_text = np.append(0, np.cumsum(np.concatenate([np.diff(p[2]) for p in parts])))
-        ends = 1 + self.per_text[1:]
-        self.hashes = np.concatenate([p[0] for p in parts])
-        tokens = np.insert(np.append(END, self.hashes), ends, END)
+        found = (text_words(part.column("text")) for batch in table.combine_chunks().to_batches() for part in kn.slices(batch))
+        hashes, classes, per_text = zip(*((h, c.astype(np.int16), np.diff(p)) for h, c, p in found), strict=True)
+        self.hashes, self.classes = np.concatenate(hashes), np.concatenate(classes)
+        del hashes, classes
+        self.per_text = np.append(0, np.cumsum(np.concatenate(per_text)))
         self.bounds = self.per_text + np.arange(len(self.per_text))
-        pairs, self.of_pair = np.unique(kn.shingle_hashes(tokens, 2), return_inverse=True)
-        words, of_token = np.unique(tokens, return_inverse=True)
-        self.of_context, self.of_word = len(pairs) + of_token[:-1], len(pairs) + len(words) + of_token[1:]
+        tokens = np.insert(np.append(END, self.hashes), 1 + self.per_text[1:], END)
+        pairs, self.of_pair = numbered(kn.shingle_hashes(tokens, 2))
+        words, self.of_token = numbered(tokens)
+        del tokens
+        self.parts = [len(pairs), len(pairs) + len(words)]
         self.keys = np.concatenate([pairs, kn.mix(words + CONTEXT), words])
-        self.order = np.argsort(self.keys, kind="stable")
+        self.order = np.argsort(self.keys, kind="stable").astype(np.int32)
         self.cuts = np.append(np.searchsorted(self.keys[self.order], np.arange(shards, dtype=np.uint64) * np.uint64(2 ** 64 // shards - 1)), len(self.keys))
 
     def requests(self, chunk: int, learn: np.ndarray, kept: np.ndarray) -> pa.Table:
         """chunk, shard, keys, n: the chunk's own counts, from texts marked ``kept`` for pairs and contexts and ``learn`` for words."""
         learn, kept = (np.repeat(mark, np.diff(self.bounds)) for mark in (learn, kept))
-        n = sum(np.bincount(at, mark, len(self.keys)) for at, mark in ((self.of_pair, kept), (self.of_context, kept), (self.of_word, learn)))
+        words = self.parts[1] - self.parts[0]
+        n = np.concatenate([np.bincount(self.of_pair, kept), np.bincount(self.of_token[:-1], kept, words), np.bincount(self.of_token[1:], learn, words)])
         keys, shards = self.keys[self.order], len(self.cuts) - 1
         return pa.table({"chunk": np.full(shards, chunk), "shard": np.arange(shards), "keys": [packed(keys[a:b]) for a, b in zip(self.cuts[:-1], self.cuts[1:], strict=True)],
                          "n": pa.ListArray.from_arrays(self.cuts.astype(np.int32), n[self.order].astype(np.int64))})
 
-    def counts(self, totals: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token the counts of its pair, its context and itself, from the answers to ``requests``."""
+    def counted(self, totals: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        """Runs of texts with their word hashes, classes and words before each text, and for each token the counts
+        of its pair, its context and itself, from the answers to ``requests``."""
         n = np.empty(len(self.keys))
         n[self.order] = totals.sort_by("shard").column("n").combine_chunks().flatten().to_numpy()
-        return n[self.of_pair], n[self.of_context], n[self.of_word]
+        pairs, contexts, words = np.split(n, self.parts)
+        cuts = np.flatnonzero(np.diff(self.bounds[:-1] // BLOCK, prepend=-1))
+        for first, last in zip(cuts, [*cuts[1:], len(self.per_text) - 1], strict=True):
+            a, b = self.per_text[[first, last]]
+            start, end = self.bounds[[first, last]]
+            yield (self.hashes[a:b], self.classes[a:b], self.per_text[first:last + 1] - a,
+                   pairs[self.of_pair[start:end]], contexts[self.of_token[start:end]], words[self.of_token[start + 1:end + 1]])
 
 
 def add_up_requests(requests: pa.Table) -> pa.Table:
@@ -256,25 +276,23 @@ def score(docs: DataFrame, learn: str, deleted: str, text: str = "text", doc_id:
     docs = docs.withColumn("chunk", number)
     totals = stored(pair_counts(docs, chunks), "pair-counts")
 
-    def estimates(table: pa.Table, totals: pa.Table) -> tuple:
-        """(chunk, count of each token, level of its context, pair estimate, log10 of the class estimate)."""
+    def estimates(table: pa.Table, totals: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        """Runs of texts: tokens before each text, and for each token its count, level of its context, pair estimate, log10 of the class estimate."""
         vocabulary, moves, class_total = shared.value
-        chunk = Chunk(table, chunks)
-        pairs, contexts, n = chunk.counts(totals)
-        classes = vocabulary.look_up(chunk.hashes, chunk.classes)[1]
-        path, _ = with_ends(classes, chunk.per_text)
-        classes = path % CLASSES
-        by_class = moves[path] + np.where(classes > OWN_CLASS, np.log10(n + ADDED), 0) - class_total[classes]
-        return chunk, n, level(contexts), pairs / np.maximum(contexts, 1), by_class
+        for hashes, classes, per_text, pairs, contexts, n in Chunk(table, chunks).counted(totals):
+            path, bounds = with_ends(vocabulary.look_up(hashes, classes)[1], per_text)
+            classes = path % CLASSES
+            by_class = moves[path] + np.where(classes > OWN_CLASS, np.log10(n + ADDED), 0) - class_total[classes]
+            yield bounds, n, level(contexts), pairs / np.maximum(contexts, 1), by_class
 
     def compare(table: pa.Table, totals: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return pa.table({"cell": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-        _, _, levels, pairs, by_class = estimates(table, totals)
-        ratio = np.log2(np.maximum(pairs, 1e-300)) - by_class * np.log2(10)
-        step = np.where(pairs > 0, np.clip(np.rint(ratio * 8) + RATIOS // 2, 1, RATIOS - 1), 0).astype(np.int64)
-        cells, n = np.unique(levels * RATIOS + step, return_counts=True)
-        return pa.table({"cell": cells, "n": n})
+        cells = np.zeros(LEVELS * RATIOS, np.int64)
+        for _, _, levels, pairs, by_class in estimates(table, totals) if table.num_rows else ():
+            ratio = np.log2(np.maximum(pairs, 1e-300)) - by_class * np.log2(10)
+            step = np.where(pairs > 0, np.clip(np.rint(ratio * 8) + RATIOS // 2, 1, RATIOS - 1), 0).astype(np.int64)
+            cells += np.bincount(levels * RATIOS + step, minlength=len(cells))
+        found = np.flatnonzero(cells)
+        return pa.table({"cell": found, "n": cells[found]})
 
     ratios = np.zeros(LEVELS * RATIOS)
     compared = docs.filter("deleted").groupBy("chunk").cogroup(totals.filter("chunk % 2 = 1").groupBy("chunk")).applyInArrow(compare, "cell long, n long")
@@ -284,12 +302,14 @@ def score(docs: DataFrame, learn: str, deleted: str, text: str = "text", doc_id:
     spread = float(np.log10(tokens + ADDED * (distinct + 1)))
 
     def run(table: pa.Table, totals: pa.Table) -> pa.Table:
-        chunk, n, levels, pairs, by_class = estimates(table, totals)
-        weight = np.where(levels > 0, weights[levels], 0)
-        add_up = lambda values: np.add.reduceat(values, chunk.bounds[:-1])
-        return pa.table({"doc_id": table.column("doc_id"), "n_tokens": np.diff(chunk.bounds), "n_known": add_up((n > 0).astype(np.int64)),
-                         "train_tokens": np.full(table.num_rows, tokens), "base_score": add_up(np.log10(n + ADDED) - spread),
-                         "score": add_up(np.log10(weight * pairs + (1 - weight) * 10.0 ** by_class))})
+        rows = []
+        for bounds, n, levels, pairs, by_class in estimates(table, totals):
+            weight = np.where(levels > 0, weights[levels], 0)
+            values = (n > 0).astype(np.int64), np.log10(n + ADDED) - spread, np.log10(weight * pairs + (1 - weight) * 10.0 ** by_class)
+            rows.append([np.diff(bounds), *(np.add.reduceat(v, bounds[:-1]) for v in values)])
+        n_tokens, n_known, base, full = map(np.concatenate, zip(*rows, strict=True))
+        return pa.table({"doc_id": table.column("doc_id"), "n_tokens": n_tokens, "n_known": n_known,
+                         "train_tokens": np.full(table.num_rows, tokens), "base_score": base, "score": full})
 
     return docs.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
         run, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

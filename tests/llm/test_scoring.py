@@ -2,13 +2,15 @@
 
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from postpulse.llm.scoring import corpus_scores, interpolate, score
+from postpulse.llm.scoring import Chunk, corpus_scores, interpolate, score
 
 
 def words(text):
@@ -62,3 +64,17 @@ def test_phrases_of_rare_words_are_known(frame):
     scores = {r.doc_id: r for r in score(docs, "learn", "deleted").collect()}
     assert math.isclose(scores[6].base_score, scores[7].base_score)
     assert scores[6].score > scores[7].score + 20
+
+
+def test_scoring_a_chunk_takes_little_memory():
+    """What a task holds for each token, beside the text, stays well below a dozen 64-bit numbers."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(line) for line in rng.integers(0, 50_000, (1500, 1000)).astype("U")]
+    table = pa.table({"text": texts})
+    tracemalloc.start()
+    chunk = Chunk(table, 4)
+    answers = chunk.requests(0, np.ones(len(texts), bool), np.ones(len(texts), bool))
+    tokens = sum(len(n) for *_, n in chunk.counted(answers))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tokens == 1500 * 1001 and peak < 100 * tokens
