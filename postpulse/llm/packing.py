@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from postpulse.llm.storage import stored
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 CACHED_WORDS = 1_000_000  # distinct words whose ids a Python worker remembers
+LINES = 256               # words that are encoded together
 RANK_PARTS = 1024         # parts that equally long pieces are numbered in
 ODD_SPACES = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to tokenizers
 
@@ -30,18 +32,27 @@ class WordIds(dict):
     """
 
     def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import AddedToken, Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+        self.line_end = self.tokenizer.token_to_id("\n")
 
     def encode(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """The ids of each word. They are encoded as lines of a few texts, as a call for each word costs more than its ids."""
+        lines = ["\n".join([*words[k:k + LINES], ""]) for k in range(0, len(words), LINES)]
+        found = []
+        for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False):
+            ids = np.array(e.ids, "<u4")
+            ends, data = np.flatnonzero(ids == self.line_end).tolist(), ids.tobytes()
+            found += [data[4 * a:4 * b] for a, b in zip([0, *(n + 1 for n in ends[:-1])], ends, strict=True)]
+        return found
 
     def texts(self, texts: list[str | None]) -> Iterator[bytes]:
         split = [[] if not t else t.split() if not any(c in t for c in ODD_SPACES) else t.replace("\n", " ").split(" ") for t in texts]
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = list({w for words in split for w in words if w not in self})
+        new = list(set(chain.from_iterable(split)).difference(self))
         self.update(zip(new, self.encode(new), strict=True))
         return (b"".join(map(self.__getitem__, words)) for words in split)
 

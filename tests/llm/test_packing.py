@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from postpulse.llm.packing import corpus_packing, pack, packing_patterns, token_pieces
+from postpulse.llm.packing import LINES, WordIds, corpus_packing, pack, packing_patterns, token_pieces
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs TOKENIZER_DIR")
@@ -65,3 +65,24 @@ def test_patterns_place_every_length():
         for n in pattern:
             placed[n] += count
     assert placed == histogram
+
+
+def test_words_are_encoded_many_at_a_time_with_their_own_ids():
+    """A call for each word would cost more than its ids. The words are made up, some with marks that combine or stand for a token."""
+    odd = ["", "\u0301a", "e\u0301", "<|endoftext|>", "<|startoftext|>x", "a\tb", "a\rb", "x\x85y", "\0", "'s", "\u0130", "\u1100", "\u1161"]
+    words = odd + [f"word{n}!" for n in range(2 * LINES)] + odd[::-1]
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = WordIds(file.read())
+    plain = Tokenizer.from_file(TOKENIZER)
+
+    class Counted:
+        texts = 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Counted()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(words)] == [plain.encode(w, add_special_tokens=False).ids for w in words]
+    assert encoder.tokenizer.texts == 3
+    assert encoder.encode([]) == []
