@@ -180,6 +180,15 @@ def alike_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def confirmed_pairs(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are alike by their estimate and then by their full sets.
+
+    Likely pairs are stored in between. Otherwise one task could run both
+    comparisons at once, each in a Python worker of its own.
+    """
+    return alike_pairs(stored(likely_pairs(pairs, candidates), "likely-pairs"), candidates)
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """doc_id, n_shingles, component_id, kept: the near-duplicate group of every document.
 
@@ -207,7 +216,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
 
     # Everything with a common band meets the least id there, then what is still apart meets the rest.
     pairs = members.filter("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    groups = components(alike_pairs(likely_pairs(pairs, candidates), candidates))
+    groups = components(confirmed_pairs(pairs, candidates))
     members = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
                .select("key", "id", F.coalesce("component", "id").alias("component")))
     more = alike_pairs(pairs_between_groups(members, candidates), candidates)

@@ -5,7 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from postpulse.llm.near_duplicates import fine_sketches, near_duplicates, pairs_between_groups
+from postpulse.llm.near_duplicates import confirmed_pairs, fine_sketches, near_duplicates, pairs_between_groups
 
 
 def shingles(text):
@@ -62,3 +62,11 @@ def test_empty_table_and_extra_columns(frame):
     assert near_duplicates(frame([])).count() == 0
     docs = frame([(1, "a b c d e f"), (2, "a b c d e f")]).withColumns({c: F.lit(1) for c in ("id", "key", "component", "sketch")})
     assert found(near_duplicates(docs)) == {1: (2, 1, True), 2: (2, 1, False)}
+
+
+def test_a_task_runs_one_comparison_at_a_time(spark):
+    texts = [(1, "one two three four five six"), (2, "One two three four five six"), (3, "seven eight nine ten eleven")]
+    candidates = fine_sketches(spark.createDataFrame(texts, "id long, text string")).localCheckpoint()
+    pairs = confirmed_pairs(spark.createDataFrame([(2, 1), (3, 1)], "a long, b long"), candidates)
+    assert [tuple(r) for r in pairs.collect()] == [(2, 1)]
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
